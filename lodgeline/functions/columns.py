@@ -29,8 +29,8 @@ def origin(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
-    """Everything after the origin (path, query and fragment)."""
-    return F.substring(url, F.length(origin(url)) + 1, 1 << 30)
+    """Path of an absolute URL, without query or fragment; '' when not absolute."""
+    return F.regexp_extract(url, ORIGIN_PATTERN[:-1] + r"([^?#]*))", 2)
 
 
 def page_kind(url: Column) -> Column:

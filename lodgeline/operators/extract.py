@@ -9,7 +9,7 @@ the stored table's sentinel values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions.columns import decimal_to_float, first_group, origin
@@ -23,6 +23,33 @@ HOTEL_PAGE_COLUMNS = [
 ]
 
 
+def _pictures(html: Column, profile: SiteProfile) -> Column:
+    """Distinct picture URLs in order of first appearance (greedy, one line at most)."""
+    return F.array_distinct(F.regexp_extract_all(html, F.lit("(?d)" + profile.picture_pattern), F.lit(0)))
+
+
+def _price(html: Column, profile: SiteProfile) -> Column:
+    return F.concat(F.lit(profile.price_prefix), first_group(html, profile.price_pattern))
+
+
+def coordinate_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, lat_raw, lon_raw, latitude, longitude) from the inline map-centre script."""
+    html = F.col("html")
+    raw = pages.select("url", first_group(html, profile.latitude_pattern).alias("lat_raw"),
+                       first_group(html, profile.longitude_pattern).alias("lon_raw"))
+    return raw.select("url", "lat_raw", "lon_raw",
+                      decimal_to_float(F.col("lat_raw")).alias("latitude"),
+                      decimal_to_float(F.col("lon_raw")).alias("longitude"))
+
+
+def picture_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    return pages.select("url", _pictures(F.col("html"), profile).alias("pictures"))
+
+
+def price_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    return pages.select("url", _price(F.col("html"), profile).alias("price"))
+
+
 def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """All hotel page fields for each (url, html) row, one output row per input row."""
     html = F.col("html")
@@ -31,9 +58,8 @@ def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
         (html == F.lit("")).alias("empty"),
         first_group(html, profile.latitude_pattern).alias("lat_raw"),
         first_group(html, profile.longitude_pattern).alias("lon_raw"),
-        F.array_distinct(F.regexp_extract_all(html, F.lit("(?d)" + profile.picture_pattern), F.lit(0)))
-        .alias("pictures"),
-        first_group(html, profile.price_pattern).alias("price_token"),
+        _pictures(html, profile).alias("pictures"),
+        _price(html, profile).alias("price"),
     )
     selected = html_select(
         regex_fields,
@@ -59,7 +85,7 @@ def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
         (F.size("address_el") > 0).alias("address_found"),
         F.get(F.col("address_el"), 0)["text"].alias("address"),
         "pictures",
-        F.concat(F.lit(profile.price_prefix), F.col("price_token")).alias("price"),
+        "price",
         description_found.alias("description_found"),
         F.when(description_found,
                F.coalesce(F.get(F.col("description_el"), 0)["full_text"], F.lit("")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.functions.columns import country_key, origin, page_kind, url_path
+from lodgeline.functions.columns import country_key, origin, page_kind
 from lodgeline.operators.select import html_select
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
 
@@ -52,9 +52,10 @@ def listing_anchors(pages: DataFrame, urls: DataFrame, selector: str) -> DataFra
 def seed_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The sitemap pages: chosen pages whose URL is an origin plus the sitemap path."""
     url = F.col("url")
+    site = origin(url)
     return (pages
-            .filter((url_path(url) == F.lit(profile.sitemap_path)) & (origin(url) != F.lit("")))
-            .withColumn("site", origin(url)))
+            .filter((site != F.lit("")) & (url == F.concat(site, F.lit(profile.sitemap_path))))
+            .withColumn("site", site))
 
 
 def missing_seed_sites(site_pages: DataFrame, pages: DataFrame,

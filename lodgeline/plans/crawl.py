@@ -34,7 +34,7 @@ from lodgeline.operators.frontier import (
 from lodgeline.operators.records import KEY, hotel_table, join_extracts, with_status
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
 from lodgeline.session import new_work_path
-from lodgeline.sources.snapshot import page_snapshot, write_pages
+from lodgeline.sources.snapshot import chosen_pages, page_snapshot, read_snapshot, write_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_FIELDS
 
 log = logging.getLogger(__name__)
@@ -138,10 +138,10 @@ def activity_rows(activity: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -
 
 
 def snapshot_pages(spark: SparkSession, site_pages: DataFrame, work: str) -> DataFrame:
-    """Write the chosen pages of ``site_pages`` under ``work`` and read them back."""
+    """Write the snapshot of ``site_pages`` under ``work``; return it read back."""
     path = f"{work}/pages"
-    write_pages(page_snapshot(site_pages), path)
-    return spark.read.parquet(path)
+    write_snapshot(page_snapshot(site_pages), path)
+    return read_snapshot(spark, path)
 
 
 @dataclass
@@ -167,7 +167,7 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     hotel table and ``hotels`` holds the per-chunk summary instead.
     """
     work = new_work_path(spark, "crawl")
-    pages = snapshot_pages(spark, site_pages, work)
+    pages = chosen_pages(snapshot_pages(spark, site_pages, work))
     plan = CrawlPlan(pages, profile, chunks)
 
     counts = plan.stage_counts().checkpoint()

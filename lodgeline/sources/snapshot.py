@@ -7,7 +7,7 @@ where success is an HTTP 2xx status with a body present (an empty body counts).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.functions.columns import page_kind
@@ -20,19 +20,22 @@ def fetch_succeeded(status: Column, html: Column) -> Column:
 
 
 def page_snapshot(site_pages: DataFrame) -> DataFrame:
-    """One row per distinct url with its chosen page and number of attempts.
+    """One row per distinct url with its chosen page, attempts and last status.
 
     The choice is a single grouped aggregate on ``url``: ``max_by`` over the
     successful rows ordered by (fetched_at, fetch_id), so ties go to the larger
     fetch id. Partial aggregation runs before the shuffle, so a URL fetched many
-    times sends one candidate per map task, not every body.
+    times sends one candidate per map task, not every body. ``last_status`` is the
+    status of the URL's latest row, successful or not.
     """
     ok = fetch_succeeded(F.col("status"), F.col("html"))
-    best = F.max_by(
-        F.struct("fetch_id", "fetched_at", "status", "html"),
-        F.when(ok, F.struct("fetched_at", "fetch_id")),
+    order = F.struct("fetched_at", "fetch_id")
+    best = F.max_by(F.struct("fetch_id", "fetched_at", "status", "html"), F.when(ok, order))
+    chosen = site_pages.groupBy("url").agg(
+        best.alias("best"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("status", order).alias("last_status"),
     )
-    chosen = site_pages.groupBy("url").agg(best.alias("best"), F.count(F.lit(1)).alias("attempts"))
     return chosen.select(
         "url",
         F.col("best").isNotNull().alias("fetched"),
@@ -41,21 +44,26 @@ def page_snapshot(site_pages: DataFrame) -> DataFrame:
         F.col("best.status").alias("status"),
         F.col("best.html").alias("html"),
         "attempts",
+        "last_status",
     )
 
 
-def chosen_pages(snapshot: DataFrame) -> DataFrame:
-    """The fetched URLs of a snapshot as a ``pages`` table: url, fetched_at, html, kind."""
-    return snapshot.filter("fetched").select("url", "fetched_at", "fetch_id", "html",
-                                             page_kind(F.col("url")).alias("kind"))
-
+def write_snapshot(snapshot: DataFrame, path: str) -> None:
+    """Write a snapshot as a reusable table, partitioned by page kind.
 
-def write_pages(snapshot: DataFrame, path: str) -> None:
-    """Write the chosen pages as a reusable table, partitioned by page kind.
-
-    Later jobs join their frontiers to this table; partitioning by kind lets a
-    job that only needs hotel or review pages skip the rest of the files.
+    Later jobs join their frontiers to it by URL; the ``kind`` partition lets a job
+    that needs only hotel or review pages skip every other file.
     """
-    (chosen_pages(snapshot)
+    (snapshot.withColumn("kind", page_kind(F.col("url")))
      .repartition("kind", "url")
      .write.mode("overwrite").partitionBy("kind").parquet(path))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def chosen_pages(snapshot: DataFrame) -> DataFrame:
+    """The fetched URLs of a snapshot: url, fetched_at, fetch_id, html (and kind when present)."""
+    cols = ["url", "fetched_at", "fetch_id", "html"] + (["kind"] if "kind" in snapshot.columns else [])
+    return snapshot.filter("fetched").select(*cols)
