@@ -255,3 +255,77 @@ def extract_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = chosen_pages(_snapshot(spark, data_dir))
     return extract_review_pages(snap.filter(F.col("kind") == "reviews").select("url", "html")).select(
         "reviews_url", "status", "total", *GRADE_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the snapshot, fetch statistics and regex extraction jobs
+# return, over ``site_pages`` registered as a view. Element-based extraction needs
+# an HTML parser and has no SQL statement here.
+
+_ORIGIN_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
+_PATH_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)"
+
+CHOSEN_PAGES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM site_pages WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL
+) WHERE rn = 1
+"""
+
+PAGE_SNAPSHOT_SQL = f"""
+SELECT a.url, c.url IS NOT NULL AS fetched, c.fetch_id, c.fetched_at, c.status, c.html, a.attempts
+FROM (SELECT url, CAST(count(*) AS BIGINT) AS attempts FROM site_pages GROUP BY url) a
+LEFT JOIN ({CHOSEN_PAGES_SQL}) c USING (url)
+"""
+
+_KIND_SQL = f"""
+CASE WHEN regexp_extract(url, '{_PATH_RE}', 1) = '/destination.en-gb.html' THEN 'sitemap'
+     WHEN starts_with(regexp_extract(url, '{_PATH_RE}', 1), '/country/') THEN 'country'
+     WHEN starts_with(regexp_extract(url, '{_PATH_RE}', 1), '/city/') THEN 'city'
+     WHEN starts_with(regexp_extract(url, '{_PATH_RE}', 1), '/hotel/') THEN 'hotel'
+     WHEN starts_with(regexp_extract(url, '{_PATH_RE}', 1), '/reviews/') THEN 'reviews'
+     ELSE 'other' END
+"""
+
+PAGE_FETCH_STATS_SQL = f"""
+SELECT regexp_extract(url, '{_ORIGIN_RE}', 1) AS site, {_KIND_SQL} AS kind, status,
+       CAST(count(*) AS BIGINT) AS fetches, CAST(count(DISTINCT url) AS BIGINT) AS urls,
+       CAST(count(*) FILTER (WHERE html = '') AS BIGINT) AS empty
+FROM site_pages GROUP BY ALL
+"""
+
+_PICTURE_RE = r"https://.+\.imgstay\.example/images/hotel/max1024x768/.+\.jpg"
+
+HOTEL_FIELDS_SQL = f"""
+SELECT url, fetched_at, html,
+       nullif(regexp_extract(html, 'booking.env.b_map_center_latitude = ([-\\.\\d]+)', 1), '') AS lat_raw,
+       nullif(regexp_extract(html, 'booking.env.b_map_center_longitude = ([-\\.\\d]+)', 1), '') AS lon_raw,
+       'From ' || nullif(regexp_extract(html, 'start at U*S*(.+?) .+', 1), '') AS price
+FROM ({CHOSEN_PAGES_SQL})
+WHERE starts_with(regexp_extract(url, '{_PATH_RE}', 1), '/hotel/')
+"""
+
+_DECIMAL_RE = r"[+-]?(\d+\.?\d*|\.\d+)"
+
+EXTRACT_COORDINATES_SQL = f"""
+SELECT url, lat_raw, lon_raw,
+       CASE WHEN regexp_full_match(lat_raw, '{_DECIMAL_RE}') THEN CAST(lat_raw AS FLOAT) END AS latitude,
+       CASE WHEN regexp_full_match(lon_raw, '{_DECIMAL_RE}') THEN CAST(lon_raw AS FLOAT) END AS longitude
+FROM ({HOTEL_FIELDS_SQL})
+"""
+
+EXTRACT_PRICE_SQL = f"SELECT url, price FROM ({HOTEL_FIELDS_SQL})"
+
+EXTRACT_PICTURES_SQL = f"""
+WITH pages AS ({HOTEL_FIELDS_SQL}),
+found AS (
+    SELECT url, m, min(i) AS i FROM (
+        SELECT url, unnest(regexp_extract_all(html, '{_PICTURE_RE}')) AS m,
+               generate_subscripts(regexp_extract_all(html, '{_PICTURE_RE}'), 1) AS i
+        FROM pages)
+    GROUP BY url, m
+)
+SELECT p.url, coalesce(list(f.m ORDER BY f.i) FILTER (WHERE f.m IS NOT NULL), []::VARCHAR[]) AS pictures
+FROM pages p LEFT JOIN found f USING (url)
+GROUP BY p.url
+"""

@@ -12,6 +12,7 @@ from lodgeline.operators import activity as ac
 from lodgeline.operators import display
 from lodgeline.operators import documents as dc
 from lodgeline.plans.crawl import CrawlPlan, snapshot_pages
+from lodgeline.plans.search_jobs import stored_index
 from lodgeline.session import new_work_path, shared_dir
 from lodgeline.sources.snapshot import chosen_pages
 from lodgeline.sources.tables import (
@@ -139,8 +140,6 @@ def activity_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stores into a fresh database, reset them, report each table afterwards."""
-    from lodgeline.plans.search_jobs import stored_index
-
     database = f"lodgeline_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{shared_dir(spark)}/{database}.db'")
     read_hotel_docs(spark, data_dir).write.saveAsTable(f"{database}.hotels")
@@ -149,3 +148,170 @@ def dataset_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     index.field_stats.write.saveAsTable(f"{database}.field_stats")
     read_crawl_activity(spark, data_dir).write.saveAsTable(f"{database}.activity")
     return ac.reset_stores(spark, database)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what these jobs return, over the tables registered as views
+# under their own names. Tests compare the jobs with these.
+
+_STARS_SQL = """
+CAST(CASE WHEN r IS NULL THEN NULL ELSE (r >= 2)::INT + (r >= 4)::INT + (r >= 6)::INT + (r >= 8)::INT + (r >= 10)::INT END AS INTEGER) AS stars_full,
+CAST(CASE WHEN r IS NULL THEN NULL WHEN r > 0 AND r % 2 = 1 THEN 1 ELSE 0 END AS INTEGER) AS stars_half,
+CAST(CASE WHEN r IS NULL THEN NULL ELSE (r <= 0)::INT + (r <= 2)::INT + (r <= 4)::INT + (r <= 6)::INT + (r <= 8)::INT END AS INTEGER) AS stars_empty
+"""
+
+RATING_STARS_SQL = f"""
+SELECT doc_id, rate, {_STARS_SQL}
+FROM (SELECT doc_id, rate, floor(CAST(rate AS DOUBLE) + 0.5) AS r FROM hotel_docs)
+"""
+
+PICTURE_GALLERY_SQL = """
+SELECT doc_id, CAST(i AS INTEGER) AS position, href, CAST(i AS VARCHAR) || ' / ' || CAST(n AS VARCHAR) AS title
+FROM (SELECT doc_id, len(pictures) AS n, unnest(pictures) AS href,
+             generate_subscripts(pictures, 1) AS i FROM hotel_docs)
+WHERE href IS NOT NULL AND href <> '' AND href <> '#'
+"""
+
+_TRIM = r"[\p{Zs}\t\n\x0B\f\r\x{FEFF}]"
+_DESCRIPTION_HTML_SQL = f"""
+CASE WHEN description IS NULL THEN NULL ELSE
+  (CASE WHEN p > 0 THEN substr(s, 1, p - 1) ELSE '' END)
+  || regexp_replace(replace(CASE WHEN p > 0 THEN substr(s, p) ELSE s END, '<br /><br />', '<br />'),
+                    'Hotel Chain<br />:<br />', 'Hotel Chain: ')
+END
+"""
+_DESCRIPTION_STEPS_SQL = f"""
+SELECT *, instr(s, 'We speak your language!') AS p
+FROM (
+    SELECT *, regexp_replace(
+        regexp_replace(
+            replace(replace(replace(description, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+            '^{_TRIM}+|{_TRIM}+$', '', 'g'),
+        '\\n+', '<br /><br />', 'g') AS s
+    FROM hotel_docs
+)
+"""
+
+FORMAT_DESCRIPTION_SQL = f"""
+SELECT doc_id, {_DESCRIPTION_HTML_SQL} AS description_html FROM ({_DESCRIPTION_STEPS_SQL})
+"""
+
+RESULT_CARDS_SQL = f"""
+SELECT doc_id, name, address, rate, {_STARS_SQL}, price, url, pictures[1] AS cover
+FROM (SELECT *, floor(CAST(rate AS DOUBLE) + 0.5) AS r FROM hotel_docs)
+WHERE url <> '#'
+"""
+
+DETAIL_VIEW_SQL = f"""
+SELECT doc_id, name, url, reviews_url, price, pictures[1] AS cover,
+       {_DESCRIPTION_HTML_SQL} AS description_html,
+       'mailto:?subject=Check this hotel out!&body=Hi, I found this hotel and thought you might like it! ' || url AS share_link
+FROM ({_DESCRIPTION_STEPS_SQL})
+WHERE url <> '#'
+"""
+
+CRAWL_FAILURE_SUMMARY_SQL = """
+WITH s AS (
+    SELECT country,
+           CASE WHEN url = '#' AND hotel_clean = -4 THEN 'parse_failed'
+                WHEN url = '#' THEN 'fetch_failed'
+                WHEN hotel_clean = -3 THEN 'reviews_parse_failed'
+                WHEN hotel_clean = -2 AND hotel_comfort = -2 AND hotel_location = -2 AND hotel_services = -2
+                     AND hotel_staff = -2 AND hotel_value = -2 AND hotel_wifi = -2 THEN 'reviews_fetch_failed'
+                ELSE 'ok' END AS status
+    FROM hotel_docs
+)
+SELECT country, status, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM s GROUP BY country, status
+"""
+
+
+def _is_nan_sql(column: str) -> str:
+    # DuckDB compares some NaN floats read from Parquet as numbers; their text is
+    # always 'nan', so NaN is tested on the text.
+    return f"(lower(CAST({column} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
+def _avg_valid_sql(column: str) -> str:
+    return (f"avg(CASE WHEN {column} >= 0 AND NOT {_is_nan_sql(column)} THEN CAST({column} AS DOUBLE) END)"
+            f" AS avg_{column}")
+
+
+COUNTRY_GRADE_SUMMARY_SQL = f"""
+SELECT country, CAST(count(*) AS BIGINT) AS docs, CAST(count(DISTINCT url) AS BIGINT) AS hotels,
+       {', '.join(_avg_valid_sql(c) for c in ('rate', 'hotel_clean', 'hotel_comfort', 'hotel_location',
+                                               'hotel_services', 'hotel_staff', 'hotel_value', 'hotel_wifi'))}
+FROM hotel_docs WHERE url <> '#'
+GROUP BY country
+"""
+
+
+def _within_sql(column: str, lo: int, hi: int) -> str:
+    return f"(NOT {_is_nan_sql(column)} AND {column} BETWEEN {lo} AND {hi})"
+
+
+HOTEL_DOCS_VALIDATE_SQL = f"""
+SELECT doc_id, 'blank_mismatch' AS reason FROM hotel_docs
+WHERE url = '#' AND NOT (latitude = 0 AND longitude = 0 AND rate = 0
+    AND address IS NOT DISTINCT FROM '' AND description IS NOT DISTINCT FROM ''
+    AND reviews_url IS NOT DISTINCT FROM '' AND len(pictures) = 0 AND price IS NOT DISTINCT FROM 'N/A')
+UNION ALL
+SELECT doc_id, 'rate_range' FROM hotel_docs WHERE NOT (rate = -1 OR {_within_sql('rate', 0, 10)})
+UNION ALL
+SELECT doc_id, 'grade_range' FROM hotel_docs
+WHERE NOT (hotel_clean IN (-4, -3, -2, -1) OR {_within_sql('hotel_clean', 0, 10)})
+   OR {' OR '.join(f"NOT ({g} IN (-2, -1) OR {_within_sql(g, 0, 10)})" for g in
+                   ('hotel_comfort', 'hotel_location', 'hotel_services', 'hotel_staff', 'hotel_value', 'hotel_wifi'))}
+UNION ALL
+SELECT doc_id, 'coordinate_range' FROM hotel_docs
+WHERE NOT ({_within_sql('latitude', -90, 90)} AND {_within_sql('longitude', -180, 180)})
+"""
+
+_CONTENT = ("country, city, name, url, latitude, longitude, rate, address, description, reviews_url, "
+            "hotel_clean, hotel_comfort, hotel_location, hotel_services, hotel_staff, hotel_value, "
+            "hotel_wifi, price")
+
+HOTEL_DOCS_DEDUPE_SQL = f"""
+WITH groups AS (
+    SELECT min(doc_id) AS doc_id, CAST(count(*) AS BIGINT) AS copies
+    FROM (SELECT *, list_sort(pictures) AS picture_set FROM hotel_docs)
+    GROUP BY {_CONTENT}, picture_set
+)
+SELECT h.*, g.copies FROM groups g JOIN hotel_docs h USING (doc_id)
+"""
+
+HOTEL_DOCS_EXPORT_SQL = "SELECT * FROM hotel_docs"
+
+# Crawler points: retried writes counted once, stage and chunk from the field name.
+CRAWLER_POINTS_SQL = r"""
+SELECT *,
+       CASE WHEN field = 'WORLD' THEN 'WORLD'
+            ELSE regexp_extract(field, '^(COUNTRIES|CITIES|HOTELS)_chunk([0-9]+)$', 1) END AS stage,
+       CASE WHEN field = 'WORLD' THEN NULL
+            ELSE CAST(regexp_extract(field, '^(COUNTRIES|CITIES|HOTELS)_chunk([0-9]+)$', 2) AS INTEGER) END AS chunk
+FROM (SELECT DISTINCT * FROM crawl_activity
+      WHERE measurement = 'roomtrail_crawler_activity'
+        AND regexp_full_match(field, '(WORLD|(COUNTRIES|CITIES|HOTELS)_chunk[0-9]+)'))
+"""
+
+ACTIVITY_ROLLUP_SQL = f"""
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, stage, chunk,
+       CAST(count(*) AS BIGINT) AS points, sum(value) AS pages
+FROM ({CRAWLER_POINTS_SQL})
+GROUP BY ALL
+"""
+
+ACTIVITY_CHUNK_PROGRESS_SQL = f"""
+SELECT stage, chunk, CAST(count(*) AS BIGINT) AS points, sum(value) AS pages,
+       min(ts) AS first_ts, max(ts) AS last_ts, CAST(count(DISTINCT host) AS BIGINT) AS hosts
+FROM ({CRAWLER_POINTS_SQL})
+GROUP BY stage, chunk
+"""
+
+ACTIVITY_PURGE_SQL = "SELECT * FROM crawl_activity WHERE false"
+
+DATASET_RESET_SQL = """
+SELECT * FROM (VALUES ('hotels', false, CAST(NULL AS BIGINT)), ('postings', false, NULL),
+                      ('field_stats', false, NULL), ('activity', true, 0)) AS t(name, present, rows)
+"""

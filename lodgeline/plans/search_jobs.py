@@ -117,3 +117,141 @@ def search_popular_queries_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def search_distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.distinct_queries_approx(read_search_log(spark, data_dir))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the search jobs return, over the tables registered as
+# views under their own names. Tests compare the jobs with these.
+
+POSTINGS_SQL = r"""
+SELECT doc_id, field, term, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(dl) AS INTEGER) AS dl
+FROM (
+    SELECT doc_id, field, len(toks) AS dl, unnest(toks) AS term
+    FROM (
+        SELECT doc_id, field, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS toks
+        FROM (
+            SELECT doc_id, 'city' AS field, city AS text FROM hotel_docs
+            UNION ALL SELECT doc_id, 'country', country FROM hotel_docs
+            UNION ALL SELECT doc_id, 'name', name FROM hotel_docs
+            UNION ALL SELECT doc_id, 'description', description FROM hotel_docs
+        )
+    )
+    WHERE len(toks) > 0
+)
+GROUP BY doc_id, field, term
+"""
+
+FIELD_STATS_SQL = f"""
+SELECT field, CAST(count(*) AS BIGINT) AS n, CAST(sum(dl) AS BIGINT) AS tokens,
+       sum(dl) / count(*) AS avgdl
+FROM (SELECT DISTINCT doc_id, field, dl FROM ({POSTINGS_SQL}))
+GROUP BY field
+"""
+
+# Scores of every (request, document) pair; requests come from ``requests(rid, q)``.
+_SCORES_SQL = f"""
+WITH postings AS ({POSTINGS_SQL}),
+stats AS ({FIELD_STATS_SQL}),
+qtok AS (SELECT rid, unnest(regexp_extract_all(lower(q), '[\\p{{L}}\\p{{N}}_]+')) AS term FROM requests),
+qtf AS (SELECT rid, term, count(*) AS qtf FROM qtok GROUP BY rid, term),
+df AS (SELECT field, term, count(*) AS df FROM postings GROUP BY field, term)
+SELECT qtf.rid, p.doc_id,
+       sum(qtf.qtf * ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
+           / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl))) AS score
+FROM qtf JOIN postings p USING (term) JOIN df d USING (field, term) JOIN stats s USING (field)
+GROUP BY qtf.rid, p.doc_id
+"""
+
+SEARCH_SCORE_SQL = f"""
+WITH requests AS (SELECT 0 AS rid, '{DEFAULT_QUERY}' AS q),
+scores AS ({_SCORES_SQL})
+SELECT doc_id, score FROM scores
+"""
+
+SEARCH_TOP_K_SQL = f"""
+WITH requests AS (SELECT 0 AS rid, '{DEFAULT_QUERY}' AS q),
+scores AS ({_SCORES_SQL}),
+ranked AS (SELECT doc_id, score,
+                  row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank FROM scores)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.score, h.*
+FROM ranked r JOIN hotel_docs h USING (doc_id)
+WHERE r.rank <= 50
+"""
+
+SEARCH_BATCH_SQL = f"""
+WITH requests AS (SELECT query_id AS rid, query AS q FROM search_log),
+scores AS ({_SCORES_SQL}),
+ranked AS (SELECT rid, doc_id, score,
+                  row_number() OVER (PARTITION BY rid ORDER BY round(score, 6) DESC, doc_id) AS rank
+           FROM scores)
+SELECT rid AS query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 50
+"""
+
+VISIBLE_HITS_SQL = f"""
+SELECT b.query_id, b.rank, b.doc_id, b.score
+FROM ({SEARCH_BATCH_SQL}) b JOIN hotel_docs h USING (doc_id)
+WHERE h.url <> '#'
+"""
+
+TOP_HIT_LOCATION_SQL = f"""
+SELECT b.query_id, b.doc_id, h.latitude, h.longitude
+FROM ({SEARCH_BATCH_SQL}) b JOIN hotel_docs h USING (doc_id)
+WHERE b.rank = 1
+"""
+
+SEARCH_HIT_SUMMARY_SQL = f"""
+WITH hits AS (
+    SELECT b.query_id, count(*) AS hits, count(*) FILTER (WHERE h.url <> '#') AS visible
+    FROM ({SEARCH_BATCH_SQL}) b JOIN hotel_docs h USING (doc_id)
+    GROUP BY b.query_id
+)
+SELECT l.query_id, l.session_id, CAST(coalesce(hits, 0) AS INTEGER) AS hits,
+       CAST(coalesce(visible, 0) AS INTEGER) AS visible,
+       coalesce(hits, 0) = 0 AS no_results,
+       coalesce(hits, 0) > 0 AND coalesce(visible, 0) = 0 AS empty_list
+FROM search_log l LEFT JOIN hits USING (query_id)
+"""
+
+SEARCH_RESULT_CARDS_SQL = f"""
+SELECT b.query_id, b.rank, b.doc_id, h.name, h.address, h.rate,
+       CAST((r >= 2)::INT + (r >= 4)::INT + (r >= 6)::INT + (r >= 8)::INT + (r >= 10)::INT AS INTEGER) AS stars_full,
+       CAST(CASE WHEN r > 0 AND r % 2 = 1 THEN 1 ELSE 0 END AS INTEGER) AS stars_half,
+       CAST((r <= 0)::INT + (r <= 2)::INT + (r <= 4)::INT + (r <= 6)::INT + (r <= 8)::INT AS INTEGER) AS stars_empty,
+       h.price, h.url, h.pictures[1] AS cover
+FROM ({SEARCH_BATCH_SQL}) b
+JOIN (SELECT *, floor(CAST(rate AS DOUBLE) + 0.5) AS r FROM hotel_docs) h USING (doc_id)
+WHERE h.url <> '#'
+"""
+
+# Query-text normalisation: lower case, trim and collapse Unicode white space.
+_WS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
+_NORMALISED_SQL = (
+    f"nullif(regexp_replace(regexp_replace(lower(query), '^{_WS}+|{_WS}+$', '', 'g'), "
+    f"'{_WS}+', ' ', 'g'), '')"
+)
+
+SESSION_FINAL_QUERY_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY typed_at DESC, query_id DESC) AS rn
+    FROM search_log
+)
+SELECT session_id, CAST(count(*) AS BIGINT) AS requests, min(typed_at) AS first_at,
+       max(typed_at) AS last_at, max(query) FILTER (WHERE rn = 1) AS final_query,
+       CAST(count(DISTINCT query) AS BIGINT) AS texts
+FROM r GROUP BY session_id
+"""
+
+POPULAR_QUERIES_SQL = f"""
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY typed_at DESC, query_id DESC) AS rn
+    FROM search_log
+),
+finals AS (SELECT session_id, {_NORMALISED_SQL} AS query_text FROM r WHERE rn = 1),
+counts AS (SELECT query_text, CAST(count(*) AS BIGINT) AS sessions FROM finals
+           WHERE query_text IS NOT NULL GROUP BY query_text)
+SELECT CAST(row_number() OVER (ORDER BY sessions DESC, query_text) AS INTEGER) AS rank,
+       query_text, sessions
+FROM counts
+ORDER BY sessions DESC, query_text
+LIMIT 100
+"""
