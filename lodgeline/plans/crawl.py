@@ -151,7 +151,17 @@ class CrawlRun:
     chunks: list[int]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_hotel_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored hotel table; empty when no chunk has been committed yet."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], HOTEL_TABLE_SCHEMA)
     return spark.read.schema(HOTEL_TABLE_SCHEMA).parquet(table_path).select(HOTEL_TABLE_COLUMNS)
 
 
