@@ -14,20 +14,37 @@ from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
 from lodgeline.session import new_work_path
-from lodgeline.sources.tables import read_hotel_docs, read_search_log
+from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_path
 
 DEFAULT_QUERY = "valmora beach"
 
 
+# Index folders already built in this session, by the documents they index.
+_BUILT: dict[tuple[str, str, str], str] = {}
+
+
+def _documents_version(spark: SparkSession, data_dir: str) -> str:
+    """Length and modification time of the documents table, as its version."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "hotel_docs"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    return f"{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}"
+
+
 def stored_index(spark: SparkSession, data_dir: str) -> se.SearchIndex:
-    """Build the index of ``hotel_docs``, write it to the work folder, read it back."""
-    index = se.build_index(read_hotel_docs(spark, data_dir))
-    return se.write_index(index, new_work_path(spark, "index"))
+    """The index of ``hotel_docs`` in the work folder, built once per version of the
+    documents and then shared by every search of the session."""
+    key = (spark.sparkContext.applicationId, data_dir, _documents_version(spark, data_dir))
+    if key not in _BUILT:
+        path = new_work_path(spark, "index")
+        se.write_index(read_hotel_docs(spark, data_dir), path)
+        _BUILT[key] = path
+    return se.read_index(spark, _BUILT[key])
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term postings (doc_id, field, term, tf, dl) of every stored hotel document."""
-    return stored_index(spark, data_dir).postings.select("doc_id", "field", "term", "tf", "dl")
+    return stored_index(spark, data_dir).postings.select(*se.POSTING_COLUMNS)
 
 
 def search_field_stats(spark: SparkSession, data_dir: str) -> DataFrame:
