@@ -115,16 +115,18 @@ def hotel_docs_validate(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
 def hotel_docs_dedupe(docs: DataFrame) -> DataFrame:
     """One row per distinct content (pictures compared as multisets) with its copy count.
 
-    Grouping is a hash aggregate over the content columns keeping the smallest
-    doc_id and the count; the stored picture order of that row is joined back by id.
+    Grouping is one hash aggregate over the content columns, with the sorted
+    pictures standing for the multiset. It keeps the smallest doc_id, the count and,
+    through ``min_by``, the stored picture order of that row; the partial aggregate
+    merges copies on the map side, so duplicates are combined before the shuffle.
     """
     content = [c for c in HOTEL_COLUMNS if c != "pictures"]
-    groups = (docs.select("doc_id", *content, F.array_sort("pictures").alias("picture_set"))
+    groups = (docs.select("doc_id", *content, "pictures",
+                          F.array_sort("pictures").alias("picture_set"))
               .groupBy(*content, "picture_set")
-              .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
-    pictures = docs.select("doc_id", "pictures")
-    return (groups.join(pictures, "doc_id")
-            .select("doc_id", *HOTEL_COLUMNS, "copies"))
+              .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+                   F.min_by("pictures", "doc_id").alias("pictures")))
+    return groups.select("doc_id", *HOTEL_COLUMNS, "copies")
 
 
 def merge_hotel_docs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:

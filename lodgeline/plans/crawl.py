@@ -17,11 +17,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeline.functions.columns import origin
 from lodgeline.operators.extract import extract_hotel_pages, extract_review_pages
 from lodgeline.operators.frontier import (
     lookup_pages,
@@ -33,7 +35,7 @@ from lodgeline.operators.frontier import (
 )
 from lodgeline.operators.records import KEY, hotel_table, join_extracts, with_status
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
-from lodgeline.session import new_work_path
+from lodgeline.session import new_work_path, path_exists
 from lodgeline.sources.snapshot import chosen_pages, page_snapshot, read_snapshot, write_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_FIELDS
 
@@ -50,6 +52,9 @@ HOTEL_TABLE_SCHEMA = T.StructType([
 ])
 HOTEL_TABLE_COLUMNS = [f.name for f in HOTEL_TABLE_SCHEMA.fields]
 
+# Crawl stages in the order pages are requested.
+NEEDED_STAGES = ("sitemap", "country", "city", "hotel", "reviews")
+
 
 class CrawlPlan:
     """Every intermediate of one crawl over a page table ``pages``.
@@ -58,30 +63,56 @@ class CrawlPlan:
     ``kind`` partition column). ``chunks`` restricts the crawl to those country
     chunks; the filter sits on the country frontier, so pages of other chunks are
     never parsed.
+
+    Levels are built on first use, so a job that needs only the city frontier
+    never parses a hotel or review page. With ``materialize`` each level is
+    checkpointed to the shared folder when first built: later levels read it
+    twice (join and next lookup), and a lost executor recomputes from there.
     """
 
     def __init__(self, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                  chunks: Iterable[int] | None = None, materialize: bool = True):
         self.pages = pages
         self.profile = profile
+        self.chunks = None if chunks is None else sorted({int(c) for c in chunks})
         self.materialize = materialize
-        countries = seed_countries(pages, profile)
-        if chunks is not None:
-            countries = countries.filter(F.col("chunk").isin([int(c) for c in chunks]))
-        self.countries = self._keep(countries)
-        self.cities = self._keep(expand_cities(self.countries, pages, profile))
-        self.hotels = self._keep(expand_hotels(self.cities, pages, profile))
+
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        return frame.checkpoint() if self.materialize else frame
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        countries = seed_countries(self.pages, self.profile)
+        if self.chunks is not None:
+            countries = countries.filter(F.col("chunk").isin(self.chunks))
+        return self._keep(countries)
+
+    @cached_property
+    def cities(self) -> DataFrame:
+        return self._keep(expand_cities(self.countries, self.pages, self.profile))
+
+    @cached_property
+    def hotels(self) -> DataFrame:
+        return self._keep(expand_hotels(self.cities, self.pages, self.profile))
+
+    @cached_property
+    def hotel_pages(self) -> DataFrame:
+        """Fields of every fetched hotel page the frontier points at, one row per URL."""
         hotel_urls = self.hotels.select(F.col("fetch_url").alias("url"))
-        self.hotel_pages = self._keep(
-            extract_hotel_pages(lookup_pages(pages, hotel_urls).select("url", "html"), profile))
+        return self._keep(extract_hotel_pages(
+            lookup_pages(self.pages, hotel_urls).select("url", "html"), self.profile))
+
+    @cached_property
+    def review_pages(self) -> DataFrame:
+        """Total and grades of every fetched review page a hotel page links to."""
         review_urls = (self.hotel_pages.select(F.col("reviews_url").alias("url"))
                        .filter(F.col("url").isNotNull()))
-        self.review_pages = self._keep(
-            extract_review_pages(lookup_pages(pages, review_urls).select("url", "html"), profile))
-        self.joined = join_extracts(self.hotels, self.hotel_pages, self.review_pages)
+        return self._keep(extract_review_pages(
+            lookup_pages(self.pages, review_urls).select("url", "html"), self.profile))
 
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        return frame.checkpoint() if self.materialize else frame
+    @cached_property
+    def joined(self) -> DataFrame:
+        return join_extracts(self.hotels, self.hotel_pages, self.review_pages)
 
     def table(self) -> DataFrame:
         """The hotel table rows (key, chunk, status and the 19 hotel columns)."""
@@ -97,6 +128,31 @@ class CrawlPlan:
                 .agg(F.count(F.lit(1)).alias("hotels"),
                      F.count(F.when(F.col("status") == "ok", True)).alias("ok")))
 
+    def needed_urls(self, site_pages: DataFrame) -> DataFrame:
+        """(url, stage): every URL the crawl requests, with the first stage needing it.
+
+        The sitemap of every site seen in ``site_pages``, then country, city and
+        hotel fetch URLs of the frontiers, then the review pages linked from
+        fetched hotel pages. Stages rank sitemap, country, city, hotel, reviews.
+        """
+        sites = (site_pages.select(origin(F.col("url")).alias("site"))
+                 .filter(F.col("site") != "").distinct())
+        levels = [
+            sites.select(F.concat("site", F.lit(self.profile.sitemap_path)).alias("url"),
+                         F.lit(0).alias("rank")),
+            self.countries.select(F.col("country_url").alias("url"), F.lit(1).alias("rank")),
+            self.cities.select(F.col("city_url").alias("url"), F.lit(2).alias("rank")),
+            self.hotels.select(F.col("fetch_url").alias("url"), F.lit(3).alias("rank")),
+            self.hotel_pages.filter(F.col("reviews_url").isNotNull())
+            .select(F.col("reviews_url").alias("url"), F.lit(4).alias("rank")),
+        ]
+        needed = levels[0]
+        for level in levels[1:]:
+            needed = needed.unionByName(level)
+        stage = F.element_at(F.array(*[F.lit(s) for s in NEEDED_STAGES]), F.col("rank") + 1)
+        return (needed.groupBy("url").agg(F.min("rank").alias("rank"))
+                .select("url", stage.alias("stage")))
+
     def activity(self) -> DataFrame:
         """One point per fetched sitemap, country, city and hotel page request.
 
@@ -151,13 +207,6 @@ class CrawlRun:
     chunks: list[int]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_hotel_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored hotel table; empty when no chunk has been committed yet."""
     if not path_exists(spark, table_path):

@@ -168,21 +168,11 @@ def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     site_pages = read_site_pages(spark, data_dir)
     snapshot = snapshot_pages(spark, site_pages, new_work_path(spark, "snapshot"))
     plan = CrawlPlan(chosen_pages(snapshot), DEFAULT_PROFILE)
-    sites = site_pages.select(origin(F.col("url")).alias("site")).filter("site != ''").distinct()
-    needed = (sites.select(F.concat("site", F.lit(DEFAULT_PROFILE.sitemap_path)).alias("url"),
-                           F.lit(0).alias("rank"))
-              .unionByName(plan.countries.select(F.col("country_url").alias("url"), F.lit(1).alias("rank")))
-              .unionByName(plan.cities.select(F.col("city_url").alias("url"), F.lit(2).alias("rank")))
-              .unionByName(plan.hotels.select(F.col("fetch_url").alias("url"), F.lit(3).alias("rank")))
-              .unionByName(plan.hotel_pages.filter(F.col("reviews_url").isNotNull())
-                           .select(F.col("reviews_url").alias("url"), F.lit(4).alias("rank")))
-              .groupBy("url").agg(F.min("rank").alias("rank")))
-    stages = F.element_at(F.array(*[F.lit(s) for s in ("sitemap", "country", "city", "hotel", "reviews")]),
-                          F.col("rank") + 1)
+    needed = plan.needed_urls(site_pages)
     info = snapshot.select("url", "fetched", "attempts", "last_status")
     missing = (needed.join(info, "url", "left")
                .filter(~F.coalesce(F.col("fetched"), F.lit(False)))
-               .select("url", stages.alias("stage"),
+               .select("url", "stage",
                        F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"),
                        F.col("last_status").cast("int").alias("last_status")))
     path = new_work_path(spark, "refetch")
