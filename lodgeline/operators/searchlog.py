@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeline.functions.text import normalise_query
+from lodgeline.session import ship_package
 
 HEAVY_HITTER_COUNTERS = 2000
 
@@ -74,6 +75,7 @@ def popular_queries_approx(log: DataFrame, counters: int = HEAVY_HITTER_COUNTERS
     """
     texts = final_texts(log).select("query_text")
     n = texts.count()
+    ship_package(log.sparkSession)
     summaries = texts.mapInPandas(lambda it: _misra_gries(it, counters),
                                   "query_text string, count long")
     merged = summaries.groupBy("query_text").agg(F.sum("count").alias("sessions_est"))

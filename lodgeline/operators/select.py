@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lodgeline.functions.html import Selector, parse_html
+from lodgeline.session import ship_package
 
 MATCH_TYPE = T.ArrayType(T.StructType([
     T.StructField("text", T.StringType()),
@@ -84,4 +85,5 @@ def html_select(pages: DataFrame, selectors: Mapping[str, str], html_col: str =
     def run(batches):
         return _select_batches(batches, html_col, selectors, full, keep)
 
+    ship_package(pages.sparkSession)
     return pages.mapInArrow(run, schema)

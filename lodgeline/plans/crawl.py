@@ -2,7 +2,7 @@
 
 :class:`CrawlPlan` wires the frontier, extraction and record operators over one
 page table. Each level (countries, cities, hotels, parsed hotel pages, parsed
-review pages) is checkpointed to the shared folder when ``materialize`` is set, so
+review pages) is written to the shared folder when ``materialize`` is set, so
 every page is parsed exactly once even though later steps read a level twice, and
 a lost executor recomputes from the last level instead of from the fetch log.
 
@@ -35,7 +35,7 @@ from lodgeline.operators.frontier import (
 )
 from lodgeline.operators.records import KEY, hotel_table, join_extracts, with_status
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
-from lodgeline.session import new_work_path, path_exists
+from lodgeline.session import materialize, new_work_path, path_exists
 from lodgeline.sources.snapshot import chosen_pages, page_snapshot, read_snapshot, write_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_FIELDS
 
@@ -66,7 +66,7 @@ class CrawlPlan:
 
     Levels are built on first use, so a job that needs only the city frontier
     never parses a hotel or review page. With ``materialize`` each level is
-    checkpointed to the shared folder when first built: later levels read it
+    written to the shared folder when first built: later levels read it
     twice (join and next lookup), and a lost executor recomputes from there.
     """
 
@@ -77,30 +77,30 @@ class CrawlPlan:
         self.chunks = None if chunks is None else sorted({int(c) for c in chunks})
         self.materialize = materialize
 
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        return frame.checkpoint() if self.materialize else frame
+    def _keep(self, frame: DataFrame, name: str) -> DataFrame:
+        return materialize(frame, name) if self.materialize else frame
 
     @cached_property
     def countries(self) -> DataFrame:
         countries = seed_countries(self.pages, self.profile)
         if self.chunks is not None:
             countries = countries.filter(F.col("chunk").isin(self.chunks))
-        return self._keep(countries)
+        return self._keep(countries, "countries")
 
     @cached_property
     def cities(self) -> DataFrame:
-        return self._keep(expand_cities(self.countries, self.pages, self.profile))
+        return self._keep(expand_cities(self.countries, self.pages, self.profile), "cities")
 
     @cached_property
     def hotels(self) -> DataFrame:
-        return self._keep(expand_hotels(self.cities, self.pages, self.profile))
+        return self._keep(expand_hotels(self.cities, self.pages, self.profile), "hotels")
 
     @cached_property
     def hotel_pages(self) -> DataFrame:
         """Fields of every fetched hotel page the frontier points at, one row per URL."""
         hotel_urls = self.hotels.select(F.col("fetch_url").alias("url"))
         return self._keep(extract_hotel_pages(
-            lookup_pages(self.pages, hotel_urls).select("url", "html"), self.profile))
+            lookup_pages(self.pages, hotel_urls).select("url", "html"), self.profile), "hotel-pages")
 
     @cached_property
     def review_pages(self) -> DataFrame:
@@ -108,7 +108,7 @@ class CrawlPlan:
         review_urls = (self.hotel_pages.select(F.col("reviews_url").alias("url"))
                        .filter(F.col("url").isNotNull()))
         return self._keep(extract_review_pages(
-            lookup_pages(self.pages, review_urls).select("url", "html"), self.profile))
+            lookup_pages(self.pages, review_urls).select("url", "html"), self.profile), "review-pages")
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -229,12 +229,12 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     pages = chosen_pages(snapshot_pages(spark, site_pages, work))
     plan = CrawlPlan(pages, profile, chunks)
 
-    counts = plan.stage_counts().checkpoint()
+    counts = materialize(plan.stage_counts(), "stage-counts")
     for row in counts.orderBy("site", "stage", "chunk").collect():
         log.info("crawl %s %s chunk %s: %d", row.site, row.stage, row.chunk, row.n)
 
     if activity_path or activity_text_path:
-        activity = plan.activity().checkpoint()
+        activity = materialize(plan.activity(), "activity-points")
         if activity_path:
             activity_rows(activity, profile).write.mode("append").parquet(activity_path)
         if activity_text_path:

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder and returns a DataFrame. Jobs that
 need parsed pages first write the page snapshot to the shared work folder and
-checkpoint each frontier level, so every page is parsed once per job.
+write each frontier level once to that folder, so every page is parsed once per job.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from lodgeline.plans.crawl import (
     snapshot_pages,
 )
 from lodgeline.profile import DEFAULT_PROFILE
-from lodgeline.session import new_work_path
+from lodgeline.session import materialize, new_work_path
 from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages
 from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages
 
@@ -156,7 +156,7 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity points of a crawl of the snapshot, appended to an activity table and
     written as line texts."""
     plan = _plan(spark, data_dir)
-    points = plan.activity().checkpoint()
+    points = materialize(plan.activity(), "activity-points")
     base = new_work_path(spark, "activity")
     activity_rows(points).write.mode("append").parquet(f"{base}/activity")
     points.select(F.col("line").alias("value")).write.mode("append").text(f"{base}/lines")

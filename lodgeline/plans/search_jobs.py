@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
-from lodgeline.session import new_work_path
+from lodgeline.session import materialize, new_work_path
 from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_path
 
 DEFAULT_QUERY = "valmora beach"
@@ -69,7 +69,7 @@ def search_batch(spark: SparkSession, data_dir: str, size: int = se.DEFAULT_SIZE
 
 def _batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = search_batch(spark, data_dir)
-    return hits.checkpoint()
+    return materialize(hits, "search-hits")
 
 
 def _with_docs(hits: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is written for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast of small sides measured at runtime), UTC time and
@@ -71,6 +72,18 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but in a single job (a
+    checkpoint of an uncached plan computes it twice) and as a columnar table,
+    so later reads prune columns and push filters into the scan.
+    """
+    path = new_work_path(frame.sparkSession, name)
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be listed from Python."""
     if path.startswith("file:"):
@@ -85,3 +98,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+# Applications the package has been shipped to, so it is added once per application.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python tasks of the session's application.
+
+    Jobs that run Python inside tasks (HTML selection, frequent-item summaries,
+    fetching) need it there. When the package is imported from a source folder, it
+    is zipped once and added with ``addPyFile``, which distributes it to every
+    executor; an installed package (site-packages on every node) needs nothing.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" not in package_dir and "dist-packages" not in package_dir:
+        archive = os.path.join(tempfile.mkdtemp(prefix="lodgeline-py-"), "lodgeline.zip")
+        root = os.path.dirname(package_dir)
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        zf.write(path, os.path.relpath(path, root))
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeline.functions.columns import ORIGIN_PATTERN
-from lodgeline.session import path_exists
+from lodgeline.session import path_exists, ship_package
 from lodgeline.sources.tables import SITE_PAGES_SCHEMA
 
 Fetcher = Callable[[str, dict, float], tuple[int, str]]
@@ -154,6 +154,7 @@ def fetch_frontier(frontier: DataFrame, log_path: str, fetcher: Fetcher | None =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _fetch_batches(batches, fetcher, timeout, interval)
 
+    ship_package(spark)
     results = urls.mapInPandas(run, _RESULT_SCHEMA)
     base = _next_fetch_id(spark, log_path)
     rows = results.select((F.monotonically_increasing_id() + F.lit(base)).alias("fetch_id"),

@@ -54,8 +54,9 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
     Later jobs join their frontiers to it by URL; the ``kind`` partition lets a job
     that needs only hotel or review pages skip every other file.
     """
+    # The snapshot arrives hash-partitioned by url from its aggregate, which already
+    # spreads pages evenly; each task writes one file per kind it holds.
     (snapshot.withColumn("kind", page_kind(F.col("url")))
-     .repartition("kind", "url")
      .write.mode("overwrite").partitionBy("kind").parquet(path))
 
 
