@@ -141,9 +141,13 @@ def merge_hotel_docs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     winners = (fresh.groupBy("url")
                .agg(F.min(F.struct(*key, *[c for c in HOTEL_COLUMNS if c != "url"])).alias("w"))
                .select("url", "w.*"))
-    # Winners never have url '#', so stored blank rows always survive the anti-join.
-    kept = (stored.join(winners.select("url"), "url", "left_anti")
-            .select("doc_id", *HOTEL_COLUMNS, F.lit("stored").alias("source")))
+    # Winners never have url '#', so stored blank rows always stay. They share one url
+    # and would all hash to one task of the anti-join, so they bypass it.
+    columns = ["doc_id", *HOTEL_COLUMNS, F.lit("stored").alias("source")]
+    blank = stored.filter(F.col("url").isNull() | ~_non_blank()).select(*columns)
+    others = (stored.filter(_non_blank()).join(winners.select("url"), "url", "left_anti")
+              .select(*columns))
+    kept = others.unionByName(blank)
     added = winners.select(F.lit(None).cast("long").alias("doc_id"), *HOTEL_COLUMNS,
                            F.lit("new").alias("source"))
     return kept.unionByName(added)

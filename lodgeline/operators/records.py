@@ -29,7 +29,14 @@ def join_extracts(hotels: DataFrame, hotel_pages: DataFrame, review_pages: DataF
     hp = hotel_pages.select([F.col(c).alias("hp_" + c) for c in hotel_pages.columns])
     rv = review_pages.select([F.col(c).alias("rv_" + c) for c in review_pages.columns])
     with_page = hotels.join(hp, hotels["fetch_url"] == hp["hp_url"], "left")
-    return with_page.join(rv, with_page["hp_reviews_url"] == rv["rv_reviews_url"], "left")
+    # Rows without a reviews URL (unfetched or unreadable hotel pages) can match
+    # nothing; as join keys they would all be null and hash to one task, so they
+    # skip the join and get null review columns.
+    linked = with_page.filter(F.col("hp_reviews_url").isNotNull())
+    unlinked = with_page.filter(F.col("hp_reviews_url").isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rv.schema.fields])
+    return (linked.join(rv, linked["hp_reviews_url"] == rv["rv_reviews_url"], "left")
+            .unionByName(unlinked))
 
 
 def _not_decimal(raw: Column, value: Column) -> Column:
