@@ -21,6 +21,7 @@ from lodgeline.sources.snapshot import chosen_pages, page_snapshot
 from lodgeline.session import new_work_path, shared_dir
 from lodgeline.sources.tables import (
     CRAWL_ACTIVITY_SCHEMA,
+    HOTEL_DOCS_SCHEMA,
     SITE_PAGES_SCHEMA,
     read_crawl_activity,
     read_hotel_docs,
@@ -113,6 +114,29 @@ def test_merge_is_idempotent(spark, sf001):
     assert once.filter("source = 'new'").count() == new_urls
 
 
+def test_merge_keeps_blank_and_unmatched_rows_and_replaces_matched_urls(spark):
+    def hotel(url, rate, name="Inn"):
+        return ("Valmora", "Port", name, url, 1.0, 2.0, rate, "", [], "d", "", 8.0, 8.0, 8.0,
+                8.0, 8.0, 8.0, 8.0, "N/A")
+
+    stored = spark.createDataFrame(
+        [(1, *hotel("#", 0.0)), (2, *hotel("#", 0.0)), (3, *hotel(None, 5.0)),
+         (4, *hotel("https://s.test/a", 1.0)), (5, *hotel("https://s.test/a", 2.0)),
+         (6, *hotel("https://s.test/b", 3.0))], HOTEL_DOCS_SCHEMA)
+    new_schema = "site string, country_pos int, city_pos int, hotel_pos int, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in HOTEL_DOCS_SCHEMA.fields[1:])
+    fresh = spark.createDataFrame(
+        [("s", 0, 0, 1, *hotel("https://s.test/a", 9.0, "second")),
+         ("s", 0, 0, 0, *hotel("https://s.test/a", 7.0, "first")),
+         ("s", 0, 1, 0, *hotel("#", 0.0)), ("s", 1, 0, 0, *hotel("https://s.test/c", 6.0))], new_schema)
+    merged = {(r.doc_id, r.url, r.rate, r.name, r.source) for r in dc.merge_hotel_docs(stored, fresh).collect()}
+    assert merged == {
+        (1, "#", 0.0, "Inn", "stored"), (2, "#", 0.0, "Inn", "stored"), (3, None, 5.0, "Inn", "stored"),
+        (6, "https://s.test/b", 3.0, "Inn", "stored"),
+        (None, "https://s.test/a", 7.0, "first", "new"), (None, "https://s.test/c", 6.0, "Inn", "new"),
+    }
+
+
 def test_purge_keeps_schema_and_accepts_appends(spark, sf001):
     path = new_work_path(spark, "purge-test")
     read_crawl_activity(spark, sf001).write.parquet(path)

@@ -95,6 +95,17 @@ def test_batch_equals_top_k_for_each_query(spark, docs, index):
         assert sorted(by_q[qid]) == sorted((r.rank, r.doc_id, r.score) for r in top)
 
 
+def test_salted_join_equals_broadcast_join(spark, docs, index):
+    """Past the broadcast limit the batch takes the salted shuffle join; answers are the same."""
+    log = spark.createDataFrame(
+        [(1, 10, None, "valmora beach"), (2, 10, None, "Beach beach"), (3, 11, None, "dog"),
+         (4, 11, None, "isles_of_veth dog"), (5, 12, None, "zzz"), (6, 13, None, None)], SEARCH_LOG_SCHEMA)
+    broadcast = se.search_batch(index, log, size=3).collect()
+    salted = se.search_batch(index, log, size=3, salt=3, broadcast_keys=0).collect()
+    assert sorted(map(tuple, salted)) == sorted(map(tuple, broadcast))
+    assert {r.query_id for r in salted} == {1, 2, 3, 4}
+
+
 def test_top_k_offset(spark, docs, index):
     all_hits = [r.doc_id for r in se.search_top_k(index, docs, "valmora beach", size=10).orderBy("rank").collect()]
     page2 = [r.doc_id for r in se.search_top_k(index, docs, "valmora beach", offset=1, size=2).orderBy("rank").collect()]
