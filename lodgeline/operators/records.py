@@ -15,6 +15,9 @@ from lodgeline.sources.tables import GRADE_COLUMNS
 
 KEY = ["site", "country_pos", "city_pos", "hotel_pos"]
 
+# Join-key prefix of hotels without a reviews URL; no URL starts with a NUL character.
+NO_REVIEWS_KEY = "\u0000"
+
 STATUS_ORDER = ("fetch_failed", "parse_failed", "reviews_fetch_failed", "reviews_parse_failed", "ok")
 
 
@@ -29,14 +32,13 @@ def join_extracts(hotels: DataFrame, hotel_pages: DataFrame, review_pages: DataF
     hp = hotel_pages.select([F.col(c).alias("hp_" + c) for c in hotel_pages.columns])
     rv = review_pages.select([F.col(c).alias("rv_" + c) for c in review_pages.columns])
     with_page = hotels.join(hp, hotels["fetch_url"] == hp["hp_url"], "left")
-    # Rows without a reviews URL (unfetched or unreadable hotel pages) can match
-    # nothing; as join keys they would all be null and hash to one task, so they
-    # skip the join and get null review columns.
-    linked = with_page.filter(F.col("hp_reviews_url").isNotNull())
-    unlinked = with_page.filter(F.col("hp_reviews_url").isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rv.schema.fields])
-    return (linked.join(rv, linked["hp_reviews_url"] == rv["rv_reviews_url"], "left")
-            .unionByName(unlinked))
+    # Rows without a reviews URL (unfetched or unreadable hotel pages) match nothing.
+    # As null join keys they would all hash to one task, so their key is made from
+    # their own fetch URL behind a prefix no URL has: spread evenly, never matching.
+    unmatched = F.concat(F.lit(NO_REVIEWS_KEY), F.col("fetch_url"))
+    keyed = with_page.withColumn("_rv_key", F.coalesce(F.col("hp_reviews_url"), unmatched))
+    return (keyed.join(rv, keyed["_rv_key"] == rv["rv_reviews_url"], "left")
+            .drop("_rv_key"))
 
 
 def _not_decimal(raw: Column, value: Column) -> Column:
