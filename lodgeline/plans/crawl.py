@@ -36,6 +36,7 @@ from lodgeline.operators.frontier import (
 from lodgeline.operators.records import KEY, hotel_table, join_extracts, with_status
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
 from lodgeline.session import materialize, new_work_path, path_exists
+from lodgeline.sources.sinks import write_hotels
 from lodgeline.sources.snapshot import chosen_pages, page_snapshot, read_snapshot, write_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_FIELDS
 
@@ -249,9 +250,8 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     done = sorted(r.chunk for r in staged_rows.select("chunk").distinct().collect())
     for chunk in done:
         # One job and one commit per chunk: a stop keeps every chunk committed so far.
-        (staged_rows.filter(F.col("chunk") == chunk).select(HOTEL_TABLE_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("site", "chunk").parquet(table_path))
+        write_hotels(staged_rows.filter(F.col("chunk") == chunk).select(HOTEL_TABLE_COLUMNS),
+                     table_path, mode="overwrite")
         log.info("crawl committed chunk %d", chunk)
     hotels = read_hotel_table(spark, table_path)
     if chunks is not None:

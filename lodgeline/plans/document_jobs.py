@@ -14,6 +14,7 @@ from lodgeline.operators import documents as dc
 from lodgeline.plans.crawl import CrawlPlan, snapshot_pages
 from lodgeline.plans.search_jobs import stored_index
 from lodgeline.session import new_work_path, shared_dir
+from lodgeline.sources.sinks import write_hotels
 from lodgeline.sources.snapshot import chosen_pages
 from lodgeline.sources.tables import (
     HOTEL_COLUMNS,
@@ -88,8 +89,8 @@ def export_json(docs: DataFrame, folder: str) -> None:
     Each document keeps all its columns; the folder key is a copy of the country.
     Append mode never touches earlier files, and sets no document id.
     """
-    (docs.withColumn("by_country", F.col("country"))
-     .write.mode("append").partitionBy("by_country").json(folder))
+    write_hotels(docs.withColumn("by_country", F.col("country")), folder, fmt="json",
+                 mode="append", partition_by=["by_country"])
 
 
 def read_json_docs(spark: SparkSession, folder: str) -> DataFrame:
