@@ -129,6 +129,39 @@ def hotel_docs_dedupe(docs: DataFrame) -> DataFrame:
     return groups.select("doc_id", *HOTEL_COLUMNS, "copies")
 
 
+# Stored columns compared between copies of one hotel, in table order.
+COMPARED_COLUMNS = [c for c in HOTEL_COLUMNS if c != "url"]
+
+
+def hotel_docs_changes(docs: DataFrame) -> DataFrame:
+    """Per hotel URL stored more than once: copies, distinct versions and changed columns.
+
+    A column changed when its copies do not all hold the same value: nulls equal
+    nulls, NaN equals NaN, and pictures compare as multisets (sorted arrays). This
+    is one grouped aggregate per URL over min, max and non-null count of each
+    column, plus the distinct contents for ``versions``; blank rows (url ``#``)
+    are not a hotel and are left out.
+    """
+    def value(c: str) -> Column:
+        return F.array_sort(F.col(c)) if c == "pictures" else F.col(c)
+
+    content = F.struct(*[value(c).alias(c) for c in COMPARED_COLUMNS])
+    aggs = [F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("versions")]
+    for c in COMPARED_COLUMNS:
+        aggs += [F.min(value(c)).alias(f"_min_{c}"), F.max(value(c)).alias(f"_max_{c}"),
+                 F.count(value(c)).alias(f"_n_{c}")]
+    per_url = docs.filter(_non_blank()).groupBy("url").agg(*aggs).filter(F.col("copies") > 1)
+
+    def changed(c: str) -> Column:
+        n = F.col(f"_n_{c}")
+        differs = ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
+        some_null = (n > 0) & (n < F.col("copies"))
+        return F.when(differs | some_null, F.lit(c))
+
+    names = F.filter(F.array(*[changed(c) for c in COMPARED_COLUMNS]), lambda x: x.isNotNull())
+    return per_url.select("url", "copies", "versions", names.alias("changed"))
+
+
 def merge_hotel_docs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert a crawl's hotel rows into stored documents, one current version per URL.
 

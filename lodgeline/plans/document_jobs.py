@@ -83,6 +83,11 @@ def hotel_docs_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return dc.hotel_docs_dedupe(read_hotel_docs(spark, data_dir))
 
 
+def hotel_docs_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels stored by several crawl runs, with the columns whose values differ between copies."""
+    return dc.hotel_docs_changes(read_hotel_docs(spark, data_dir))
+
+
 def export_json(docs: DataFrame, folder: str) -> None:
     """Append documents as JSON lines (UTF-8), in one folder per country.
 
@@ -282,6 +287,32 @@ WITH groups AS (
 SELECT h.*, g.copies FROM groups g JOIN hotel_docs h USING (doc_id)
 """
 
+# Columns compared between copies of one hotel, in table order; pictures as sorted lists.
+_COMPARED = ["country", "city", "name", "latitude", "longitude", "rate", "address", "pictures",
+             "description", "reviews_url", "hotel_clean", "hotel_comfort", "hotel_location",
+             "hotel_services", "hotel_staff", "hotel_value", "hotel_wifi", "price"]
+
+
+def _value_sql(c: str) -> str:
+    return "list_sort(pictures)" if c == "pictures" else c
+
+
+def _changed_sql(c: str) -> str:
+    v = _value_sql(c)
+    return (f"CASE WHEN min({v}) IS DISTINCT FROM max({v}) "
+            f"OR (count({v}) > 0 AND count({v}) < count(*)) THEN '{c}' END")
+
+
+HOTEL_DOCS_CHANGES_SQL = f"""
+SELECT url, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT {{{", ".join(f"'{c}': {_value_sql(c)}" for c in _COMPARED)}}}) AS BIGINT) AS versions,
+       list_filter([{", ".join(_changed_sql(c) for c in _COMPARED)}], lambda x: x IS NOT NULL) AS changed
+FROM hotel_docs
+WHERE url <> '#'
+GROUP BY url
+HAVING count(*) > 1
+"""
+
 HOTEL_DOCS_EXPORT_SQL = "SELECT * FROM hotel_docs"
 
 # Crawler points: retried writes counted once, stage and chunk from the field name.

@@ -137,6 +137,22 @@ def test_merge_keeps_blank_and_unmatched_rows_and_replaces_matched_urls(spark):
     }
 
 
+def test_changes_compare_nan_null_and_picture_multisets(spark):
+    def row(doc_id, url, pictures, clean=8.0, city="Port", rate=7.0):
+        return (doc_id, "Valmora", city, "Inn", url, 1.0, 2.0, rate, "", pictures, "d", "", clean,
+                8.0, 8.0, 8.0, 8.0, 8.0, 8.0, "N/A")
+
+    nan = float("nan")
+    docs = spark.createDataFrame([
+        row(1, "https://s.test/a", ["x", "y"], clean=nan), row(2, "https://s.test/a", ["y", "x"], clean=nan),
+        row(3, "https://s.test/b", ["x"], city=None), row(4, "https://s.test/b", ["x"], city="Port", rate=nan),
+        row(5, "https://s.test/c", ["x"]),
+        row(6, "#", [], rate=0.0), row(7, "#", [], rate=0.0),
+    ], HOTEL_DOCS_SCHEMA)
+    got = {r.url: (r.copies, r.versions, list(r.changed)) for r in dc.hotel_docs_changes(docs).collect()}
+    assert got == {"https://s.test/a": (2, 1, []), "https://s.test/b": (2, 2, ["city", "rate"])}
+
+
 def test_purge_keeps_schema_and_accepts_appends(spark, sf001):
     path = new_work_path(spark, "purge-test")
     read_crawl_activity(spark, sf001).write.parquet(path)
