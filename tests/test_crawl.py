@@ -178,3 +178,64 @@ def test_activity_rows_read_back_as_crawler_points(spark, plan):
     from lodgeline.plans.crawl import activity_rows
     stored = activity_rows(plan.activity())
     assert crawler_points(stored).count() <= stored.count()
+
+
+def test_stage_counts_per_chunk_and_per_site(plan):
+    got = {(r.stage, r.chunk): r.n for r in plan.stage_counts().collect()}
+    assert got == {("countries", 0): 9, ("countries", 1): 2, ("countries", None): 11,
+                   ("cities", 0): 3, ("hotels", 0): 19}
+
+
+def test_hotels_listed_twice_counts_cities_and_countries(plan):
+    from lodgeline.operators.frontier import hotels_listed_twice
+    rows = hotels_listed_twice(plan.hotels).collect()
+    assert [(r.hotel_url, r.listings, r.cities, r.countries) for r in rows] == [
+        (fake.ORIGIN + "/hotel/ok.en-gb.html", 3, 3, 2)]
+
+
+def test_resolve_links_concatenates_and_localises_hotels(plan):
+    from lodgeline.operators.frontier import frontier_links, resolve_links
+    rows = resolve_links(frontier_links(plan.countries, plan.cities, plan.hotels)).collect()
+    kinds = {}
+    for r in rows:
+        kinds[r.kind] = kinds.get(r.kind, 0) + 1
+        assert r.url == r.site + r.href
+        expected = r.url.replace("en-gb", "en-us") if r.kind == "hotel" else r.url
+        assert r.fetch_url == expected
+    assert kinds == {"country": 11, "city": 3, "hotel": 19}
+
+
+def test_attach_reviews_keeps_every_frontier_row(plan):
+    from lodgeline.operators.records import attach_reviews
+    rows = attach_reviews(plan.joined).join(
+        plan.hotels.select("site", "country_pos", "city_pos", "hotel_pos", "hotel_url"),
+        ["site", "country_pos", "city_pos", "hotel_pos"]).collect()
+    assert len(rows) == 19
+    by = {r.hotel_url.rsplit("/", 1)[1].split(".")[0]: r for r in rows}
+    assert (by["reviewfail"].review_status, by["reviewfail"].hotel_clean) == ("unfetched", None)
+    assert by["reviewfail"].reviews_url == fake.ORIGIN + "/reviews/missing.html"
+    assert (by["noreview"].reviews_url, by["noreview"].review_status) == (None, None)
+    assert (by["nofetch"].reviews_url, by["nofetch"].review_status) == (None, None)
+    assert (by["reviewparse"].review_status, by["reviewempty"].review_status) == ("parse_failed", "empty_page")
+    assert (by["na"].review_status, by["na"].hotel_clean, by["na"].hotel_staff) == ("ok", 9.0, None)
+
+
+def test_needed_urls_without_a_page(spark, site_rows, plan):
+    site_pages = spark.createDataFrame(site_rows, SITE_PAGES_SCHEMA)
+    needed = plan.needed_urls(site_pages)
+    fetched = plan.pages.select("url")
+    missing = {(r.url.replace(fake.ORIGIN, ""), r.stage)
+               for r in needed.join(fetched, "url", "left_anti").collect()}
+    assert missing == ({(f"/country/x{i}.en-gb.html", "country") for i in range(9)}
+                       | {("/hotel/nofetch.en-us.html", "hotel"), ("/reviews/missing.html", "reviews")})
+    stages = {r.stage for r in needed.collect()}
+    assert stages == {"sitemap", "country", "city", "hotel", "reviews"}
+
+
+def test_rebalanced_frontier_keeps_rows_and_counts_partitions(plan):
+    from lodgeline.operators.frontier import partition_counts, rebalance_frontier
+    spread = rebalance_frontier(plan.hotels, ["site", "country_pos", "city_pos", "hotel_pos"], 4)
+    assert spread.rdd.getNumPartitions() == 4
+    counts = partition_counts(spread).collect()
+    assert sum(r.rows for r in counts) == 19
+    assert len({r.partition_id for r in counts}) == len(counts) <= 4
