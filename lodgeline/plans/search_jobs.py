@@ -67,37 +67,30 @@ def search_batch(spark: SparkSession, data_dir: str, size: int = se.DEFAULT_SIZE
     return se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir), size=size)
 
 
-def _batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits = search_batch(spark, data_dir)
-    return materialize(hits, "search-hits")
-
-
-def _with_docs(hits: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Hits joined to the listed document columns (hits are at most 50 per request)."""
-    return hits.join(docs.select("doc_id", *columns), "doc_id")
+def _batch_with_docs(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Every request's top hits with the listed document columns, attached per distinct text."""
+    return se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir),
+                           docs=read_hotel_docs(spark, data_dir), doc_columns=columns)
 
 
 def visible_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-50 hits minus blank rows, hidden after the limit (ranks keep their gaps)."""
-    docs = read_hotel_docs(spark, data_dir)
-    return (_with_docs(search_batch(spark, data_dir), docs, ["url"])
+    return (_batch_with_docs(spark, data_dir, ["url"])
             .filter(F.col("url") != "#")
             .select("query_id", "rank", "doc_id", "score"))
 
 
 def top_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map position of each request's first hit, before blank rows are hidden."""
-    docs = read_hotel_docs(spark, data_dir)
-    first = search_batch(spark, data_dir).filter(F.col("rank") == 1)
-    return _with_docs(first, docs, ["latitude", "longitude"]).select(
-        "query_id", "doc_id", "latitude", "longitude")
+    return (_batch_with_docs(spark, data_dir, ["latitude", "longitude"])
+            .filter(F.col("rank") == 1)
+            .select("query_id", "doc_id", "latitude", "longitude"))
 
 
 def search_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, visible hits and which empty state each request's page shows."""
-    docs = read_hotel_docs(spark, data_dir)
     log = read_search_log(spark, data_dir)
-    hits = _with_docs(_batch_hits(spark, data_dir), docs, ["url"])
+    hits = materialize(_batch_with_docs(spark, data_dir, ["url"]), "search-hits")
     per_query = hits.groupBy("query_id").agg(
         F.count(F.lit(1)).cast("int").alias("hits"),
         F.count(F.when(F.col("url") != "#", True)).cast("int").alias("visible"))
@@ -111,9 +104,7 @@ def search_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards each request shows: visible hits with name, address, stars, price, cover."""
-    docs = read_hotel_docs(spark, data_dir)
-    hits = _with_docs(search_batch(spark, data_dir), docs,
-                      ["name", "address", "rate", "price", "url", "pictures"])
+    hits = _batch_with_docs(spark, data_dir, ["name", "address", "rate", "price", "url", "pictures"])
     cards = display.with_stars(hits.filter(F.col("url") != "#"))
     return cards.select("query_id", "rank", "doc_id", "name", "address", "rate", "stars_full",
                         "stars_half", "stars_empty", "price", "url",
