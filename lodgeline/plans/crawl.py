@@ -218,16 +218,19 @@ def read_hotel_table(spark: SparkSession, table_path: str) -> DataFrame:
 def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
               chunks: Iterable[int] | None = None, activity_path: str | None = None,
               activity_text_path: str | None = None, profile: SiteProfile = DEFAULT_PROFILE,
-              dry_run: bool = False) -> CrawlRun:
+              dry_run: bool = False, pages: DataFrame | None = None) -> CrawlRun:
     """Crawl the snapshot ``site_pages`` into the hotel table at ``table_path``.
 
     Only the partitions of the crawled chunks are replaced. Activity points are
     appended to ``activity_path`` (six-column layout) and their line texts to
     ``activity_text_path`` when given. With ``dry_run`` nothing is written to the
-    hotel table and ``hotels`` holds the per-chunk summary instead.
+    hotel table and ``hotels`` holds the per-chunk summary instead. ``pages`` gives
+    chosen pages already snapshotted from ``site_pages``; without it the snapshot is
+    written first.
     """
     work = new_work_path(spark, "crawl")
-    pages = chosen_pages(snapshot_pages(spark, site_pages, work))
+    if pages is None:
+        pages = chosen_pages(snapshot_pages(spark, site_pages, work))
     plan = CrawlPlan(pages, profile, chunks)
 
     counts = materialize(plan.stage_counts(), "stage-counts")

@@ -29,28 +29,40 @@ from lodgeline.plans.crawl import (
     CrawlPlan,
     activity_rows,
     run_crawl,
-    snapshot_pages,
 )
 from lodgeline.profile import DEFAULT_PROFILE
 from lodgeline.session import materialize, new_work_path
-from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages
-from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages
+from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages, read_snapshot, write_snapshot
+from lodgeline.sources.snapshot import page_snapshot as page_snapshot_of
+from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages, table_version
 
 log = logging.getLogger(__name__)
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_pages(spark, read_site_pages(spark, data_dir), new_work_path(spark, "snapshot"))
+# Page snapshots already written in this session, by the fetch log they were made from.
+_SNAPSHOTS: dict[tuple[str, str, str], str] = {}
+
+
+def stored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page snapshot of ``site_pages``, written once per version of the fetch log
+    and then shared by every crawl job of the session (it is a copy of every chosen
+    body, the largest intermediate of the crawl)."""
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "site_pages"))
+    if key not in _SNAPSHOTS:
+        path = new_work_path(spark, "snapshot")
+        write_snapshot(page_snapshot_of(read_site_pages(spark, data_dir)), path)
+        _SNAPSHOTS[key] = path
+    return read_snapshot(spark, _SNAPSHOTS[key])
 
 
 def _plan(spark: SparkSession, data_dir: str, chunks: Iterable[int] | None = None) -> CrawlPlan:
-    return CrawlPlan(chosen_pages(_snapshot(spark, data_dir)), DEFAULT_PROFILE, chunks)
+    return CrawlPlan(chosen_pages(stored_snapshot(spark, data_dir)), DEFAULT_PROFILE, chunks)
 
 
 def page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched URL with its chosen page (latest 2xx with a body) and attempts;
     the snapshot is written as a reusable pages table partitioned by page kind."""
-    return _snapshot(spark, data_dir).select(SNAPSHOT_COLUMNS)
+    return stored_snapshot(spark, data_dir).select(SNAPSHOT_COLUMNS)
 
 
 def page_fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +82,7 @@ def seed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     and contribute no countries.
     """
     site_pages = read_site_pages(spark, data_dir)
-    pages = chosen_pages(snapshot_pages(spark, site_pages, new_work_path(spark, "snapshot")))
+    pages = chosen_pages(storedstored_snapshot(spark, data_dir))
     missing = fr.missing_seed_sites(site_pages, pages).limit(20).collect()
     if missing:
         log.warning(
@@ -140,7 +152,8 @@ def crawl_hotels(spark: SparkSession, data_dir: str, chunks: Iterable[int] | Non
     """The whole crawl written to a hotel table partitioned by site and chunk."""
     base = new_work_path(spark, "crawl-out")
     run = run_crawl(spark, read_site_pages(spark, data_dir), table_path or f"{base}/hotels", chunks,
-                    activity_path=f"{base}/activity", activity_text_path=f"{base}/activity_lines")
+                    activity_path=f"{base}/activity", activity_text_path=f"{base}/activity_lines",
+                    pages=chosen_pages(storedstored_snapshot(spark, data_dir)))
     return run.hotels
 
 
@@ -148,7 +161,8 @@ def crawl_dry_run(spark: SparkSession, data_dir: str, chunks: Iterable[int] | No
     """Hotel rows (and ok rows) each chunk would produce; no hotel row is written."""
     base = new_work_path(spark, "dry-run")
     run = run_crawl(spark, read_site_pages(spark, data_dir), f"{base}/unused", chunks,
-                    activity_path=f"{base}/activity", dry_run=True)
+                    activity_path=f"{base}/activity", dry_run=True,
+                    pages=chosen_pages(storedstored_snapshot(spark, data_dir)))
     return run.hotels
 
 
@@ -166,7 +180,7 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs the crawl needs without a usable page, with the first stage needing each."""
     site_pages = read_site_pages(spark, data_dir)
-    snapshot = snapshot_pages(spark, site_pages, new_work_path(spark, "snapshot"))
+    snapshot = storedstored_snapshot(spark, data_dir)
     plan = CrawlPlan(chosen_pages(snapshot), DEFAULT_PROFILE)
     needed = plan.needed_urls(site_pages)
     info = snapshot.select("url", "fetched", "attempts", "last_status")
@@ -189,7 +203,7 @@ def html_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "description": p.description_selector, "reviews_link": p.reviews_link_selector,
         "review_total": p.review_total_selector, "review_breakdown": p.review_breakdown_selector,
     }
-    pages = chosen_pages(_snapshot(spark, data_dir)).select("url", "html")
+    pages = chosen_pages(stored_snapshot(spark, data_dir)).select("url", "html")
     selected = html_select(pages, selectors)
     per_name = F.array(*[F.struct(F.lit(n).alias("selector"), F.col(n).alias("m")) for n in selectors])
     return (selected.select("url", F.explode(per_name).alias("s"))
@@ -202,12 +216,12 @@ def html_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hotel_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = chosen_pages(_snapshot(spark, data_dir))
+    snap = chosen_pages(stored_snapshot(spark, data_dir))
     return extract_hotel_pages(snap.filter(F.col("kind") == "hotel").select("url", "html"))
 
 
 def _hotel_regex_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chosen_pages(_snapshot(spark, data_dir)).filter(F.col("kind") == "hotel")
+    return chosen_pages(stored_snapshot(spark, data_dir)).filter(F.col("kind") == "hotel")
 
 
 def extract_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +256,7 @@ def extract_reviews_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = chosen_pages(_snapshot(spark, data_dir))
+    snap = chosen_pages(stored_snapshot(spark, data_dir))
     return extract_review_pages(snap.filter(F.col("kind") == "reviews").select("url", "html")).select(
         "reviews_url", "status", "total", *GRADE_COLUMNS)
 

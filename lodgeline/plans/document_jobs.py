@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from lodgeline.operators import activity as ac
 from lodgeline.operators import display
 from lodgeline.operators import documents as dc
-from lodgeline.plans.crawl import CrawlPlan, snapshot_pages
+from lodgeline.plans.crawl import CrawlPlan
+from lodgeline.plans.crawl_jobs import stored_snapshot
 from lodgeline.plans.search_jobs import stored_index
 from lodgeline.session import new_work_path, shared_dir
 from lodgeline.sources.sinks import write_hotels
@@ -21,7 +22,6 @@ from lodgeline.sources.tables import (
     HOTEL_DOCS_SCHEMA,
     read_crawl_activity,
     read_hotel_docs,
-    read_site_pages,
 )
 
 # ------------------------------------------------------------- display columns
@@ -118,7 +118,7 @@ def hotel_docs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_work_path(spark, "merge")
     stored = read_hotel_docs(spark, data_dir)
-    pages = chosen_pages(snapshot_pages(spark, read_site_pages(spark, data_dir), f"{base}/snapshot"))
+    pages = chosen_pages(stored_snapshot(spark, data_dir))
     crawl = CrawlPlan(pages).table()
     merged = dc.merge_hotel_docs(stored, crawl)
     merged.write.mode("overwrite").parquet(f"{base}/v1")

@@ -14,7 +14,7 @@ from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
 from lodgeline.session import materialize, new_work_path
-from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_path
+from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_version
 
 DEFAULT_QUERY = "valmora beach"
 
@@ -23,18 +23,10 @@ DEFAULT_QUERY = "valmora beach"
 _BUILT: dict[tuple[str, str, str], str] = {}
 
 
-def _documents_version(spark: SparkSession, data_dir: str) -> str:
-    """Length and modification time of the documents table, as its version."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "hotel_docs"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(path)
-    return f"{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}"
-
-
 def stored_index(spark: SparkSession, data_dir: str) -> se.SearchIndex:
     """The index of ``hotel_docs`` in the work folder, built once per version of the
     documents and then shared by every search of the session."""
-    key = (spark.sparkContext.applicationId, data_dir, _documents_version(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "hotel_docs"))
     if key not in _BUILT:
         path = new_work_path(spark, "index")
         se.write_index(read_hotel_docs(spark, data_dir), path)

@@ -96,3 +96,15 @@ def read_crawl_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_log")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Total size and modification time of table ``name``'s files.
+
+    Jobs that keep derived tables for a session (page snapshot, search index) key
+    them by this, so a table rewritten in place is derived again.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{fs.getContentSummary(path).getLength()}:{fs.getFileStatus(path).getModificationTime()}"
