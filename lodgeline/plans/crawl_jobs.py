@@ -82,7 +82,7 @@ def seed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     and contribute no countries.
     """
     site_pages = read_site_pages(spark, data_dir)
-    pages = chosen_pages(storedstored_snapshot(spark, data_dir))
+    pages = chosen_pages(stored_snapshot(spark, data_dir))
     missing = fr.missing_seed_sites(site_pages, pages).limit(20).collect()
     if missing:
         log.warning(
@@ -153,7 +153,7 @@ def crawl_hotels(spark: SparkSession, data_dir: str, chunks: Iterable[int] | Non
     base = new_work_path(spark, "crawl-out")
     run = run_crawl(spark, read_site_pages(spark, data_dir), table_path or f"{base}/hotels", chunks,
                     activity_path=f"{base}/activity", activity_text_path=f"{base}/activity_lines",
-                    pages=chosen_pages(storedstored_snapshot(spark, data_dir)))
+                    pages=chosen_pages(stored_snapshot(spark, data_dir)))
     return run.hotels
 
 
@@ -162,7 +162,7 @@ def crawl_dry_run(spark: SparkSession, data_dir: str, chunks: Iterable[int] | No
     base = new_work_path(spark, "dry-run")
     run = run_crawl(spark, read_site_pages(spark, data_dir), f"{base}/unused", chunks,
                     activity_path=f"{base}/activity", dry_run=True,
-                    pages=chosen_pages(storedstored_snapshot(spark, data_dir)))
+                    pages=chosen_pages(stored_snapshot(spark, data_dir)))
     return run.hotels
 
 
@@ -180,7 +180,7 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs the crawl needs without a usable page, with the first stage needing each."""
     site_pages = read_site_pages(spark, data_dir)
-    snapshot = storedstored_snapshot(spark, data_dir)
+    snapshot = stored_snapshot(spark, data_dir)
     plan = CrawlPlan(chosen_pages(snapshot), DEFAULT_PROFILE)
     needed = plan.needed_urls(site_pages)
     info = snapshot.select("url", "fetched", "attempts", "last_status")
