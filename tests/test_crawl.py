@@ -239,3 +239,19 @@ def test_rebalanced_frontier_keeps_rows_and_counts_partitions(plan):
     counts = partition_counts(spread).collect()
     assert sum(r.rows for r in counts) == 19
     assert len({r.partition_id for r in counts}) == len(counts) <= 4
+
+
+def test_folder_jobs_over_the_made_up_site(spark, site_rows, tmp_path):
+    """The jobs that take a data folder, run over the made-up site written as site_pages."""
+    from lodgeline.plans import crawl_jobs as cj
+    folder = str(tmp_path / "data")
+    spark.createDataFrame(site_rows, SITE_PAGES_SCHEMA).write.parquet(f"{folder}/site_pages.parquet")
+    assert cj.page_snapshot(spark, folder).count() == len({r[1] for r in site_rows})
+    assert cj.seed_countries(spark, folder).count() == 11
+    hotels = cj.crawl_hotels(spark, folder)
+    assert hotels.count() == 19 and hotels.filter("status = 'ok'").count() == 10
+    dry = {(r.chunk, r.hotels, r.ok) for r in cj.crawl_dry_run(spark, folder).collect()}
+    assert dry == {(0, 19, 10)}
+    missing = {r.stage for r in cj.refetch_frontier(spark, folder).collect()}
+    assert missing == {"country", "hotel", "reviews"}
+    assert cj.activity_log(spark, folder).count() == 1 + 2 + 3 + 18
