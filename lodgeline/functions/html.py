@@ -44,7 +44,7 @@ LIST_BOUNDARY = SCOPE_BOUNDARY | {"ul", "ol"}
 class Element:
     """One element: tag, attributes (first occurrence wins), children and text parts."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "parts", "index")
+    __slots__ = ("tag", "attrs", "children", "parent", "parts", "index", "_classes")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None):
         self.tag = tag
@@ -54,6 +54,7 @@ class Element:
         # parts interleaves text strings and child elements in document order.
         self.parts: list[str | Element] = []
         self.index = 0
+        self._classes: frozenset[str] | None = None
 
     @property
     def text(self) -> str | None:
@@ -78,9 +79,12 @@ class Element:
                 stack.extend(reversed(node.parts))
         return "".join(out)
 
-    def classes(self) -> list[str]:
-        value = self.attrs.get("class")
-        return value.split() if value else []
+    def classes(self) -> frozenset[str]:
+        """The element's class names, split once."""
+        if self._classes is None:
+            value = self.attrs.get("class")
+            self._classes = frozenset(value.split()) if value else frozenset()
+        return self._classes
 
 
 class _TreeBuilder(HTMLParser):
@@ -190,10 +194,8 @@ class Compound:
     def matches(self, el: Element) -> bool:
         if self.tag is not None and el.tag != self.tag:
             return False
-        if self.classes:
-            have = el.classes()
-            if any(c not in have for c in self.classes):
-                return False
+        if self.classes and not el.classes().issuperset(self.classes):
+            return False
         for ident in self.ids:
             if el.attrs.get("id") != ident:
                 return False
@@ -227,6 +229,17 @@ class Selector:
         return [el for el in iter_elements(root) if self.matches(el)]
 
 
+def select_all(root: Element, selectors: dict[str, Selector]) -> dict[str, list[Element]]:
+    """Elements matching each named selector, in document order, from one walk of the tree."""
+    found: dict[str, list[Element]] = {name: [] for name in selectors}
+    named = list(selectors.items())
+    for el in iter_elements(root):
+        for name, sel in named:
+            if sel.matches(el):
+                found[name].append(el)
+    return found
+
+
 def _split_top(text: str, sep: str) -> list[str]:
     parts, depth, quote, cur = [], 0, None, []
     for ch in text:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lodgeline.functions.html import Selector, parse_html
+from lodgeline.functions.html import Selector, parse_html, select_all
 from lodgeline.session import ship_package
 
 MATCH_TYPE = T.ArrayType(T.StructType([
@@ -50,16 +50,16 @@ def _select_batches(batches: Iterator[pa.RecordBatch], html_col: str,
                 for name in compiled:
                     found[name].append(None)
                 continue
-            root = parse_html(doc)
-            for name, sel in compiled.items():
+            matches = select_all(parse_html(doc), compiled)
+            for name, elements in matches.items():
                 want_text = name in full_text
                 found[name].append([
                     {
                         "text": el.text,
-                        "attrs": [(k, v) for k, v in el.attrs.items()],
+                        "attrs": list(el.attrs.items()),
                         "full_text": el.all_text() if want_text else None,
                     }
-                    for el in sel.select(root)
+                    for el in elements
                 ])
         arrays = [batch.column(batch.schema.get_field_index(c)) for c in keep]
         arrays += [pa.array(found[name], type=_ARROW_MATCH) for name in compiled]
