@@ -39,6 +39,7 @@ def failure_status(docs: DataFrame) -> Column:
 
 
 def crawl_failure_summary(docs: DataFrame) -> DataFrame:
+    """Rows per country and failure status, with their share of the country's rows."""
     counts = (docs.select("country", failure_status(docs).alias("status"))
               .groupBy("country", "status").agg(F.count(F.lit(1)).alias("rows")))
     # One row per country and status: the country totals window is over a handful of rows.
@@ -47,6 +48,7 @@ def crawl_failure_summary(docs: DataFrame) -> DataFrame:
 
 
 def country_grade_summary(docs: DataFrame) -> DataFrame:
+    """Per country over non-blank rows: rows, distinct URLs, averages of real values."""
     def avg_valid(c: str) -> Column:
         v = F.col(c)
         return F.avg(F.when(_valid(v), v.cast("double"))).alias("avg_" + c)

@@ -43,10 +43,12 @@ def coordinate_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
 
 
 def picture_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, pictures) for each (url, html) row."""
     return pages.select("url", _pictures(F.col("html"), profile).alias("pictures"))
 
 
 def price_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, price) for each (url, html) row."""
     return pages.select("url", _price(F.col("html"), profile).alias("price"))
 
 

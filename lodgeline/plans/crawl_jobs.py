@@ -91,30 +91,38 @@ def seed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country keys of every sitemap country label (each run of non-word ASCII characters made one
+    _)."""
     return fr.country_keys(_plan(spark, data_dir).countries)
 
 
 def expand_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city link on every fetched country page, carrying the country row."""
     return _plan(spark, data_dir).cities.select(
         "site", "country_pos", "country", "chunk", "city_pos", "city", "city_url")
 
 
 def expand_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel frontier: one row per hotel link on every fetched city page, with its fetch URL."""
     return _plan(spark, data_dir).hotels.select(
         "site", "country_pos", "country", "chunk", "city_pos", "city", "hotel_pos", "name",
         "hotel_url", "fetch_url")
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept listing link with its absolute URL and, for hotels, the en-us fetch URL."""
     plan = _plan(spark, data_dir)
     return fr.resolve_links(fr.frontier_links(plan.countries, plan.cities, plan.hotels))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries, cities and hotel links per site and chunk, plus countries per site."""
     return _plan(spark, data_dir).stage_counts()
 
 
 def hotels_listed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotel links found in more than one frontier row, with how many cities and countries list
+    them."""
     return fr.hotels_listed_twice(_plan(spark, data_dir).hotels)
 
 
@@ -136,14 +144,18 @@ def partition_counts(spark: SparkSession, data_dir: str, partitions: int | None
 
 
 def hotel_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of every hotel frontier row: how far its hotel and review pages could be fetched
+    and read."""
     return hotel_records(_plan(spark, data_dir).joined)
 
 
 def attach_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hotel frontier row with its reviews URL, review page status and grades."""
     return attach_reviews(_plan(spark, data_dir).joined)
 
 
 def hotel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed 19-column hotel table of a crawl of the snapshot, with status and frontier key."""
     return _plan(spark, data_dir).table().select(HOTEL_TABLE_COLUMNS)
 
 
@@ -225,37 +237,45 @@ def _hotel_regex_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-centre latitude and longitude of every fetched hotel page, raw and as floats."""
     return coordinate_fields(_hotel_regex_pages(spark, data_dir))
 
 
 def extract_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct large picture URLs of every fetched hotel page, in order of first appearance."""
     return picture_fields(_hotel_regex_pages(spark, data_dir))
 
 
 def extract_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting-price display text of every fetched hotel page."""
     return price_fields(_hotel_regex_pages(spark, data_dir))
 
 
 def extract_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of every fetched hotel page, taken only when two or more rating elements exist."""
     return _hotel_pages(spark, data_dir).select(
         "url", F.col("rating_elements").cast("int").alias("elements"), "rate_raw", "rate")
 
 
 def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street address of every fetched hotel page from its first address element."""
     return _hotel_pages(spark, data_dir).select(
         "url", F.col("address_found").alias("found"), "address")
 
 
 def extract_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain-text description of every fetched hotel page."""
     return _hotel_pages(spark, data_dir).select(
         "url", F.col("description_found").alias("found"), "description")
 
 
 def extract_reviews_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute URL of every fetched hotel page's full review page."""
     return _hotel_pages(spark, data_dir).select("url", "reviews_url")
 
 
 def extract_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total score, seven grades and a status for every fetched review page."""
     snap = chosen_pages(stored_snapshot(spark, data_dir))
     return extract_review_pages(snap.filter(F.col("kind") == "reviews").select("url", "html")).select(
         "reviews_url", "status", "total", *GRADE_COLUMNS)

@@ -28,22 +28,27 @@ from lodgeline.sources.tables import (
 
 
 def rating_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full, half and empty star counts of every stored hotel's rate."""
     return display.rating_stars(read_hotel_docs(spark, data_dir))
 
 
 def picture_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gallery pictures of every stored hotel with captions of their stored position."""
     return display.picture_gallery(read_hotel_docs(spark, data_dir))
 
 
 def format_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description HTML of every stored hotel for the detail view."""
     return display.format_description(read_hotel_docs(spark, data_dir))
 
 
 def result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A display card for every non-blank stored hotel."""
     return display.result_cards(read_hotel_docs(spark, data_dir))
 
 
 def detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail view of every non-blank stored hotel, with a share link."""
     return display.detail_view(read_hotel_docs(spark, data_dir))
 
 
@@ -51,18 +56,22 @@ def detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows per country by the failure their sentinel values record."""
     return dc.crawl_failure_summary(read_hotel_docs(spark, data_dir))
 
 
 def country_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct hotels and averages without sentinels per country."""
     return dc.country_grade_summary(read_hotel_docs(spark, data_dir))
 
 
 def country_hotel_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct hotel URLs per country."""
     return dc.country_hotel_counts_approx(read_hotel_docs(spark, data_dir))
 
 
 def rate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile rate per country."""
     return dc.rate_quantiles_approx(read_hotel_docs(spark, data_dir))
 
 
@@ -80,6 +89,7 @@ def hotel_docs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_docs_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct stored content with its number of copies."""
     return dc.hotel_docs_dedupe(read_hotel_docs(spark, data_dir))
 
 
@@ -99,6 +109,7 @@ def export_json(docs: DataFrame, folder: str) -> None:
 
 
 def read_json_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported JSON-lines documents read back with the stored documents' schema."""
     schema = T.StructType([*HOTEL_DOCS_SCHEMA.fields, T.StructField("by_country", T.StringType())])
     return spark.read.schema(schema).json(folder).select(*HOTEL_DOCS_SCHEMA.fieldNames())
 
@@ -129,10 +140,12 @@ def hotel_docs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
+    """Crawler points and pages per time bucket, stage and chunk."""
     return ac.activity_rollup(read_crawl_activity(spark, data_dir), bucket)
 
 
 def activity_chunk_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, pages, first and last point and workers per stage and chunk."""
     return ac.activity_chunk_progress(read_crawl_activity(spark, data_dir))
 
 

@@ -45,11 +45,13 @@ def search_field_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_score(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY) -> DataFrame:
+    """BM25 score of every stored document holding a token of ``q``."""
     return se.search_score(stored_index(spark, data_dir), q)
 
 
 def search_top_k(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, offset: int = 0,
                  size: int = se.DEFAULT_SIZE) -> DataFrame:
+    """The hits at positions offset+1 .. offset+size for ``q`` with their full stored rows."""
     docs = read_hotel_docs(spark, data_dir)
     return se.search_top_k(stored_index(spark, data_dir), docs, q, offset, size)
 
@@ -104,18 +106,22 @@ def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_session_final_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per search session: requests, first and last time, final text, distinct texts."""
     return sl.session_final_query(read_search_log(spark, data_dir))
 
 
 def search_popular_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most common normalised final texts by sessions."""
     return sl.popular_queries(read_search_log(spark, data_dir))
 
 
 def search_popular_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter normalised final texts from bounded per-partition summaries."""
     return sl.popular_queries_approx(read_search_log(spark, data_dir))
 
 
 def search_distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct normalised texts and exact requests per UTC day."""
     return sl.distinct_queries_approx(read_search_log(spark, data_dir))
 
 
