@@ -225,16 +225,41 @@ class Selector:
     def matches(self, el: Element) -> bool:
         return any(_match_chain(chain, len(chain) - 1, el) for chain in self.chains)
 
+    def rightmost_tags(self) -> frozenset[str] | None:
+        """Tags an element must have to match, or None when some alternative names none."""
+        tags = set()
+        for chain in self.chains:
+            tag = chain[-1][1].tag
+            if tag is None:
+                return None
+            tags.add(tag)
+        return frozenset(tags)
+
     def select(self, root: Element) -> list[Element]:
         return [el for el in iter_elements(root) if self.matches(el)]
 
 
 def select_all(root: Element, selectors: dict[str, Selector]) -> dict[str, list[Element]]:
-    """Elements matching each named selector, in document order, from one walk of the tree."""
+    """Elements matching each named selector, in document order, from one walk of the tree.
+
+    An element is tested only against selectors whose rightmost part can match its
+    tag (or names no tag), which skips most tests on a large page.
+    """
     found: dict[str, list[Element]] = {name: [] for name in selectors}
-    named = list(selectors.items())
+    any_tag: list[tuple[str, Selector]] = []
+    by_tag: dict[str, list[tuple[str, Selector]]] = {}
+    for name, sel in selectors.items():
+        tags = sel.rightmost_tags()
+        if tags is None:
+            any_tag.append((name, sel))
+        else:
+            for tag in tags:
+                by_tag.setdefault(tag, []).append((name, sel))
     for el in iter_elements(root):
-        for name, sel in named:
+        for name, sel in by_tag.get(el.tag, ()):
+            if sel.matches(el):
+                found[name].append(el)
+        for name, sel in any_tag:
             if sel.matches(el):
                 found[name].append(el)
     return found
