@@ -31,7 +31,7 @@ from lodgeline.plans.crawl import (
     run_crawl,
 )
 from lodgeline.profile import DEFAULT_PROFILE
-from lodgeline.session import materialize, new_work_path
+from lodgeline.session import derived_path, materialize, new_work_path
 from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages, read_snapshot, write_snapshot
 from lodgeline.sources.snapshot import page_snapshot as page_snapshot_of
 from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages, table_version
@@ -39,20 +39,14 @@ from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages, table_versi
 log = logging.getLogger(__name__)
 
 
-# Page snapshots already written in this session, by the fetch log they were made from.
-_SNAPSHOTS: dict[tuple[str, str, str], str] = {}
-
-
 def stored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page snapshot of ``site_pages``, written once per version of the fetch log
     and then shared by every crawl job of the session (it is a copy of every chosen
     body, the largest intermediate of the crawl)."""
-    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "site_pages"))
-    if key not in _SNAPSHOTS:
-        path = new_work_path(spark, "snapshot")
-        write_snapshot(page_snapshot_of(read_site_pages(spark, data_dir)), path)
-        _SNAPSHOTS[key] = path
-    return read_snapshot(spark, _SNAPSHOTS[key])
+    version = f"{data_dir}:{table_version(spark, data_dir, 'site_pages')}"
+    path = derived_path(spark, "snapshot", version,
+                        lambda out: write_snapshot(page_snapshot_of(read_site_pages(spark, data_dir)), out))
+    return read_snapshot(spark, path)
 
 
 def _plan(spark: SparkSession, data_dir: str, chunks: Iterable[int] | None = None) -> CrawlPlan:

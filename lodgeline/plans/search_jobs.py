@@ -13,25 +13,19 @@ from pyspark.sql import functions as F
 from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
-from lodgeline.session import materialize, new_work_path
+from lodgeline.session import derived_path, materialize
 from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_version
 
 DEFAULT_QUERY = "valmora beach"
 
 
-# Index folders already built in this session, by the documents they index.
-_BUILT: dict[tuple[str, str, str], str] = {}
-
-
 def stored_index(spark: SparkSession, data_dir: str) -> se.SearchIndex:
     """The index of ``hotel_docs`` in the work folder, built once per version of the
     documents and then shared by every search of the session."""
-    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "hotel_docs"))
-    if key not in _BUILT:
-        path = new_work_path(spark, "index")
-        se.write_index(read_hotel_docs(spark, data_dir), path)
-        _BUILT[key] = path
-    return se.read_index(spark, _BUILT[key])
+    version = f"{data_dir}:{table_version(spark, data_dir, 'hotel_docs')}"
+    path = derived_path(spark, "index", version,
+                        lambda out: se.write_index(read_hotel_docs(spark, data_dir), out))
+    return se.read_index(spark, path)
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,25 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+# Tables derived from an input in this process, by (application, kind, input version).
+_DERIVED: dict[tuple[str, str, str], str] = {}
+
+
+def derived_path(spark: SparkSession, kind: str, version: str, build) -> str:
+    """Folder of a table derived from an input version, built once per application.
+
+    ``build(path)`` writes the table the first time; later calls with the same
+    ``kind`` and ``version`` (for instance an input's size and modification time)
+    get the same folder back, so several jobs of one session share it.
+    """
+    key = (spark.sparkContext.applicationId, kind, version)
+    if key not in _DERIVED:
+        path = new_work_path(spark, kind)
+        build(path)
+        _DERIVED[key] = path
+    return _DERIVED[key]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be listed from Python."""
     if path.startswith("file:"):
