@@ -166,14 +166,16 @@ class CrawlPlan:
                  .select("site", F.col("fetched_at").alias("ts"), F.lit("WORLD").alias("stage"),
                          F.lit(None).cast("int").alias("chunk")))
 
-        def stage(frame: DataFrame, url_col: str, name: str) -> DataFrame:
-            hit = frame.join(fetched, frame[url_col] == fetched["_url"], "inner")
-            return hit.select("site", "ts", F.lit(name).alias("stage"), "chunk")
-
-        points = (world
-                  .unionByName(stage(self.countries, "country_url", "COUNTRIES"))
-                  .unionByName(stage(self.cities, "city_url", "CITIES"))
-                  .unionByName(stage(self.hotels, "fetch_url", "HOTELS")))
+        def requests(frame: DataFrame, url_col: str, name: str) -> DataFrame:
+            return frame.select("site", F.col(url_col).alias("url"), F.lit(name).alias("stage"), "chunk")
+
+        # The three frontiers' requests meet the page table in one join, not three.
+        requested = (requests(self.countries, "country_url", "COUNTRIES")
+                     .unionByName(requests(self.cities, "city_url", "CITIES"))
+                     .unionByName(requests(self.hotels, "fetch_url", "HOTELS")))
+        hits = (requested.join(fetched, requested["url"] == fetched["_url"], "inner")
+                .select("site", "ts", "stage", "chunk"))
+        points = world.unionByName(hits)
         field = F.when(F.col("stage") == "WORLD", F.lit("WORLD")).otherwise(
             F.concat(F.col("stage"), F.lit("_chunk"), F.col("chunk").cast("string")))
         return points.select(
