@@ -74,3 +74,14 @@ def test_first_attribute_occurrence_wins_and_entities_in_attributes():
 def test_unsupported_selector_is_rejected():
     with pytest.raises(ValueError):
         Selector("a:nth-child(2)")
+
+
+def test_every_anchor_of_messy_pages_is_found(spark, sf001):
+    """Real-world-like markup (unclosed paragraphs, entities, end tags inside scripts): all
+    1,413 anchors of the shared pages table are found."""
+    from pyspark.sql import functions as F
+
+    from lodgeline.operators.select import html_select
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select(
+        F.col("page_id").cast("string").alias("url"), "html")
+    assert html_select(pages, {"a": "a"}).select(F.sum(F.size("a"))).first()[0] == 1413
