@@ -42,6 +42,9 @@ FREQUENT = 100_000
 # Occurrences within a chunk of this many shingles that make one worth counting.
 CHUNK_SHINGLES, CHUNK_REPEATS = 4_000_000, 8
 
+# Slots of the table that says which sets a verification needs.
+SLOTS = 2**20
+
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct 40-bit hashes of the five-word shingles of ``text``."""
@@ -154,10 +157,16 @@ def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: in
                               F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}"))
         pairs = pairs.join(owner, side)
     bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
-    pairs = pairs.filter(alike(bound, F.col("n_a"), F.col("n_b"), min_percent)).drop("counts_a", "counts_b")
+    pairs = materialize(pairs.filter(alike(bound, F.col("n_a"), F.col("n_b"), min_percent))
+                        .drop("counts_a", "counts_b"), "candidates")
+    # Most sets have no candidate and needn't be shuffled: a small table of slots, of fixed size, holds
+    # the remainders of all points wanted.
+    slot = F.pmod("point", F.lit(SLOTS))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).select(slot.alias("slot")).distinct()
+    needed = sets.join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
     for side in ("a", "b"):
-        full = sets.select(F.col("point").alias(side), F.col("doc_id").alias(f"doc_{side}"),
-                           F.col("hashes").alias(f"hashes_{side}"))
+        full = needed.select(F.col("point").alias(side), F.col("doc_id").alias(f"doc_{side}"),
+                             F.col("hashes").alias(f"hashes_{side}"))
         pairs = pairs.join(full, [side, f"doc_{side}"])
     shared = shared_shingles(F.col("hashes_a"), F.col("hashes_b"))
     return materialize(pairs.select("a", "b", "n_a", "n_b", shared.alias("shared"))
