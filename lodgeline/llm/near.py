@@ -34,6 +34,7 @@ from lodgeline.session import materialize, ship_package
 
 MIN_PERCENT = 75
 GROUPS = 32
+FINE_GROUPS = 512
 # Shingles are kept as 40-bit hashes: two sets of 1,000 agree by chance in one of a million pairs.
 HASH_BYTES = 5
 # How many of the most frequent shingles are ordered last. Any order gives the same links;
@@ -150,8 +151,26 @@ def alike(shared: Column, n_left: Column, n_right: Column, min_percent: int) ->
     return shared * 100 >= (n_left + n_right - shared) * min_percent
 
 
+@F.arrow_udf(T.BinaryType())
+def fine_counts(sets: pa.Array) -> pa.Array:
+    """Counts of packed sets in many more groups, which tell long documents apart."""
+    return pa.array([np.bincount((_unpacked(data.as_py()) % FINE_GROUPS).astype(int), minlength=FINE_GROUPS)
+                     .astype("<u4").tobytes() for data in sets], pa.binary())
+
+
+@F.arrow_udf(T.LongType())
+def summed_minima(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Most shingles that two sets can share, given their fine counts."""
+    return pa.array([int(np.minimum(np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")).sum())
+                     for a, b in zip(left, right)], pa.int64())
+
+
 def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: int) -> DataFrame:
-    """Those ``pairs`` of points (``a``, ``b``) that are alike; bounds first, then full sets."""
+    """Those ``pairs`` of points (``a``, ``b``) that are alike.
+
+    Pairs pass the bound of their group counts, then that of finer counts, and are then
+    compared on their full sets, so that few sets have to be brought together.
+    """
     for side in ("a", "b"):
         owner = owners.select(F.col("point").alias(side), F.col("doc_id").alias(f"doc_{side}"),
                               F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}"))
@@ -159,18 +178,21 @@ def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: in
     bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
     pairs = materialize(pairs.filter(alike(bound, F.col("n_a"), F.col("n_b"), min_percent))
                         .drop("counts_a", "counts_b"), "candidates")
-    # Most sets have no candidate and needn't be shuffled: a small table of slots, of fixed size, holds
-    # the remainders of all points wanted.
-    slot = F.pmod("point", F.lit(SLOTS))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).select(slot.alias("slot")).distinct()
-    needed = sets.join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
-    for side in ("a", "b"):
-        full = needed.select(F.col("point").alias(side), F.col("doc_id").alias(f"doc_{side}"),
-                             F.col("hashes").alias(f"hashes_{side}"))
-        pairs = pairs.join(full, [side, f"doc_{side}"])
-    shared = shared_shingles(F.col("hashes_a"), F.col("hashes_b"))
-    return materialize(pairs.select("a", "b", "n_a", "n_b", shared.alias("shared"))
-                       .filter(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), min_percent)).select("a", "b"), "links")
+    for content, most_shared in ((fine_counts(F.col("hashes")), summed_minima), (F.col("hashes"), shared_shingles)):
+        # Most sets have no candidate and needn't be shuffled: a small table of slots, of fixed size,
+        # holds the remainders of all points wanted.
+        slot = F.pmod("point", F.lit(SLOTS))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).select(slot.alias("slot")).distinct()
+        needed = sets.join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
+        compared = pairs
+        for side in ("a", "b"):
+            compared = compared.join(needed.select(F.col("point").alias(side), F.col("doc_id").alias(f"doc_{side}"),
+                                                   content.alias(f"content_{side}")), [side, f"doc_{side}"])
+        shared = most_shared(F.col("content_a"), F.col("content_b"))
+        pairs = materialize(compared.select(*pairs.columns, shared.alias("shared"))
+                            .filter(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), min_percent))
+                            .select(*pairs.columns), "links")
+    return pairs.select("a", "b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -207,24 +229,32 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
     meeting = (index.groupBy("shingle").agg(F.min("point").alias("low"), F.max("point").alias("high"))
                .filter("low != high").select("shingle", "low"))
     met = materialize(index.join(meeting, "shingle").distinct(), "shared-shingles")
-    links = verify(met.filter("point != low").select(F.col("low").alias("a"), F.col("point").alias("b")).distinct(),
-                   sets, owners, min_percent)
+    tested = materialize(met.filter("point != low").select(F.col("low").alias("a"), F.col("point").alias("b")).distinct(),
+                         "tested")
+    links = verify(tested, sets, owners, min_percent)
 
     # Groups found so far, as boxes; points without a link are boxes of their own.
     grouped = owners.join(components(links), "point", "left").withColumn("box", F.coalesce("component", "point"))
     grouped = materialize(grouped.select("point", "box", "n", "counts"), "groups")
     boxes = grouped.groupBy("box").agg(
-        F.min("n").alias("smallest"), F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
+        F.min("n").alias("smallest"), F.max("n").alias("largest"), F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
     places = met.join(grouped.select("point", "box"), "point").select("shingle", "box").distinct()
     pairs = (places.join(places.withColumnRenamed("box", "other"), "shingle").filter("box < other")
              .select("box", "other").distinct())
-    corner = boxes.select(F.col("box").alias("other"), F.col("smallest").alias("smallest_b"), F.col("corner").alias("corner_b"))
-    reach = F.aggregate(F.zip_with("corner", "corner_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
-    near = (pairs.join(boxes, "box").join(corner, "other")
-            .filter(alike(reach, F.col("smallest"), F.col("smallest_b"), min_percent)).select("box", "other"))
+    for side in ("box", "other"):
+        pairs = pairs.join(boxes.select(F.col("box").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "largest")]), side)
+    # A set is like another only if neither is much smaller; that leaves fewer pairs to compare by corners.
+    pairs = pairs.filter((F.col("largest_box") * 100 >= F.col("smallest_other") * min_percent)
+                         & (F.col("largest_other") * 100 >= F.col("smallest_box") * min_percent))
+    for side in ("box", "other"):
+        pairs = pairs.join(boxes.select(F.col("box").alias(side), F.col("corner").alias(f"corner_{side}")), side)
+    reach = F.aggregate(F.zip_with("corner_box", "corner_other", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
+    near = pairs.filter(alike(reach, F.col("smallest_box"), F.col("smallest_other"), min_percent)).select("box", "other")
     inside = grouped.select("box", F.col("point").alias("a"))
-    more = verify(near.join(inside, "box").join(inside.select(F.col("box").alias("other"), F.col("a").alias("b")), "other")
-                  .select("a", "b"), sets, owners, min_percent)
+    members_of_both = (near.join(inside, "box")
+                       .join(inside.select(F.col("box").alias("other"), F.col("a").alias("b")), "other")
+                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    more = verify(members_of_both.join(tested, ["a", "b"], "left_anti"), sets, owners, min_percent)
 
     joined = members.join(components(links.union(more)), "point", "left").withColumn("group", F.coalesce("component", "point"))
     smallest = joined.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
