@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeline.functions.text import normalise_query
-from lodgeline.session import ship_package
+from lodgeline.session import materialize, ship_package
 
 HEAVY_HITTER_COUNTERS = 2000
 
@@ -51,9 +51,12 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
 
     Each kept count underestimates the true count in this partition by at most
     (rows in partition) / (k + 1), which sums to N / (k + 1) over all partitions.
+    A last row with a null text holds the number of rows read.
     """
+    rows = 0
     summary = pd.Series(dtype="int64")
     for batch in batches:
+        rows += len(batch)
         counts = batch["query_text"].value_counts()
         summary = summary.add(counts, fill_value=0)
         if len(summary) > k:
@@ -62,6 +65,7 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
             summary = summary.iloc[:k] - cut
             summary = summary[summary > 0]
     yield pd.DataFrame({"query_text": summary.index.astype(str), "count": summary.values.astype("int64")})
+    yield pd.DataFrame({"query_text": pd.Series([None], dtype="object"), "count": [rows]})
 
 
 def popular_queries_approx(log: DataFrame, counters: int = HEAVY_HITTER_COUNTERS,
@@ -74,17 +78,18 @@ def popular_queries_approx(log: DataFrame, counters: int = HEAVY_HITTER_COUNTERS
     every text above 1 % of N and none below 0.5 %.
     """
     texts = final_texts(log).select("query_text")
-    n = texts.count()
     ship_package(log.sparkSession)
     summaries = texts.mapInPandas(lambda it: _misra_gries(it, counters),
                                   "query_text string, count long")
-    merged = summaries.groupBy("query_text").agg(F.sum("count").alias("sessions_est"))
-    return merged.filter(F.col("sessions_est") >= F.lit(n * support)).select("query_text", "sessions_est")
+    merged = materialize(summaries.groupBy("query_text").agg(F.sum("count").alias("sessions_est")), "frequent-texts")
+    n = merged.filter(F.col("query_text").isNull()).first()["sessions_est"] if not merged.isEmpty() else 0
+    return merged.filter(F.col("query_text").isNotNull() & (F.col("sessions_est") >= F.lit(n * support))).select("query_text", "sessions_est")
 
 
 def distinct_queries_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: estimated distinct normalised texts and the exact request count."""
-    day = F.to_date(F.col("typed_at"))
+    # Counted from the epoch, so the session's time zone plays no part.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("typed_at") / 86400).cast("int"))
     return (log.select(day.alias("day"), normalise_query(F.col("query")).alias("text"))
             .groupBy("day")
             .agg(F.approx_count_distinct("text", rsd).alias("texts_est"),

@@ -217,6 +217,25 @@ def read_hotel_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(HOTEL_TABLE_SCHEMA).parquet(table_path).select(HOTEL_TABLE_COLUMNS)
 
 
+def _empty_vanished(spark: SparkSession, table_path: str, crawled: DataFrame, chunks: list[int] | None) -> None:
+    """Overwrite stored partitions of the crawled chunks that got no hotels this time with no rows.
+
+    Replacing partitions by what was crawled can't touch a partition for which nothing was.
+    """
+    if not path_exists(spark, table_path):
+        return
+    stored = read_hotel_table(spark, table_path)
+    if chunks is not None:
+        stored = stored.filter(F.col("chunk").isin(chunks))
+    folder = F.url_decode(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""))
+    vanished = (stored.select("site", "chunk", folder.alias("folder")).distinct()
+                .join(crawled.select("site", "chunk").distinct(), ["site", "chunk"], "left_anti"))
+    columns = [f for f in HOTEL_TABLE_SCHEMA.fields if f.name not in ("site", "chunk")]
+    for row in vanished.select("folder").distinct().toLocalIterator():
+        (spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(row.folder))
+
+
 def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
               chunks: Iterable[int] | None = None, activity_path: str | None = None,
               activity_text_path: str | None = None, profile: SiteProfile = DEFAULT_PROFILE,
@@ -230,6 +249,7 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     chosen pages already snapshotted from ``site_pages``; without it the snapshot is
     written first.
     """
+    chunks = None if chunks is None else sorted({int(c) for c in chunks})
     work = new_work_path(spark, "crawl")
     if pages is None:
         pages = chosen_pages(snapshot_pages(spark, site_pages, work))
@@ -258,9 +278,10 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
         write_hotels(staged_rows.filter(F.col("chunk") == chunk).select(HOTEL_TABLE_COLUMNS),
                      table_path, mode="overwrite")
         log.info("crawl committed chunk %d", chunk)
+    _empty_vanished(spark, table_path, staged_rows, chunks)
     hotels = read_hotel_table(spark, table_path)
     if chunks is not None:
-        hotels = hotels.filter(F.col("chunk").isin([int(c) for c in chunks]))
+        hotels = hotels.filter(F.col("chunk").isin(chunks))
     return CrawlRun(hotels, counts, done)
 
 

@@ -69,18 +69,19 @@ def page_fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("is_empty"), True)).alias("empty")))
 
 
-def seed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_countries(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Country links of every site's sitemap with key, absolute URL and chunk of nine.
 
-    Sites seen in the fetch log without a fetched sitemap are reported in the log
-    and contribute no countries.
+    Sites seen in the fetch log without a fetched sitemap contribute no countries; all of
+    them are listed in a table at ``report_path`` (default: a new work folder), which the log names.
     """
     site_pages = read_site_pages(spark, data_dir)
     pages = chosen_pages(stored_snapshot(spark, data_dir))
-    missing = fr.missing_seed_sites(site_pages, pages).limit(20).collect()
+    report_path = report_path or new_work_path(spark, "missing-sitemaps")
+    fr.missing_seed_sites(site_pages, pages).write.mode("overwrite").parquet(report_path)
+    missing = spark.read.parquet(report_path).count()
     if missing:
-        log.warning(
-            "sites without a fetched sitemap: %s", ", ".join(r.site for r in missing))
+        log.warning("%d sites without a fetched sitemap, listed in %s", missing, report_path)
     return fr.seed_countries(pages).select("site", "country_pos", "label", "country", "country_url", "chunk")
 
 
@@ -154,37 +155,49 @@ def hotel_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_hotels(spark: SparkSession, data_dir: str, chunks: Iterable[int] | None = None,
-                 table_path: str | None = None) -> DataFrame:
-    """The whole crawl written to a hotel table partitioned by site and chunk."""
+                 table_path: str | None = None, activity_path: str | None = None) -> DataFrame:
+    """The whole crawl written to a hotel table partitioned by site and chunk.
+
+    ``table_path`` and ``activity_path`` name lasting stores: chunks are replaced in the
+    first, and points appended to the second. Without them the stores are new work folders.
+    """
     base = new_work_path(spark, "crawl-out")
     run = run_crawl(spark, read_site_pages(spark, data_dir), table_path or f"{base}/hotels", chunks,
-                    activity_path=f"{base}/activity", activity_text_path=f"{base}/activity_lines",
+                    activity_path=activity_path or f"{base}/activity", activity_text_path=f"{base}/activity_lines",
                     pages=chosen_pages(stored_snapshot(spark, data_dir)))
     return run.hotels
 
 
-def crawl_dry_run(spark: SparkSession, data_dir: str, chunks: Iterable[int] | None = None) -> DataFrame:
-    """Hotel rows (and ok rows) each chunk would produce; no hotel row is written."""
+def crawl_dry_run(spark: SparkSession, data_dir: str, chunks: Iterable[int] | None = None,
+                  activity_path: str | None = None) -> DataFrame:
+    """Hotel rows (and ok rows) each chunk would produce; no hotel row is written.
+
+    Activity is recorded as in a crawl, appended at ``activity_path`` when given.
+    """
     base = new_work_path(spark, "dry-run")
     run = run_crawl(spark, read_site_pages(spark, data_dir), f"{base}/unused", chunks,
-                    activity_path=f"{base}/activity", dry_run=True,
+                    activity_path=activity_path or f"{base}/activity",
+                    activity_text_path=f"{base}/activity_lines", dry_run=True,
                     pages=chosen_pages(stored_snapshot(spark, data_dir)))
     return run.hotels
 
 
-def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity points of a crawl of the snapshot, appended to an activity table and
-    written as line texts."""
+def activity_log(spark: SparkSession, data_dir: str, activity_path: str | None = None) -> DataFrame:
+    """Activity points of a crawl of the snapshot, written as line texts and appended to the
+    activity table at ``activity_path`` (default: a new work folder)."""
     plan = _plan(spark, data_dir)
     points = materialize(plan.activity(), "activity-points")
     base = new_work_path(spark, "activity")
-    activity_rows(points).write.mode("append").parquet(f"{base}/activity")
+    activity_rows(points).write.mode("append").parquet(activity_path or f"{base}/activity")
     points.select(F.col("line").alias("value")).write.mode("append").text(f"{base}/lines")
     return points
 
 
-def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URLs the crawl needs without a usable page, with the first stage needing each."""
+def refetch_frontier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """URLs the crawl needs without a usable page, with the first stage needing each.
+
+    The list is written to ``path`` (default: a new work folder) and read back.
+    """
     site_pages = read_site_pages(spark, data_dir)
     snapshot = stored_snapshot(spark, data_dir)
     plan = CrawlPlan(chosen_pages(snapshot), DEFAULT_PROFILE)
@@ -195,7 +208,7 @@ def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("url", "stage",
                        F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"),
                        F.col("last_status").cast("int").alias("last_status")))
-    path = new_work_path(spark, "refetch")
+    path = path or new_work_path(spark, "refetch")
     missing.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -114,9 +114,10 @@ def read_json_docs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(folder).select(*HOTEL_DOCS_SCHEMA.fieldNames())
 
 
-def hotel_docs_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every stored document to a JSON-lines folder; return the folder read back."""
-    folder = new_work_path(spark, "export")
+def hotel_docs_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Append every stored document to the JSON-lines ``folder`` (default: a new work folder);
+    return the folder read back."""
+    folder = folder or new_work_path(spark, "export")
     export_json(read_hotel_docs(spark, data_dir), folder)
     return read_json_docs(spark, folder)
 

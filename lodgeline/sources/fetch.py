@@ -24,6 +24,7 @@ fetcher can use per-URL hints such as ``if_modified_since``. The default
 
 from __future__ import annotations
 
+import math
 import re
 import time
 import urllib.error
@@ -32,6 +33,7 @@ from collections.abc import Callable, Iterator
 from email.utils import format_datetime
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,9 +64,8 @@ class HttpFetcher:
     """GET over HTTP(S) with the standard library; no compression, optional
     conditional request from an ``if_modified_since`` timestamp in the row."""
 
-    def __init__(self, user_agent: str = "lodgeline-crawler", max_bytes: int = 32 << 20):
+    def __init__(self, user_agent: str = "lodgeline-crawler"):
         self.user_agent = user_agent
-        self.max_bytes = max_bytes
 
     def __call__(self, url: str, row: dict, timeout: float) -> tuple[int, str]:
         headers = {"Accept-Encoding": "identity", "User-Agent": self.user_agent}
@@ -80,26 +81,33 @@ class HttpFetcher:
 
     def _body(self, response) -> str:
         charset = response.headers.get_content_charset() or "utf-8"
-        return response.read(self.max_bytes).decode(charset, errors="replace")
+        return response.read().decode(charset, errors="replace")
 
 
 class SiteSpacing:
-    """Per-site spacing of requests inside one task: at least ``interval`` seconds
-    between two requests to the same site."""
+    """When one task may send its next request to a site.
 
-    def __init__(self, interval: float, clock=time.monotonic, sleep=time.sleep):
+    Time is cut into turns of ``interval`` seconds, in which every task has one moment of its
+    own, ``offset`` seconds into the turn. Tasks that share the interval but not the offset
+    therefore never send together, whenever they start; clocks must agree to well within
+    the distance of two offsets.
+    """
+
+    def __init__(self, interval: float, offset: float = 0.0, clock=time.time, sleep=time.sleep):
         self.interval = interval
+        self.offset = offset
         self.clock = clock
         self.sleep = sleep
         self.next_at: dict[str, float] = {}
 
     def wait(self, site: str) -> None:
         now = self.clock()
-        ready = self.next_at.get(site, now)
-        if ready > now:
-            self.sleep(ready - now)
-            now = ready
-        self.next_at[site] = now + self.interval
+        ready = max(now, self.next_at.get(site, now))
+        turn = math.ceil((ready - self.offset) / self.interval - 1e-6)
+        moment = self.offset + turn * self.interval
+        if moment > now:
+            self.sleep(moment - now)
+        self.next_at[site] = moment + self.interval
 
 
 def _site(url: str) -> str:
@@ -108,8 +116,8 @@ def _site(url: str) -> str:
 
 
 def _fetch_batches(batches: Iterator[pd.DataFrame], fetcher: Fetcher, timeout: float,
-                   interval: float) -> Iterator[pd.DataFrame]:
-    spacing = SiteSpacing(interval)
+                   interval: float, offset: float) -> Iterator[pd.DataFrame]:
+    spacing = SiteSpacing(interval, offset)
     for batch in batches:
         out = {name: [] for name in _RESULT_SCHEMA.fieldNames()}
         for row in batch.to_dict("records"):
@@ -121,7 +129,7 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], fetcher: Fetcher, timeout: f
             try:
                 status, body = fetcher(url, row, timeout)
             except Exception as exc:  # any failed request is a recorded outcome
-                error = f"{type(exc).__name__}: {exc}"[:1000]
+                error = f"{type(exc).__name__}: {exc}"
             out["url"].append(url)
             out["fetched_at"].append(started)
             out["status"].append(status)
@@ -152,7 +160,8 @@ def fetch_frontier(frontier: DataFrame, log_path: str, fetcher: Fetcher | None =
             .dropDuplicates(["url"]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _fetch_batches(batches, fetcher, timeout, interval)
+        offset = TaskContext.get().partitionId() % tasks / max_rate
+        return _fetch_batches(batches, fetcher, timeout, interval, offset)
 
     ship_package(spark)
     results = urls.mapInPandas(run, _RESULT_SCHEMA)

@@ -177,7 +177,20 @@ def test_activity_points_per_fetched_page(plan):
 def test_activity_rows_read_back_as_crawler_points(spark, plan):
     from lodgeline.plans.crawl import activity_rows
     stored = activity_rows(plan.activity())
-    assert crawler_points(stored).count() <= stored.count()
+    assert crawler_points(stored).count() == stored.distinct().count() == 22
+
+
+def test_a_chunk_without_hotels_any_more_leaves_no_rows(spark, plan):
+    from lodgeline.plans.crawl import _empty_vanished
+    from lodgeline.session import new_work_path
+    from lodgeline.sources.sinks import write_hotels
+
+    path = new_work_path(spark, "vanished")
+    table = plan.table()
+    write_hotels(table, path, mode="overwrite")
+    assert read_hotel_table(spark, path).count() == 19
+    _empty_vanished(spark, path, table.filter("false"), [0])
+    assert read_hotel_table(spark, path).count() == 0
 
 
 def test_stage_counts_per_chunk_and_per_site(plan):

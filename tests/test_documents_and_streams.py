@@ -162,6 +162,13 @@ def test_purge_keeps_schema_and_accepts_appends(spark, sf001):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_purge_empties_a_catalog_table(spark):
+    spark.createDataFrame([(1,), (2,)], "n int").write.mode("overwrite").saveAsTable("purge_me")
+    ac.purge_table(spark, "purge_me")
+    assert spark.table("purge_me").count() == 0 and spark.table("purge_me").columns == ["n"]
+    spark.sql("DROP TABLE purge_me")
+
+
 def test_reset_twice_gives_the_same_report(spark):
     database = f"reset_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{shared_dir(spark)}/{database}.db'")

@@ -78,3 +78,16 @@ def test_site_spacing_waits_per_site_only():
     now[0] += 2.0
     spacing.wait("https://a.example")
     assert slept == [0.5]
+
+
+def test_tasks_never_send_together_from_the_first_request():
+    """Four tasks at one request per two seconds: every request has a moment of its own."""
+    sent = []
+    for task in range(4):
+        now = [100.3 + task * 0.01]
+        spacing = SiteSpacing(8.0, task * 2.0, clock=lambda: now[0], sleep=lambda s: now.__setitem__(0, now[0] + s))
+        for _ in range(3):
+            spacing.wait("https://a.example")
+            sent.append(now[0])
+    sent.sort()
+    assert all(later - earlier > 1.99 for earlier, later in zip(sent, sent[1:]))
