@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,15 +149,30 @@ def decoder(model_file: str):
     return decode
 
 
-def parity(model_file: str):
-    """Column function from a text and its ids to whether the original library gives the same ids."""
-    @F.arrow_udf(T.BooleanType())
-    def same(texts: pa.Array, ids: pa.Array) -> pa.Array:
-        original = load_original(model_file)
-        return pa.array([original.encode(text.as_py() or "") == row for text, row in zip(texts, _id_lists(ids))],
-                        pa.bool_())
+VERIFIED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
+                         T.StructField("round_trip", T.BooleanType()), T.StructField("parity", T.BooleanType())])
 
-    return same
+
+def verified_encoder(model_file: str):
+    """Column function from a text to its ``ids`` and two checks on them.
+
+    ``round_trip`` says whether decoding gives the text back, ``parity`` whether the original
+    library encodes the text alike. One function does all, so each text is encoded once.
+    """
+    @F.arrow_udf(VERIFIED)
+    def encode(texts: pa.Array) -> pa.Array:
+        tokenizer, original = load_tokenizer(model_file), load_original(model_file)
+        ids, round_trip, parity = [], [], []
+        for batch in _batches([text or "" for text in texts.to_pylist()]):
+            found = [row.ids for row in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            ids.append(pa.array([np.array(row, np.int32) for row in found], pa.list_(pa.int32())))
+            round_trip += [back == text for back, text in zip(tokenizer.decode_batch(found, skip_special_tokens=False), batch)]
+            parity += [original.encode(text) == row for text, row in zip(batch, found)]
+        return pa.StructArray.from_arrays(
+            [pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32())),
+             pa.array(round_trip, pa.bool_()), pa.array(parity, pa.bool_())], names=["ids", "round_trip", "parity"])
+
+    return encode
 
 
 @cache
@@ -168,15 +184,9 @@ def load_original(model_file: str):
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token ids of every document.
-
-    ``round_trip`` says whether decoding the ids gives the text back, ``parity`` whether the
-    original library encodes the text alike.
-    """
+    """Token ids of every document, with the checks of :func:`verified_encoder`."""
     ship_package(spark)
-    model = default_model()
-    encoded = read_corpus(spark, data_dir, "documents").select("doc_id", "text", encoder(model)(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        (decoder(model)(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
-        parity(model)(F.col("text"), F.col("ids")).alias("parity"))
+    encode = verified_encoder(default_model())
+    encoded = read_corpus(spark, data_dir, "documents").select("doc_id", encode(F.col("text")).alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids",
+                          "found.round_trip", "found.parity")
