@@ -39,9 +39,9 @@ FINE_GROUPS = 512
 HASH_BYTES = 5
 # How many of the most frequent shingles are ordered last. Any order gives the same links;
 # this bounds the list that every task gets.
-FREQUENT = 100_000
+FREQUENT = 400_000
 # Occurrences within a chunk of this many shingles that make one worth counting.
-CHUNK_SHINGLES, CHUNK_REPEATS = 4_000_000, 8
+CHUNK_SHINGLES, CHUNK_REPEATS = 4_000_000, 2
 
 # Slots of the table that says which sets a verification needs.
 SLOTS = 2**20
@@ -122,21 +122,29 @@ def leading_shingles(hashes: np.ndarray, frequent: np.ndarray, order: np.ndarray
 
 
 def shingle_index(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``(shingle, point)`` for the leading shingles of every point; copies may repeat a row."""
+    """``(shingle, point, early)`` for the leading shingles of every point; copies may repeat a row.
+
+    The first shingle that two sets alike enough share is ``early`` in the smaller one: both
+    together bound the overlap more tightly than the larger one alone.
+    """
     top = (sets.select("hashes").mapInArrow(_frequent, "shingle long, repeats long")
            .groupBy("shingle").agg(F.sum("repeats").alias("repeats"))
            .orderBy(F.desc("repeats"), "shingle").limit(FREQUENT).orderBy("shingle").toPandas())
-    frequent, order = top["shingle"].to_numpy(np.uint64), top["repeats"].to_numpy()
+    # Ranks, not counts: sets must agree on the order of equally frequent shingles too.
+    frequent, order = top["shingle"].to_numpy(np.uint64), top["repeats"].rank(method="first").to_numpy(np.int32)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = dict(zip(batch.column(0).to_pylist(), batch.column(1)))
             chosen = [leading_shingles(_unpacked(data.as_py()), frequent, order, min_percent) for data in distinct.values()]
             points = np.repeat(np.array(list(distinct), np.int64), [len(hashes) for hashes in chosen])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).astype(np.int64)), pa.array(points)],
-                                             names=["shingle", "point"])
+            sizes = [len(data.as_py()) // HASH_BYTES for data in distinct.values()]
+            early = [np.arange(len(hashes)) <= size - -(-2 * min_percent * size // (100 + min_percent))
+                     for hashes, size in zip(chosen, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).astype(np.int64)), pa.array(points),
+                                              pa.array(np.concatenate(early))], names=["shingle", "point", "early"])
 
-    return sets.select("point", "hashes").mapInArrow(lead, "shingle long, point long")
+    return sets.select("point", "hashes").mapInArrow(lead, "shingle long, point long, early boolean")
 
 
 @F.arrow_udf(T.LongType())
@@ -238,9 +246,10 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
     grouped = materialize(grouped.select("point", "box", "n", "counts"), "groups")
     boxes = grouped.groupBy("box").agg(
         F.min("n").alias("smallest"), F.max("n").alias("largest"), F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
-    places = met.join(grouped.select("point", "box"), "point").select("shingle", "box").distinct()
-    pairs = (places.join(places.withColumnRenamed("box", "other"), "shingle").filter("box < other")
-             .select("box", "other").distinct())
+    places = materialize(met.join(grouped.select("point", "box"), "point").groupBy("shingle", "box")
+                         .agg(F.max("early").alias("early")), "places")
+    pairs = (places.join(places.select("shingle", F.col("box").alias("other"), F.col("early").alias("early_other")), "shingle")
+             .filter("box < other and (early or early_other)").select("box", "other").distinct())
     for side in ("box", "other"):
         pairs = pairs.join(boxes.select(F.col("box").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "largest")]), side)
     # A set is like another only if neither is much smaller; that leaves fewer pairs to compare by corners.

@@ -140,7 +140,8 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert all(kept[i] == rows[i][1].split("\n")[0] for i in range(1, 12))
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("shortest", [60, 42])
+def test_similar_documents_match_brute_force(spark, shortest):
     rows = []
     for _ in range(12):
         tokens = prose(60).split()
@@ -148,7 +149,7 @@ def test_similar_documents_match_brute_force(spark):
             copy = list(tokens)
             for _ in range(random.randint(0, 4)):
                 copy[random.randrange(60)] = random.choice(VOCABULARY)
-            rows.append((len(rows), " ".join(copy)))
+            rows.append((len(rows), " ".join(copy[:random.randint(shortest, 60)])))
     rows += [(len(rows) + i, text) for i, text in enumerate(["", None, "A b", "a B"])]
     sets = [{tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4))} if (t := (text or "").lower().split()) else set() for _, text in rows]
     group = list(range(len(rows)))
