@@ -166,7 +166,8 @@ def verified_encoder(model_file: str):
         for batch in _batches([text or "" for text in texts.to_pylist()]):
             found = [row.ids for row in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
             ids.append(pa.array([np.array(row, np.int32) for row in found], pa.list_(pa.int32())))
-            round_trip += [back == text for back, text in zip(tokenizer.decode_batch(found, skip_special_tokens=False), batch)]
+            # One by one: the library's threads get in each other's way when they decode.
+            round_trip += [tokenizer.decode(row, skip_special_tokens=False) == text for row, text in zip(found, batch)]
             parity += [original.encode(text) == row for text, row in zip(batch, found)]
         return pa.StructArray.from_arrays(
             [pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32())),
