@@ -29,6 +29,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "lodgeline",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -77,11 +79,18 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, but in a single job (a
     checkpoint of an uncached plan computes it twice) and as a columnar table,
-    so later reads prune columns and push filters into the scan.
+    so later reads prune columns and push filters into the scan. The shuffle files behind
+    it are dropped as soon as it is written, so disk holds one step's shuffles at a time.
     """
-    path = new_work_path(frame.sparkSession, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    spark = frame.sparkSession
+    path = new_work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 # Tables derived from an input in this process, by (application, kind, input version).
