@@ -10,6 +10,7 @@ Null and empty texts have no ids. Long texts are encoded whole; memory follows t
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -24,6 +25,7 @@ from lodgeline.llm.text import read_corpus
 from lodgeline.session import ship_package
 
 SPACE = "▁"
+BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # Field numbers of the model file.
 PIECES, TRAINER, NORMALISER = 1, 2, 3
 PIECE_TEXT, PIECE_SCORE, PIECE_TYPE = 1, 2, 3
@@ -143,12 +145,29 @@ def decoder(model_file: str):
     """Column function from token ids to the text they stand for."""
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(model_file)
-        return pa.array([tokenizer.decode(row, skip_special_tokens=False) for row in _id_lists(ids)], pa.string())
+        return pa.array([decode_ids(model_file, row) for row in _id_lists(ids)], pa.string())
 
     return decode
 
 
+@cache
+def _spellings(model_file: str) -> tuple[list[str], frozenset[int]]:
+    """The text of each piece, and the ids of bytes above 127, which the decoder must put together."""
+    tokenizer = load_tokenizer(model_file)
+    pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    values = {i: int(found[1], 16) for i, piece in enumerate(pieces) if (found := BYTE_PIECE.fullmatch(piece))}
+    return ([chr(values[i]) if i in values else piece.replace(SPACE, " ") for i, piece in enumerate(pieces)],
+            frozenset(i for i, value in values.items() if value > 127))
+
+
+def decode_ids(model_file: str, ids: list[int]) -> str:
+    """The text that ``ids`` stand for; pieces are joined directly where no character is spread over bytes."""
+    spellings, high_bytes = _spellings(model_file)
+    if high_bytes.isdisjoint(ids):
+        return "".join(map(spellings.__getitem__, ids)).removeprefix(" ")
+    return load_tokenizer(model_file).decode(ids, skip_special_tokens=False)
+
+
 VERIFIED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
                          T.StructField("round_trip", T.BooleanType()), T.StructField("parity", T.BooleanType())])
 
@@ -166,8 +185,7 @@ def verified_encoder(model_file: str):
         for batch in _batches([text or "" for text in texts.to_pylist()]):
             found = [row.ids for row in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
             ids.append(pa.array([np.array(row, np.int32) for row in found], pa.list_(pa.int32())))
-            # One by one: the library's threads get in each other's way when they decode.
-            round_trip += [tokenizer.decode(row, skip_special_tokens=False) == text for row, text in zip(found, batch)]
+            round_trip += [decode_ids(model_file, row) == text for row, text in zip(found, batch)]
             parity += [original.encode(text) == row for text, row in zip(batch, found)]
         return pa.StructArray.from_arrays(
             [pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32())),
