@@ -161,15 +161,25 @@ def alike(shared: Column, n_left: Column, n_right: Column, min_percent: int) ->
 
 @F.arrow_udf(T.BinaryType())
 def fine_counts(sets: pa.Array) -> pa.Array:
-    """Counts of packed sets in many more groups, which tell long documents apart."""
-    return pa.array([np.bincount((_unpacked(data.as_py()) % FINE_GROUPS).astype(int), minlength=FINE_GROUPS)
-                     .astype("<u4").tobytes() for data in sets], pa.binary())
+    """Counts of packed sets in many more groups, which tell long documents apart.
+
+    The counts take one byte each if all fit, else four; their total length tells which.
+    """
+    def packed(data: pa.Scalar) -> bytes:
+        counts = np.bincount((_unpacked(data.as_py()) % FINE_GROUPS).astype(int), minlength=FINE_GROUPS)
+        return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+
+    return pa.array([packed(data) for data in sets], pa.binary())
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "u1" if len(data) == FINE_GROUPS else "<u4")
 
 
 @F.arrow_udf(T.LongType())
 def summed_minima(left: pa.Array, right: pa.Array) -> pa.Array:
     """Most shingles that two sets can share, given their fine counts."""
-    return pa.array([int(np.minimum(np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")).sum())
+    return pa.array([int(np.minimum(_counts(a.as_py()), _counts(b.as_py())).sum(dtype=np.int64))
                      for a, b in zip(left, right)], pa.int64())
 
 
