@@ -47,18 +47,87 @@ CHUNK_SHINGLES, CHUNK_REPEATS = 4_000_000, 2
 SLOTS = 2**20
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct 40-bit hashes of the five-word shingles of ``text``."""
-    from xxhash import xxh3_64_intdigest
-
-    tokens = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    width = min(SHINGLE_WORDS, len(tokens))
-    runs = np.zeros(len(tokens) - width + 1 if width else 0, np.uint64)
+# Lower-cases A-Z and turns each kind of white space into a space.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
+MIX = np.uint64(0x9E3779B97F4A7C15)
+# A word's hash sums, over its bytes, the byte's random number times a random odd weight of its place.
+BYTE_NUMBERS = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
+BYTE_NUMBERS[ord(" ")] = 0
+# Long texts are hashed in parts of so many bytes, cut between words.
+PART_BYTES = 2**20
+
+
+def _weights(places: np.ndarray) -> np.ndarray:
+    mixed = (places.astype(np.uint64) + np.uint64(1)) * MIX
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
+
+
+FIRST_WEIGHTS = _weights(np.arange(4096))
+
+
+def _hashed(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of ``data`` and the places where they start."""
+    values = np.frombuffer(data, np.uint8)
+    starts = np.flatnonzero(np.diff(values != ord(" "), prepend=False, append=False))[::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts
+    values, places = values[starts[0]:], starts - starts[0]
+    lengths = np.diff(places, append=len(values))
+    within = np.arange(len(values)) - np.repeat(places, lengths)
+    weights = FIRST_WEIGHTS[within] if lengths.max() <= len(FIRST_WEIGHTS) else _weights(within)
+    hashes = np.add.reduceat(BYTE_NUMBERS[values] * weights, places)
+    return (hashes ^ hashes >> np.uint64(32)) * MIX, starts
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the lower-cased words of all ``texts``, in order, and each text's number of words."""
+    data, start, parts, places = b" ".join(texts).translate(PLAIN), 0, [], []
+    while start < len(data) or not parts:
+        end = data.find(b" ", start + PART_BYTES)
+        end = len(data) if end < 0 else end
+        hashes, starts = _hashed(data[start:end])
+        parts.append(hashes)
+        places.append(starts + start)
+        start = end
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return np.concatenate(parts), np.diff(np.searchsorted(np.concatenate(places), ends), prepend=0)
+
+
+def _mixed(hashes: np.ndarray, width: int) -> np.ndarray:
+    """40-bit hashes of every run of ``width`` words."""
+    runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for place in range(width):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[place:place + len(runs)]
+        runs = runs * MIX + hashes[place:place + len(runs)]
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs >> np.uint64(64 - 8 * HASH_BYTES))
+    return runs >> np.uint64(64 - 8 * HASH_BYTES)
+
+
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """For each text, the sorted distinct 40-bit hashes of its five-word shingles.
+
+    Short texts are hashed together, up to ``PART_BYTES``: a call for each would cost more than the work.
+    """
+    sets, group, size = [], [], 0
+    for at, text in enumerate(texts):
+        group.append((text or "").encode())
+        size += len(group[-1])
+        if size < PART_BYTES and at + 1 < len(texts):
+            continue
+        hashes, counts = word_hashes(group)
+        owners = np.repeat(np.arange(len(group), dtype=np.uint64), counts)
+        runs = _mixed(hashes, SHINGLE_WORDS)
+        whole = owners[:len(runs)] == owners[SHINGLE_WORDS - 1:][:len(runs)]
+        # The text's number stands above the hash, so one sort serves all texts.
+        keys = np.sort((owners[:len(runs)] << np.uint64(8 * HASH_BYTES) | runs)[whole])
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]  # np.unique hashes instead, which takes far longer
+        found = np.split(keys & np.uint64(2 ** (8 * HASH_BYTES) - 1),
+                         np.searchsorted(keys >> np.uint64(8 * HASH_BYTES), np.arange(1, len(group), dtype=np.uint64)))
+        ends = np.cumsum(counts)
+        for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):
+            found[i] = _mixed(hashes[ends[i] - counts[i]:ends[i]], int(counts[i]))
+        sets += found
+        group, size = [], 0
+    return sets
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -78,7 +147,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            sets = [shingle_set(text.as_py()) for text in part.column(1)]
+            sets = shingle_sets(part.column(1).to_pylist())
             packed = [_packed(hashes) for hashes in sets]
             counts = np.concatenate([np.bincount((hashes % GROUPS).astype(int), minlength=GROUPS) for hashes in sets])
             yield pa.RecordBatch.from_arrays([
