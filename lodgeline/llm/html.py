@@ -13,6 +13,7 @@ breaks. Nothing else is dropped or cut, however long the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -85,6 +86,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, int]] = []
+    n_open: Counter[str] = Counter()
     region = in_link = at = 0
 
     def end_block() -> None:
@@ -113,12 +115,14 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
             if opened is not None and tag in INLINE:
                 end_block()
             open_tags.append((tag, region))
+            n_open[tag] += 1
             region = region if opened is None else opened
-        elif any(tag == name for name, _ in reversed(open_tags[-64:])):
+        elif n_open[tag]:
             # Elements left open inside this one end with it.
-            while open_tags[-1][0] != tag:
-                open_tags.pop()
-            region = open_tags.pop()[1]
+            name = ""
+            while name != tag:
+                name, region = open_tags.pop()
+                n_open[name] -= 1
             in_link = 0
     if at < len(html):
         parts.append((html[at:], in_link > 0))

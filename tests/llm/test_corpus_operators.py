@@ -108,6 +108,13 @@ def test_main_text_of_a_page(spark):
     assert html.main_text(None, tree) == "" == html.main_text("<", tree).strip("<")
 
 
+def test_regions_end_after_many_unclosed_elements():
+    menu = "<ul class=menu>" + "<li><a href=/>Item</a>" * 200 + "</ul>"
+    article = "<article>" + "<p>Text" * 200 + "</article>"
+    blocks = html.text_blocks(f"{menu}<div>After the menu</div>{article}<div>After the article</div>")
+    assert [region for text, region, *_ in blocks if text.startswith("After")] == [0, 0]
+
+
 def test_pieces_agree_with_the_original_library():
     tokenizer, original = (load(pieces.default_model()) for load in (pieces.load_tokenizer, pieces.load_original))
     for text in [t or "" for t in TEXTS] + ["a  b   c" + " " * 37 + "d", "<s> é 漢字 😀", "<0x0A>\n"]:
