@@ -13,7 +13,7 @@ breaks. Nothing else is dropped or cut, however long the page.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -82,50 +82,74 @@ def region_of(tag: str, attributes: str) -> int | None:
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """Blocks of a page in order: text, region, words, percentage of words inside links."""
+    """Blocks of a page in order: text, region, words, percentage of words inside links.
+
+    Text that an inline element sets apart is a block of its own; the text around it stays together.
+    """
     blocks: list[tuple[str, int, int, int]] = []
-    parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, int]] = []
-    n_open: Counter[str] = Counter()
+    parts: list[tuple[str, bool, int]] = []
+    # Open elements as [names, region it opened], those that opened one, and where each name stands.
+    # Elements that aren't inline also go by the name "#block".
+    open_tags: list[list] = []
+    openers: list[list] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
     region = in_link = at = 0
 
     def end_block() -> None:
-        text = " ".join(unescape("".join(part for part, _ in parts)).split())
-        if text:
-            n_words = text.count(" ") + 1
-            linked = sum(len(part.split()) for part, link in parts if link)
-            blocks.append((text, region, n_words, min(100, 100 * linked // n_words)))
+        for apart in dict.fromkeys(kind < 0 for *_, kind in parts):
+            chosen = [part for part in parts if (part[2] < 0) == apart]
+            text = " ".join(unescape("".join(part for part, *_ in chosen)).split())
+            if text:
+                n_words = text.count(" ") + 1
+                linked = sum(len(part.split()) for part, link, _ in chosen if link)
+                blocks.append((text, max(kind for *_, kind in chosen), n_words, min(100, 100 * linked // n_words)))
         parts.clear()
 
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
-            parts.append((html[at:mark.start()], in_link > 0))
+            parts.append((html[at:mark.start()], in_link > 0, region))
         at = mark.end()
         tag = (mark[3] or "").lower()
         if tag == "br":
-            parts.append((" ", False))
+            parts.append((" ", False, region))
         elif tag == "a":
             in_link = 0 if mark[2] else 1
         elif tag and tag not in INLINE or mark[1]:
             end_block()
-        if not tag or tag in VOID or tag in INLINE and not mark[4]:
+        if not tag or tag in VOID:
             continue
+        inline, before = tag in INLINE, region
         if not mark[2]:
-            opened = region_of(tag, mark[4])
-            if opened is not None and tag in INLINE:
-                end_block()
-            open_tags.append((tag, region))
-            n_open[tag] += 1
-            region = region if opened is None else opened
-        elif n_open[tag]:
-            # Elements left open inside this one end with it.
-            name = ""
-            while name != tag:
-                name, region = open_tags.pop()
-                n_open[name] -= 1
-            in_link = 0
+            element = [(tag,) if inline else (tag, "#block"), region_of(tag, mark[4])]
+            for name in element[0]:
+                places[name].append(len(open_tags))
+            open_tags.append(element)
+            if element[1] is not None:
+                openers.append(element)
+                region = element[1]
+        elif places[tag]:
+            place = places[tag][-1]
+            if inline and places["#block"] and places["#block"][-1] > place:
+                # Blocks left open inside an inline element outlast it.
+                places[tag].pop()
+                open_tags[place][:] = (), None
+            else:
+                # Other elements left open inside this one end with it.
+                while len(open_tags) > place:
+                    element = open_tags.pop()
+                    for name in element[0]:
+                        places[name].pop()
+                    element[1] = None
+            while openers and openers[-1][1] is None:
+                openers.pop()
+            region = openers[-1][1] if openers else 0
+            if not inline:
+                in_link = 0
+        if inline and (region < 0) != (before < 0):
+            # Words on both sides of text set apart stay separate.
+            parts += [(" ", False, before), (" ", False, region)]
     if at < len(html):
-        parts.append((html[at:], in_link > 0))
+        parts.append((html[at:], in_link > 0, region))
     end_block()
     return blocks
 

@@ -115,6 +115,17 @@ def test_regions_end_after_many_unclosed_elements():
     assert [region for text, region, *_ in blocks if text.startswith("After")] == [0, 0]
 
 
+def test_text_goes_on_after_an_inline_element_set_apart(spark):
+    tree = html.train_tree(spark)
+    rest = "and the rest of this sentence belongs to the text as well"
+    for aside in ("<a class='related' href=/>this</a>", "<span class=comment><span>so</span> <b>they</b> say</span>"):
+        assert html.main_text(f"<article><p>See {aside} {rest}.</p></article>", tree) == f"See {rest}."
+        assert html.main_text(f"<div>See {aside} {rest}<br>{rest}.</div>", tree) == f"See {rest} {rest}."
+    # Closing tags out of order: a block left open inside an inline element keeps its own region.
+    blocks = html.text_blocks("<b><div class=comments></b>Nice</div><a class=related><p>More</a>text</p>")
+    assert [block[:2] for block in blocks] == [("Nice", -1), ("More", -1), ("text", 0)]
+
+
 def test_pieces_agree_with_the_original_library():
     tokenizer, original = (load(pieces.default_model()) for load in (pieces.load_tokenizer, pieces.load_original))
     for text in [t or "" for t in TEXTS] + ["a  b   c" + " " * 37 + "d", "<s> é 漢字 😀", "<0x0A>\n"]:
