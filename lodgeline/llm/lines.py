@@ -26,7 +26,7 @@ STRETCH_WORDS = 8
 MAX_STRETCHES = 4
 # Documents that make a template recurring: few for a passage, more for a short line.
 PASSAGE_WORDS = 50
-PASSAGE_DOCUMENTS = 3
+PASSAGE_DOCUMENTS = 2
 LINE_DOCUMENTS = 10
 
 

@@ -149,6 +149,13 @@ def test_packing_covers_every_id_once(spark, documents):
     assert all(a[0] * 2048 + a[1] + a[2] == b[0] * 2048 + b[1] for a, b in zip(places, places[1:]))
 
 
+def test_passages_recur_from_two_documents_on(spark):
+    passage, short = prose(60), prose(20)
+    rows = [(i, f"{prose(30)}\n{passage}\n{short}") for i in range(2)]
+    kept = {r.doc_id: r.text for r in lines.drop_recurring(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {0: rows[0][1], 1: rows[1][1].replace(f"{passage}\n", "")}
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     passage, notice = prose(60), "Call 555 for more of this"
     rows = [(i, f"{prose(30)}\n{passage}\n{notice.replace('555', str(i))}") for i in range(12)] + [(99, None), (98, "")]
