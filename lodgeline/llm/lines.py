@@ -1,10 +1,11 @@
 """Line dedup: a fixed-depth tree of line templates finds lines that recur across documents.
 
 Lines go down the tree by their number of words, then by their leading words; fields that
-hold a digit count as one wildcard. In a leaf, lines follow the same template when a whole
-stretch of their words agrees, so whatever varies elsewhere in the line is generalised.
-A template found in enough documents is recurring: its lines stay in the document with the
-smallest id and are dropped from all others.
+hold a digit count as one wildcard, except in stretches that are mostly such fields: rows of
+numbers recur only with the same numbers. In a leaf, lines follow the same template when a whole
+stretch of their words agrees. A template found in enough documents is recurring, and belongs
+to the document with the smallest id. Lines are dropped from all other documents when more than
+half of their stretches recur, so what varies in the rest of the line is generalised.
 
 Lines of few words never recur in this sense. Null texts have no lines. Rows repeated
 with the same id and text count as one document and are treated alike. A document left
@@ -31,20 +32,30 @@ LINE_DOCUMENTS = 10
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the templates that ``line`` may follow, one per stretch of words; none for short lines."""
-    wildcards = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "*")).otherwise(line)
+    """Templates that ``line`` may follow, one per stretch of words; none for short lines.
 
-    def keys(tokens: Column) -> Column:
-        size = F.size(tokens)
+    Each has its hash ``key``, the ``stretch`` as a bit, and the line's number of ``stretches``.
+    """
+    wildcards = F.when(line.rlike("[0-9]"), words(F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "*")))
+
+    def keys(both: Column) -> Column:
+        exact, tokens = both["exact"], F.coalesce(both["wildcards"], both["exact"])
+        size = F.size(exact)
         count = F.greatest(F.lit(1), F.least(F.lit(MAX_STRETCHES), (size / STRETCH_WORDS).cast("int")))
         length = F.ceil(size / count).cast("int")
         leaf = [size, *[F.get(tokens, F.lit(i)) for i in range(LEADING_WORDS)]]
+
+        def content(i: Column) -> Column:
+            general = F.slice(tokens, i * length + 1, length)
+            constant = F.size(F.array_remove(general, "*")) * 2 > F.size(general)
+            return F.when(both["wildcards"].isNull() | constant, general).otherwise(F.slice(exact, i * length + 1, length))
+
         stretches = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(
-            F.xxhash64(*leaf, i, F.slice(tokens, i * length + 1, length)).alias("key"),
-            (size >= PASSAGE_WORDS).alias("passage")))
+            F.xxhash64(*leaf, i, content(i)).alias("key"), (size >= PASSAGE_WORDS).alias("passage"),
+            F.get(F.array(*[F.lit(1 << k) for k in range(MAX_STRETCHES)]), i).alias("stretch"), count.alias("stretches")))
         return F.when(size >= MIN_WORDS, stretches)
 
-    return bind(words(wildcards), keys)
+    return bind(F.struct(words(line).alias("exact"), wildcards.alias("wildcards")), keys)
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -60,8 +71,11 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     recurring = (keyed.select("key", "passage", "doc_id", "digest").distinct()
                  .groupBy("key", "passage").agg(F.count("*").alias("documents"), first)
                  .filter(F.col("documents") >= needed).select("key", "first"))
+    # Bits, not a count: repeated rows bring each stretch again.
     return (keyed.join(recurring, "key")
             .filter(~F.struct("doc_id", "digest").eqNullSafe(F.col("first")))
+            .groupBy("doc_id", "digest", "at", "stretches").agg(F.bit_or("stretch").alias("found"))
+            .filter(F.bit_count("found") * 2 > F.col("stretches"))
             .groupBy("doc_id", "digest").agg(F.collect_set("at").alias("dropped")))
 
 

@@ -156,6 +156,16 @@ def test_passages_recur_from_two_documents_on(spark):
     assert kept == {0: rows[0][1], 1: rows[1][1].replace(f"{passage}\n", "")}
 
 
+def test_lines_that_only_partly_agree_are_kept(spark):
+    start, row = prose(15).rstrip("."), "7 days 1 2 3 4 5"
+    # Lines that share one stretch of four, rows of different numbers, and one row of the same numbers.
+    rows = [(i, f"{start} {prose(45)}\n{i} {i + 1} {i + 2} {i + 3} {i + 4}\n{row}") for i in range(12)]
+    # A row that is repeated as a whole counts once.
+    frame = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in lines.drop_recurring(frame).collect()}
+    assert kept == {i: text if i == 0 else text.replace(f"\n{row}", "") for i, text in rows}
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     passage, notice = prose(60), "Call 555 for more of this"
     rows = [(i, f"{prose(30)}\n{passage}\n{notice.replace('555', str(i))}") for i in range(12)] + [(99, None), (98, "")]
