@@ -50,31 +50,32 @@ def load_encoder(tokenizer_json: str):
 
     The file writes each byte of a token as a printable character: printable Latin-1
     characters stand for themselves, the other bytes for U+0100 and up, in order.
-    Ids follow the order of merges, which is all that the faster encoder needs.
+    Ids follow the order of merges, which is all that the faster encoder needs. The file's
+    added tokens, such as ``<|endoftext|>``, keep their own ids.
     """
     import tiktoken
 
     with open(tokenizer_json, encoding="utf-8") as file:
         content = json.loads(file.read())
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     other = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_text(encoder, text: str) -> list[int]:
-    """Token ids of ``text``; strings of special tokens count as ordinary text."""
+    """Token ids of ``text``; a string of an added token becomes that token."""
     ids, start = [], 0
     while len(text) - start > PART_CHARACTERS:
         cut = SAFE_CUT.search(text, start + PART_CHARACTERS)
         if not cut:
             break
-        ids += encoder.encode_ordinary(text[start:cut.start()])
+        ids += encoder.encode(text[start:cut.start()], allowed_special="all")
         start = cut.start()
-    return ids + encoder.encode_ordinary(text[start:] if start else text)
+    return ids + encoder.encode(text[start:] if start else text, allowed_special="all")
 
 
 def encode_stream(documents: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -149,6 +149,16 @@ def test_packing_covers_every_id_once(spark, documents):
     assert all(a[0] * 2048 + a[1] + a[2] == b[0] * 2048 + b[1] for a, b in zip(places, places[1:]))
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    encoder, tokenizer = (load(packing.default_tokenizer()) for load in (packing.load_encoder, Tokenizer.from_file))
+    # Made up for the test: texts that hold the string of a special token.
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n  x", "a  <|endoftext|>  b <|endoftext|", "it's<|endoftext|>'s"):
+        assert packing.encode_text(encoder, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in packing.encode_text(encoder, "<|endoftext|>")
+
+
 def test_passages_recur_from_two_documents_on(spark):
     passage, short = prose(60), prose(20)
     rows = [(i, f"{prose(30)}\n{passage}\n{short}") for i in range(2)]
