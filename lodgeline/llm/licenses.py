@@ -101,7 +101,7 @@ def _windows(text: str) -> dict[str, list[list[int]]]:
 
 
 def _closest(hits: list[tuple]) -> list[tuple]:
-    """Of matches that overlap, those with the fewest edits: a near miss of another notice isn't one."""
+    """Of notices that overlap, those with the fewest edits: a near miss of another notice isn't one."""
     kept, group, reach = [], [], 0
     for hit in sorted(hits):
         if group and hit[0] >= reach:
@@ -116,11 +116,11 @@ def find_notices(text: str | None) -> tuple[int, list[dict]]:
     """Number of words, and every place of a phrase or notice with its words and edits."""
     tokens = (text or "").encode().translate(WORD_BYTES).split()
     spaced = (b" " + b" ".join(tokens) + b" ").decode()
-    hits = []
+    exact, hits = [], []
     for phrase, label in PHRASES.items():
         at = spaced.find(f" {phrase} ")
         while at >= 0:
-            hits.append((at + 1, at + 1 + len(phrase), phrase, label, 0))
+            exact.append((at + 1, at + 1 + len(phrase), phrase, label, 0))
             at = spaced.find(f" {phrase} ", at + 1)
     for notice, windows in _windows(spaced).items():
         pattern = _seeds()[1][notice][1]
@@ -133,7 +133,7 @@ def find_notices(text: str | None) -> tuple[int, list[dict]]:
                 if notice not in PHRASES or sum(match.fuzzy_counts):
                     hits.append((begin, end, notice, NOTICES[notice], sum(match.fuzzy_counts)))
     places, word, seen = [], 0, 1
-    for begin, end, notice, label, edits in _closest(hits):
+    for begin, end, notice, label, edits in sorted(exact + _closest(hits)):
         word += spaced.count(" ", seen, begin)
         seen = max(seen, begin)
         places.append({"notice": notice, "label": label, "first_word": word,

@@ -99,6 +99,13 @@ def test_notices_are_found_with_edits():
     assert [(p["label"], p["first_word"], p["last_word"], p["edits"]) for p in places] == [("reserved", 1, 3, 2), ("cc-by", 4, 5, 0)]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("licenced under CC BY-NC", {"cc-by", "cc-by-nc"}), ("GNU Leser General Public License", {"gpl", "lgpl"})])
+def test_edited_notices_stand_beside_the_phrases_in_them(text, labels):
+    # Misspelt for the test.
+    assert {p["label"] for p in licenses.find_notices(text)[1]} == labels
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='ad'>Buy this now and save a lot of money.</div><article><h1>A &amp; B</h1><p>First  <b>bold</b>\n text."
