@@ -46,8 +46,6 @@ NOTICES = {
 
 # One edit (a character put in, left out or changed) is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 8
-# More edits would make the pieces so short that ordinary text is full of them.
-MAX_EDITS = 3
 
 # Lower-cases A-Z and turns every ASCII character outside words into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -64,32 +62,30 @@ ARROW_PLACE = pa.struct([("notice", pa.string()), ("label", pa.string()), ("firs
 
 @cache
 def _seeds():
-    """The automaton of all pieces, and each notice's bounded-error pattern."""
+    """The automaton of all pieces, and the edits allowed for each notice."""
     import ahocorasick
-    import regex
 
     pieces: dict[str, list[tuple[str, int]]] = {}
-    patterns = {}
+    allowed = {}
     for notice in NOTICES:
-        edits = min(len(notice) // CHARACTERS_PER_EDIT, MAX_EDITS)
+        edits = allowed[notice] = len(notice) // CHARACTERS_PER_EDIT
         cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
         for start, end in zip(cuts, cuts[1:]):
             pieces.setdefault(notice[start:end], []).append((notice, start))
-        patterns[notice] = (edits, regex.compile(rf"(?b)(?:{regex.escape(notice)}){{e<={edits}}}"))
     automaton = ahocorasick.Automaton()
     for piece, places in pieces.items():
         automaton.add_word(piece, (len(piece), places))
     automaton.make_automaton()
-    return automaton, patterns
+    return automaton, allowed
 
 
 def _windows(text: str) -> dict[str, list[list[int]]]:
     """Stretches of ``text`` that may hold each notice; overlapping ones are joined."""
-    automaton, patterns = _seeds()
+    automaton, allowed = _seeds()
     windows: dict[str, list[list[int]]] = {}
     for end, (length, places) in automaton.iter(text):
         for notice, offset in places:
-            edits = patterns[notice][0]
+            edits = allowed[notice]
             start = max(0, end + 1 - length - offset - edits)
             stop = start + len(notice) + 2 * edits
             found = windows.setdefault(notice, [])
@@ -100,6 +96,52 @@ def _windows(text: str) -> dict[str, list[list[int]]]:
     return windows
 
 
+@cache
+def _masks(notice: str) -> dict[str, int]:
+    """For each character of ``notice``, its places as bits."""
+    return {c: sum(1 << i for i, other in enumerate(notice) if other == c) for c in set(notice)}
+
+
+def _edits(notice: str, text: str, anchored: bool = False) -> list[int]:
+    """Fewest edits between ``notice`` and a stretch of ``text``, for every character where it may end.
+
+    ``anchored`` stretches start with the text, others anywhere. A column of the edit table is
+    held as the bits of its rises and falls, so each character takes a few operations.
+    """
+    masks, last, full = _masks(notice), 1 << len(notice) - 1, (1 << len(notice)) - 1
+    rises, falls, edits, found = full, 0, len(notice), []
+    for c in text:
+        same = masks.get(c, 0)
+        across = ((same & rises) + rises ^ rises) | same
+        up, down = falls | full & ~(across | rises), rises & across
+        edits += bool(up & last) - bool(down & last)
+        up, down, same = up << 1 | anchored, down << 1, same | falls
+        rises, falls = full & (down | ~(same | up)), full & up & same
+        found.append(edits)
+    return found
+
+
+def _matches(notice: str, text: str, start: int, stop: int) -> list[tuple[int, int, int]]:
+    """``(begin, end, edits)`` of the matches between ``start`` and ``stop``, closest first; none overlap."""
+    text = text[start:stop]
+    most, matches, taken = _seeds()[1][notice], [], bytearray(len(text))
+    # Of equally close matches, those of whole words come first.
+    ends = sorted((edits, text[end:end + 1] != " ", end)
+                  for end, edits in enumerate(_edits(notice, text), 1) if edits <= most)
+    for _, _, end in ends:
+        if taken[end - 1]:
+            continue
+        low = max(0, end - len(notice) - most)
+        low = max(low, taken.rfind(1, low, end) + 1)
+        back = _edits(notice[::-1], text[low:end][::-1], anchored=True)
+        edits, _, begin = min((edits, text[begin - 1:begin] != " ", begin)
+                              for begin, edits in zip(range(end - 1, low - 1, -1), back))
+        if edits <= most:
+            matches.append((start + begin, start + end, edits))
+            taken[begin:end] = b"\1" * (end - begin)
+    return matches
+
+
 def _closest(hits: list[tuple]) -> list[tuple]:
     """Of notices that overlap, those with the fewest edits: a near miss of another notice isn't one."""
     kept, group, reach = [], [], 0
@@ -123,15 +165,14 @@ def find_notices(text: str | None) -> tuple[int, list[dict]]:
             exact.append((at + 1, at + 1 + len(phrase), phrase, label, 0))
             at = spaced.find(f" {phrase} ", at + 1)
     for notice, windows in _windows(spaced).items():
-        pattern = _seeds()[1][notice][1]
         for start, stop in windows:
-            for match in pattern.finditer(spaced, start, stop):
-                # Whole words only: an edit may not eat into the word before or after.
-                begin, end = match.span()
-                begin += len(match[0]) - len(match[0].lstrip())
-                end -= len(match[0]) - len(match[0].rstrip())
-                if notice not in PHRASES or sum(match.fuzzy_counts):
-                    hits.append((begin, end, notice, NOTICES[notice], sum(match.fuzzy_counts)))
+            for begin, end, edits in _matches(notice, spaced, start, stop):
+                # Spaces at the ends belong to no word of the notice.
+                match = spaced[begin:end]
+                begin += len(match) - len(match.lstrip())
+                end -= len(match) - len(match.rstrip())
+                if notice not in PHRASES or edits:
+                    hits.append((begin, end, notice, NOTICES[notice], edits))
     places, word, seen = [], 0, 1
     for begin, end, notice, label, edits in sorted(exact + _closest(hits)):
         word += spaced.count(" ", seen, begin)

@@ -106,6 +106,13 @@ def test_edited_notices_stand_beside_the_phrases_in_them(text, labels):
     assert {p["label"] for p in licenses.find_notices(text)[1]} == labels
 
 
+def test_long_notices_allow_edits_by_their_length():
+    # Reworded for the test.
+    text = "Permission is hereby granted, free of charge, to anyone obtaining a copy of this"
+    assert [(p["label"], p["first_word"], p["last_word"], p["edits"]) for p in licenses.find_notices(text)[1]] == [("mit", 0, 11, 6)]
+    assert licenses.find_notices("Permission is granted to make a copy")[1] == []
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='ad'>Buy this now and save a lot of money.</div><article><h1>A &amp; B</h1><p>First  <b>bold</b>\n text."
