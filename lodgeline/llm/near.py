@@ -94,40 +94,47 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _mixed(hashes: np.ndarray, width: int) -> np.ndarray:
-    """40-bit hashes of every run of ``width`` words."""
+    """64-bit hashes of every run of ``width`` words."""
     runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for place in range(width):
         runs = runs * MIX + hashes[place:place + len(runs)]
         runs ^= runs >> np.uint64(29)
-    return runs >> np.uint64(64 - 8 * HASH_BYTES)
+    return runs
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """For each text, the sorted distinct 40-bit hashes of its five-word shingles.
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    """``ordered`` without repeats; np.unique hashes instead, which takes far longer."""
+    fresh = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    return ordered[fresh]
 
+
+def shingle_sets(texts: list[str | None]) -> tuple[list[np.ndarray], list[int]]:
+    """For each text, the sorted distinct 40-bit hashes of its five-word shingles, and their exact number.
+
+    The number is that of distinct 64-bit hashes: in very long texts some of the short ones coincide.
     Short texts are hashed together, up to ``PART_BYTES``: a call for each would cost more than the work.
     """
-    sets, group, size = [], [], 0
+    sets, numbers, group, size = [], [], [], 0
     for at, text in enumerate(texts):
         group.append((text or "").encode())
         size += len(group[-1])
         if size < PART_BYTES and at + 1 < len(texts):
             continue
         hashes, counts = word_hashes(group)
-        owners = np.repeat(np.arange(len(group), dtype=np.uint64), counts)
-        runs = _mixed(hashes, SHINGLE_WORDS)
-        whole = owners[:len(runs)] == owners[SHINGLE_WORDS - 1:][:len(runs)]
-        # The text's number stands above the hash, so one sort serves all texts.
-        keys = np.sort((owners[:len(runs)] << np.uint64(8 * HASH_BYTES) | runs)[whole])
-        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]  # np.unique hashes instead, which takes far longer
-        found = np.split(keys & np.uint64(2 ** (8 * HASH_BYTES) - 1),
-                         np.searchsorted(keys >> np.uint64(8 * HASH_BYTES), np.arange(1, len(group), dtype=np.uint64)))
-        ends = np.cumsum(counts)
-        for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):
-            found[i] = _mixed(hashes[ends[i] - counts[i]:ends[i]], int(counts[i]))
-        sets += found
+        runs, start = _mixed(hashes, SHINGLE_WORDS), 0
+        for count in counts.tolist():
+            if count >= SHINGLE_WORDS:
+                own = runs[start:start + count - SHINGLE_WORDS + 1]
+            else:
+                own = _mixed(hashes[start:start + count], count) if count else runs[:0]
+            start += count
+            own.sort()
+            own = _distinct(own)
+            numbers.append(len(own))
+            sets.append(_distinct(own >> np.uint64(64 - 8 * HASH_BYTES)))
         group, size = [], 0
-    return sets
+    return sets, numbers
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -141,21 +148,22 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document: id, point, number of shingles, group counts and packed set."""
+    """One row per document: id, point, number of shingles, size of the packed set, its group counts, and the set."""
     from xxhash import xxh3_64_intdigest
 
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            sets = shingle_sets(part.column(1).to_pylist())
+            sets, numbers = shingle_sets(part.column(1).to_pylist())
             packed = [_packed(hashes) for hashes in sets]
             counts = np.concatenate([np.bincount((hashes % GROUPS).astype(int), minlength=GROUPS) for hashes in sets])
             yield pa.RecordBatch.from_arrays([
                 part.column(0),
                 pa.array([xxh3_64_intdigest(data) - 2**63 for data in packed], pa.int64()),
+                pa.array(numbers, pa.int64()),
                 pa.array([len(hashes) for hashes in sets], pa.int64()),
                 pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * GROUPS, counts.astype(np.int32)),
-                pa.array(packed, pa.binary())], names=["doc_id", "point", "n", "counts", "hashes"])
+                pa.array(packed, pa.binary())], names=["doc_id", "point", "shingles", "n", "counts", "hashes"])
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,9 +315,10 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
     """``(doc_id, point, n, component)``: component is the smallest id reachable by links."""
     ship_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = materialize(rows.mapInArrow(_sets, "doc_id long, point long, n long, counts array<int>, hashes binary"), "shingle-sets")
+    sets = materialize(rows.mapInArrow(_sets, "doc_id long, point long, shingles long, n long, counts array<int>, hashes binary"),
+                       "shingle-sets")
     filled = sets.filter("n > 0")
-    members = sets.select("doc_id", "point", "n")
+    members = sets.select("doc_id", "point", F.col("shingles").alias("n"))
     owners = filled.groupBy("point").agg(F.min(F.struct("doc_id", "n", "counts")).alias("owner")).select("point", "owner.*")
 
     index = shingle_index(filled, min_percent)

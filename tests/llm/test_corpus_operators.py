@@ -223,6 +223,12 @@ def test_similar_documents_match_brute_force(spark, shortest):
     assert [(r.n, r.component) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_shingles_of_a_very_long_text_are_counted_exactly(spark):
+    # Among so many shingles, some agree in their short hashes.
+    numbers = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("array_join(sequence(1, 3000000), ' ')").alias("text"))
+    assert [r.n for r in near.similar_groups(numbers).collect()] == [3_000_000 - 4]
+
+
 def test_empty_tables(spark, documents):
     none = documents.filter("false")
     assert quality.keep_good(none).isEmpty() and lines.drop_recurring(none).isEmpty()
