@@ -5,7 +5,7 @@ tokens before it in its task. Prefix sums over the tasks' totals then give each
 place in one endless stream, and the second pass cuts documents where a window ends. Only
 the last window is not full, and no task sees more than its own documents.
 
-A null text counts as empty; every document ends with an end-of-text token, so each has at
+Very long texts are encoded whole. A null text counts as empty; every document ends with an end-of-text token, so each has at
 least one token. Repeated rows are packed one after another. An empty table gives no
 pieces.
 """
@@ -66,16 +66,34 @@ def load_encoder(tokenizer_json: str):
     return tiktoken.Encoding("vocabulary", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode_text(encoder, text: str) -> list[int]:
-    """Token ids of ``text``; a string of an added token becomes that token."""
+@cache
+def load_full_tokenizer(tokenizer_json: str, plain: bool):
+    """The file's own library; with ``plain``, strings of added tokens are ordinary text."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_json)
+    tokenizer.encode_special_tokens = plain
+    return tokenizer
+
+
+def _encode_part(tokenizer_json: str, text: str, plain: bool) -> list[int]:
+    encoder = load_encoder(tokenizer_json)
+    try:
+        return encoder.encode(text, allowed_special=set() if plain else "all", disallowed_special=())
+    except ValueError:  # the faster encoder gives up on very long runs of blanks
+        return load_full_tokenizer(tokenizer_json, plain).encode(text, add_special_tokens=False).ids
+
+
+def encode_text(tokenizer_json: str, text: str, plain: bool = False) -> list[int]:
+    """Token ids of ``text``; a string of an added token becomes that token unless all is ``plain`` text."""
     ids, start = [], 0
     while len(text) - start > PART_CHARACTERS:
         cut = SAFE_CUT.search(text, start + PART_CHARACTERS)
         if not cut:
             break
-        ids += encoder.encode(text[start:cut.start()], allowed_special="all")
+        ids += _encode_part(tokenizer_json, text[start:cut.start()], plain)
         start = cut.start()
-    return ids + encoder.encode(text[start:] if start else text, allowed_special="all")
+    return ids + _encode_part(tokenizer_json, text[start:] if start else text, plain)
 
 
 def encode_stream(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -88,11 +106,11 @@ def encode_stream(documents: DataFrame, tokenizer_json: str) -> DataFrame:
         import numpy as np
         from pyspark import TaskContext
 
-        encoder, task, before = load_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        task, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                coded = [np.array([*encode_text(encoder, text or ""), END_OF_DOCUMENT], "<u4")
+                coded = [np.array([*encode_text(tokenizer_json, text or ""), END_OF_DOCUMENT], "<u4")
                          for text in part.column(1).to_pylist()]
                 sizes = np.array([len(ids) for ids in coded])
                 starts = before + np.cumsum(sizes) - sizes

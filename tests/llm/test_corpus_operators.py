@@ -166,11 +166,20 @@ def test_packing_covers_every_id_once(spark, documents):
 def test_added_tokens_in_texts_keep_their_ids():
     from tokenizers import Tokenizer
 
-    encoder, tokenizer = (load(packing.default_tokenizer()) for load in (packing.load_encoder, Tokenizer.from_file))
+    path = packing.default_tokenizer()
+    tokenizer = Tokenizer.from_file(path)
     # Made up for the test: texts that hold the string of a special token.
     for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n  x", "a  <|endoftext|>  b <|endoftext|", "it's<|endoftext|>'s"):
-        assert packing.encode_text(encoder, text) == tokenizer.encode(text, add_special_tokens=False).ids
-    assert 50256 in packing.encode_text(encoder, "<|endoftext|>")
+        assert packing.encode_text(path, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in packing.encode_text(path, "<|endoftext|>")
+
+
+def test_very_long_runs_of_blanks_are_encoded():
+    from tokenizers import Tokenizer
+
+    path, text = packing.default_tokenizer(), "one" + " " * 1_000_000 + "two"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.encode_text(path, text) == ids == packing.encode_text(path, text, plain=True)
 
 
 def test_passages_recur_from_two_documents_on(spark):
