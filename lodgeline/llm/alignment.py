@@ -35,8 +35,10 @@ from lodgeline.session import materialize, ship_package
 
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 # Texts are aligned together up to so many characters; links are counted in chunks of so many.
-BATCH_CHARACTERS = 2_000_000
-CHUNK_LINKS = 4_000_000
+BATCH_CHARACTERS = 1_000_000
+CHUNK_LINKS = 2_000_000
+# Aligned documents taken up at once.
+ROWS = 500
 
 
 @cache
@@ -138,6 +140,10 @@ def align(documents: DataFrame, tokenizer_json: str, model_file: str) -> DataFra
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     """All elements of a list column, and where each row's start (and the last ends)."""
     column = batch.column(batch.schema.get_field_index(name))
@@ -160,7 +166,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             pairs, links = np.unique(np.concatenate(chunk or [np.zeros(0, np.int64)]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], names=["pair", "links"])
 
-        for batch in batches:
+        for batch in _parts(batches):
             chunk.append(_linked(batch))
             size += len(chunk[-1])
             if size >= CHUNK_LINKS:
@@ -204,7 +210,7 @@ def describe(aligned: DataFrame) -> DataFrame:
     best = links == counts.groupby(pairs >> 32)["links"].transform("max").to_numpy(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             (a, from_a), (b, from_b) = _flat(batch, "a_ids"), _flat(batch, "b_ids")
             (a_sizes, groups), (b_sizes, _) = _flat(batch, "a_sizes"), _flat(batch, "b_sizes")
             at = np.searchsorted(pairs, _linked(batch))

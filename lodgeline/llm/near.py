@@ -9,13 +9,14 @@ verified on the full sets.
 A tree of boxes over all documents can't be dealt over tasks, so candidates first meet at a
 shared shingle: sets alike enough must share one among the first quarter of their shingles
 in any fixed order. Frequent shingles come last in that order, which keeps common passages
-from bringing everything together. Links are found in two steps. First every set is
-compared with the smallest set id at each of its shingles, which joins groups of copies
-without pairing their members. Then the groups that still meet somewhere are compared as
-boxes, and the members of boxes that may link are compared one by one. No link is lost.
+from bringing everything together. Links are found in two steps. First every set is compared
+with one member of another group at each of its shingles, a few times with other
+members; that joins groups of copies without pairing their members. Then the groups that
+still meet somewhere are split into small boxes, and only boxes whose bound allows a link are
+opened: their members' counts are compared as arrays, and what is left is verified. No link is lost.
 
 Words are lower-cased (A-Z). Fewer than five words count as one shingle; texts without
-words, and null texts, are linked with nothing. Documents with equal sets are one point. Rows
+words, and null texts, are linked with nothing. Documents with equal sets are one point. Very long texts are read whole; an empty table gives no rows. Rows
 that repeat an id with another text are compared separately and share the smaller component.
 """
 
@@ -35,6 +36,7 @@ from lodgeline.session import materialize, ship_package
 MIN_PERCENT = 75
 GROUPS = 32
 FINE_GROUPS = 512
+LEAF_GROUPS = 128
 # Shingles are kept as 40-bit hashes: two sets of 1,000 agree by chance in one of a million pairs.
 HASH_BYTES = 5
 # How many of the most frequent shingles are ordered last. Any order gives the same links;
@@ -43,6 +45,11 @@ FREQUENT = 400_000
 # Occurrences within a chunk of this many shingles that make one worth counting.
 CHUNK_SHINGLES, CHUNK_REPEATS = 4_000_000, 2
 
+# How often groups are compared by one member at each shingle. That finds nearly all links; boxes find the others.
+TURNS = 3
+# Points in one leaf of the tree of boxes.
+LEAF = 64
+
 # Slots of the table that says which sets a verification needs.
 SLOTS = 2**20
 
@@ -236,27 +243,24 @@ def alike(shared: Column, n_left: Column, n_right: Column, min_percent: int) ->
     return shared * 100 >= (n_left + n_right - shared) * min_percent
 
 
-@F.arrow_udf(T.BinaryType())
-def fine_counts(sets: pa.Array) -> pa.Array:
-    """Counts of packed sets in many more groups, which tell long documents apart.
-
-    The counts take one byte each if all fit, else four; their total length tells which.
-    """
-    def packed(data: pa.Scalar) -> bytes:
-        counts = np.bincount((_unpacked(data.as_py()) % FINE_GROUPS).astype(int), minlength=FINE_GROUPS)
-        return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+def packed_counts(groups: int):
+    """Column function from packed sets to their counts in ``groups``, one byte each if all fit, else four."""
+    @F.arrow_udf(T.BinaryType())
+    def count(sets: pa.Array) -> pa.Array:
+        found = [np.bincount((_unpacked(data.as_py()) % groups).astype(int), minlength=groups) for data in sets]
+        return pa.array([counts.astype("u1" if counts.max() < 256 else "<u4").tobytes() for counts in found], pa.binary())
 
-    return pa.array([packed(data) for data in sets], pa.binary())
+    return count
 
 
-def _counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "u1" if len(data) == FINE_GROUPS else "<u4")
+def _counts(data: bytes, groups: int) -> np.ndarray:
+    return np.frombuffer(data, "u1" if len(data) == groups else "<u4")
 
 
 @F.arrow_udf(T.LongType())
 def summed_minima(left: pa.Array, right: pa.Array) -> pa.Array:
     """Most shingles that two sets can share, given their fine counts."""
-    return pa.array([int(np.minimum(_counts(a.as_py()), _counts(b.as_py())).sum(dtype=np.int64))
+    return pa.array([int(np.minimum(_counts(a.as_py(), FINE_GROUPS), _counts(b.as_py(), FINE_GROUPS)).sum(dtype=np.int64))
                      for a, b in zip(left, right)], pa.int64())
 
 
@@ -273,7 +277,7 @@ def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: in
     bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
     pairs = materialize(pairs.filter(alike(bound, F.col("n_a"), F.col("n_b"), min_percent))
                         .drop("counts_a", "counts_b"), "candidates")
-    for content, most_shared in ((fine_counts(F.col("hashes")), summed_minima), (F.col("hashes"), shared_shingles)):
+    for content, most_shared in ((packed_counts(FINE_GROUPS)("hashes"), summed_minima), (F.col("hashes"), shared_shingles)):
         # Most sets have no candidate and needn't be shuffled: a small table of slots, of fixed size,
         # holds the remainders of all points wanted.
         slot = F.pmod("point", F.lit(SLOTS))
@@ -311,6 +315,79 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def met_representatives(met: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each point and one of another group at each of its shingles.
+
+    ``labels`` holds the group of every point. Which member stands for a group changes with ``turn``.
+    """
+    placed = met.select("shingle", "point").join(labels, "point")
+    member = F.struct("component", F.xxhash64("point", F.lit(turn)).alias("order"), "point")
+    ends = (placed.groupBy("shingle").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+            .filter("low.component != high.component"))
+    other = F.when(F.col("component") != F.col("low.component"), F.col("low.point")).otherwise(F.col("high.point"))
+    return (placed.join(ends, "shingle").select("point", other.alias("other"))
+            .select(F.least("point", "other").alias("a"), F.greatest("point", "other").alias("b")).distinct())
+
+
+def leaves(grouped: DataFrame) -> DataFrame:
+    """Boxes of at most about ``LEAF`` points of one group: their members and the box around them."""
+    sizes = grouped.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / LEAF).alias("parts"))
+    return (grouped.join(sizes, "component")
+            .withColumn("leaf", F.struct("component", F.pmod(F.xxhash64("point"), F.col("parts")).alias("part")))
+            .select("leaf", "point", "n", "counts"))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])))
+def possible_pairs(left: pa.Array, right: pa.Array, min_percent: pa.Array) -> pa.Array:
+    """Pairs of members of two leaves whose counts allow them to be alike."""
+    def members(leaf: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = leaf.values
+        counts = np.array([_counts(data.as_py(), LEAF_GROUPS) for data in rows.field("packed")])
+        return rows.field("point").to_numpy(), rows.field("n").to_numpy(), counts
+
+    found = []
+    for a, b, percent in zip(left, right, min_percent.to_pylist()):
+        (points_a, n_a, counts_a), (points_b, n_b, counts_b) = members(a), members(b)
+        pairs = []
+        for point, n, counts in zip(points_a.tolist(), n_a, counts_a):
+            most = np.minimum(counts, counts_b).sum(axis=1, dtype=np.int64)
+            others = points_b[most * 100 >= (n + n_b - most) * percent].tolist()
+            pairs += [(min(point, other), max(point, other)) for other in others]
+        found.append(pairs)
+    return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def close_leaves(met: DataFrame, grouped: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of points in different groups that may be alike, found by boxes first."""
+    split = materialize(leaves(grouped), "leaves")
+    boxes = split.groupBy("leaf").agg(
+        F.min("n").alias("smallest"), F.max("n").alias("largest"),
+        F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
+    places = materialize(met.join(split.select("point", "leaf"), "point").groupBy("shingle", "leaf")
+                         .agg(F.max("early").alias("early")), "places")
+    pairs = (places.join(places.select("shingle", F.col("leaf").alias("other"), F.col("early").alias("early_other")), "shingle")
+             .filter("leaf.component < other.component and (early or early_other)").select("leaf", "other").distinct())
+    for side in ("leaf", "other"):
+        pairs = pairs.join(boxes.select(F.col("leaf").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "largest")]), side)
+    # A set is like another only if neither is much smaller; that leaves fewer pairs to compare by corners.
+    pairs = pairs.filter((F.col("largest_leaf") * 100 >= F.col("smallest_other") * min_percent)
+                         & (F.col("largest_other") * 100 >= F.col("smallest_leaf") * min_percent))
+    for side in ("leaf", "other"):
+        pairs = pairs.join(boxes.select(F.col("leaf").alias(side), F.col("corner").alias(f"corner_{side}")), side)
+    reach = F.aggregate(F.zip_with("corner_leaf", "corner_other", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
+    near = materialize(pairs.filter(alike(reach, F.col("smallest_leaf"), F.col("smallest_other"), min_percent))
+                       .select("leaf", "other"), "close-leaves")
+    wanted = near.select("leaf").union(near.select("other")).distinct()
+    # Copies share a point; one of them gives its counts.
+    counted = (sets.join(split.join(wanted, "leaf", "left_semi").select("leaf", "point"), "point").groupBy("leaf", "point")
+               .agg(F.first(F.struct("n", "hashes")).alias("first")))
+    inside = materialize(counted.select("leaf", "point", "first.n", packed_counts(LEAF_GROUPS)("first.hashes").alias("packed")).groupBy("leaf")
+                         .agg(F.collect_list(F.struct("point", "n", "packed")).alias("members")), "members")
+    for side in ("leaf", "other"):
+        near = near.join(inside.select(F.col("leaf").alias(side), F.col("members").alias(f"in_{side}")), side)
+    return near.select(F.inline(possible_pairs("in_leaf", "in_other", F.lit(min_percent))))
+
+
 def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``(doc_id, point, n, component)``: component is the smallest id reachable by links."""
     ship_package(documents.sparkSession)
@@ -323,35 +400,24 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
 
     index = shingle_index(filled, min_percent)
     meeting = (index.groupBy("shingle").agg(F.min("point").alias("low"), F.max("point").alias("high"))
-               .filter("low != high").select("shingle", "low"))
+               .filter("low != high").select("shingle"))
     met = materialize(index.join(meeting, "shingle").distinct(), "shared-shingles")
-    tested = materialize(met.filter("point != low").select(F.col("low").alias("a"), F.col("point").alias("b")).distinct(),
-                         "tested")
-    links = verify(tested, sets, owners, min_percent)
-
-    # Groups found so far, as boxes; points without a link are boxes of their own.
-    grouped = owners.join(components(links), "point", "left").withColumn("box", F.coalesce("component", "point"))
-    grouped = materialize(grouped.select("point", "box", "n", "counts"), "groups")
-    boxes = grouped.groupBy("box").agg(
-        F.min("n").alias("smallest"), F.max("n").alias("largest"), F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
-    places = materialize(met.join(grouped.select("point", "box"), "point").groupBy("shingle", "box")
-                         .agg(F.max("early").alias("early")), "places")
-    pairs = (places.join(places.select("shingle", F.col("box").alias("other"), F.col("early").alias("early_other")), "shingle")
-             .filter("box < other and (early or early_other)").select("box", "other").distinct())
-    for side in ("box", "other"):
-        pairs = pairs.join(boxes.select(F.col("box").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "largest")]), side)
-    # A set is like another only if neither is much smaller; that leaves fewer pairs to compare by corners.
-    pairs = pairs.filter((F.col("largest_box") * 100 >= F.col("smallest_other") * min_percent)
-                         & (F.col("largest_other") * 100 >= F.col("smallest_box") * min_percent))
-    for side in ("box", "other"):
-        pairs = pairs.join(boxes.select(F.col("box").alias(side), F.col("corner").alias(f"corner_{side}")), side)
-    reach = F.aggregate(F.zip_with("corner_box", "corner_other", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
-    near = pairs.filter(alike(reach, F.col("smallest_box"), F.col("smallest_other"), min_percent)).select("box", "other")
-    inside = grouped.select("box", F.col("point").alias("a"))
-    members_of_both = (near.join(inside, "box")
-                       .join(inside.select(F.col("box").alias("other"), F.col("a").alias("b")), "other")
-                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    more = verify(members_of_both.join(tested, ["a", "b"], "left_anti"), sets, owners, min_percent)
+    # Only points that meet another can have links.
+    labels = met.select("point", F.col("point").alias("component")).distinct()
+    tested = links = None
+    for turn in range(TURNS):
+        pairs = met_representatives(met, labels, turn)
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "tested")
+        fresh = verify(pairs, sets, owners, min_percent)
+        tested = pairs if tested is None else tested.union(pairs)
+        links = fresh if links is None else links.union(fresh)
+        labels = materialize(labels.select("point").join(components(links), "point", "left")
+                             .select("point", F.coalesce("component", "point").alias("component")), "labels")
+
+    grouped = owners.join(labels, "point").select("point", "component", "n", "counts")
+    more = verify(close_leaves(met, grouped, filled, min_percent).join(tested, ["a", "b"], "left_anti"), sets, owners, min_percent)
 
     joined = members.join(components(links.union(more)), "point", "left").withColumn("group", F.coalesce("component", "point"))
     smallest = joined.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
@@ -363,7 +429,7 @@ def keep_one(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``documents`` with one of each group of similar ones: the one with the smallest id."""
     groups = similar_groups(documents, min_percent)
     others = groups.groupBy("doc_id").agg(F.min("component").alias("component")).filter("component != doc_id")
-    return documents.join(others.select(F.col("doc_id").alias("_other")), F.col("doc_id") == F.col("_other"), "left_anti")
+    return documents.alias("all").join(others.alias("others"), F.col("all.doc_id") == F.col("others.doc_id"), "left_anti")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,11 +229,14 @@ def sanitise(documents: DataFrame) -> DataFrame:
 
 def find_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and a hash of the fixed formats, and the places of all."""
-    def written(spans: str) -> F.Column:
-        return F.transform(F.coalesce(spans, F.array()), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def written(spans: str) -> Column:
+        return F.transform(F.coalesce(spans, F.array()), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
     found = find_private(read_corpus(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.array_join(written("spans"), ","), 256).alias("base_sha256"),
         F.array_join(F.concat(written("spans"), written("terms")), ",").alias("spans"))

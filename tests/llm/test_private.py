@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -63,5 +64,16 @@ def test_words_that_give_a_value_away_are_found_and_blanked(spark):
     assert all(clean[doc_id].text == text for doc_id, text in rows if doc_id >= 100)
 
 
+def test_report_of_all_documents(spark, tmp_path):
+    # Made up for the test.
+    texts = ["Mail a@b.example or call +1 555 010 9999, not a@b.example.", "nothing", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in private.find_in_documents(spark, str(tmp_path)).collect()}
+    places = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_hand(texts[0]))
+    assert (rows[0].n_email, rows[0].n_ip, rows[0].n_card, rows[0].n_phone, rows[0].spans) == (2, 0, 0, 1, places)
+    assert rows[0].base_sha256 == hashlib.sha256(places.encode()).hexdigest()
+    assert rows[1].spans == rows[2].spans == "" and rows[2].n_email == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert private.find_private(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
