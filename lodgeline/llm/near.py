@@ -294,10 +294,10 @@ def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: in
     return pairs.select("a", "b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, complete: bool = True) -> DataFrame:
     """``(point, component)`` for every point of ``links`` (``a``, ``b``): the smallest point it reaches.
 
-    Points take the smallest label around them and then that label's own label, so paths
+    Unless ``complete``, one step is taken, which gives a point that each one reaches. Points take the smallest label around them and then that label's own label, so paths
     shorten by half each time; labels are stored after each step.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "neighbours")
@@ -311,7 +311,7 @@ def components(links: DataFrame) -> DataFrame:
         stepped = materialize(lower.join(jump, "low", "left")
                               .select("point", "old", F.least("low", "next").alias("component")), "labels")
         labels = stepped.select("point", "component")
-        if stepped.filter("old != component").isEmpty():
+        if not complete or stepped.filter("old != component").isEmpty():
             return labels
 
 
@@ -413,7 +413,7 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
         fresh = verify(pairs, sets, owners, min_percent)
         tested = pairs if tested is None else tested.union(pairs)
         links = fresh if links is None else links.union(fresh)
-        labels = materialize(labels.select("point").join(components(links), "point", "left")
+        labels = materialize(labels.select("point").join(components(links, complete=False), "point", "left")
                              .select("point", F.coalesce("component", "point").alias("component")), "labels")
 
     grouped = owners.join(labels, "point").select("point", "component", "n", "counts")
