@@ -164,6 +164,14 @@ def hotel_docs_changes(docs: DataFrame) -> DataFrame:
     return per_url.select("url", "copies", "versions", names.alias("changed"))
 
 
+def current_versions(new_rows: DataFrame) -> DataFrame:
+    """The one row of a crawl that counts for each hotel url: of repeated listings, the first. Blank rows don't."""
+    key = ["site", "country_pos", "city_pos", "hotel_pos"]
+    return (new_rows.filter(_non_blank()).groupBy("url")
+            .agg(F.min(F.struct(*key, *[c for c in HOTEL_COLUMNS if c != "url"])).alias("w"))
+            .select("url", "w.*"))
+
+
 def merge_hotel_docs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert a crawl's hotel rows into stored documents, one current version per URL.
 
@@ -171,11 +179,7 @@ def merge_hotel_docs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     URL among new rows the one with the smallest frontier key wins and every stored
     copy of that URL goes; stored blank rows stay.
     """
-    fresh = new_rows.filter(_non_blank())
-    key = ["site", "country_pos", "city_pos", "hotel_pos"]
-    winners = (fresh.groupBy("url")
-               .agg(F.min(F.struct(*key, *[c for c in HOTEL_COLUMNS if c != "url"])).alias("w"))
-               .select("url", "w.*"))
+    winners = current_versions(new_rows)
     # Winners never have url '#', so stored blank rows always stay. They share one url
     # and would all hash to one task of the anti-join, so they bypass it.
     columns = ["doc_id", *HOTEL_COLUMNS, F.lit("stored").alias("source")]

@@ -46,6 +46,25 @@ def popular_queries(log: DataFrame, top: int = 100) -> DataFrame:
     return best.select(rank.cast("int").alias("rank"), "query_text", "sessions")
 
 
+def suggestions(log: DataFrame, top: int = 5) -> DataFrame:
+    """(typed, rank, suggestion, sessions): the most searched texts that continue each typed text.
+
+    Every searched text is filed under its beginnings, but only those as long as some typed
+    text. Each task keeps the ``top`` of a beginning before anything is shuffled, so that a
+    single letter, with which many texts begin, doesn't gather them all.
+    """
+    typed = log.select(normalise_query(F.col("query")).alias("typed")).filter(F.col("typed").isNotNull()).distinct()
+    # At most one number for each length up to the longest text's.
+    lengths = [row.length for row in typed.select(F.char_length("typed").alias("length")).distinct().collect()]
+    searched = final_texts(log).groupBy(F.col("query_text").alias("suggestion")).agg(F.count(F.lit(1)).alias("sessions"))
+    shorter = F.filter(F.lit(lengths or [0]), lambda length: length < F.char_length("suggestion"))
+    filed = searched.select("suggestion", "sessions", F.explode(shorter).alias("length")).select(
+        F.substring("suggestion", F.lit(1), F.col("length")).alias("typed"), "suggestion", "sessions")
+    order = Window.partitionBy("typed").orderBy(F.desc("sessions"), "suggestion")
+    best = filed.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return best.join(typed, "typed", "left_semi").select("typed", "rank", "suggestion", "sessions")
+
+
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     """Per-partition frequent-items summary with at most ``k`` counters.
 

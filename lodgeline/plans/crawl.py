@@ -6,10 +6,10 @@ review pages) is written to the shared folder when ``materialize`` is set, so
 every page is parsed exactly once even though later steps read a level twice, and
 a lost executor recomputes from the last level instead of from the fetch log.
 
-:func:`run_crawl` is the job: it writes the snapshot as a pages table, stages the
-hotel rows of the selected chunks once, then commits them chunk by chunk into a
-table partitioned by site and chunk with dynamic partition overwrite, so finished
-chunks survive a stop and unlisted chunks are never touched.
+:func:`run_crawl` is the job: it writes the snapshot as a pages table, then extracts and
+commits the selected chunks one after another into a table partitioned by site and
+chunk with dynamic partition overwrite, so finished chunks survive a stop and unlisted
+chunks are never touched. :func:`add_run` crawls in the same way but adds to what earlier runs stored.
 """
 
 from __future__ import annotations
@@ -78,6 +78,17 @@ class CrawlPlan:
         self.chunks = None if chunks is None else sorted({int(c) for c in chunks})
         self.materialize = materialize
 
+    def only(self, chunk: int) -> CrawlPlan:
+        """The part of this crawl for one chunk: it shares the listings, and reads hotel pages of its own."""
+        part = CrawlPlan(self.pages, self.profile, [chunk], self.materialize)
+        for level in ("countries", "cities", "hotels"):
+            setattr(part, level, getattr(self, level).filter(F.col("chunk") == chunk))
+        return part
+
+    def listed_chunks(self) -> list[int]:
+        """Chunks with hotels, in order: one number for every nine countries of the longest sitemap."""
+        return sorted(row.chunk for row in self.hotels.select("chunk").distinct().collect())
+
     def _keep(self, frame: DataFrame, name: str) -> DataFrame:
         return materialize(frame, name) if self.materialize else frame
 
@@ -256,8 +267,9 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     plan = CrawlPlan(pages, profile, chunks)
 
     counts = materialize(plan.stage_counts(), "stage-counts")
-    for row in counts.orderBy("site", "stage", "chunk").collect():
-        log.info("crawl %s %s chunk %s: %d", row.site, row.stage, row.chunk, row.n)
+    # Logged for all sites together: one row for each stage and chunk.
+    for row in counts.groupBy("stage", "chunk").agg(F.sum("n").alias("n")).orderBy("stage", "chunk").collect():
+        log.info("crawl %s chunk %s: %d", row.stage, row.chunk, row.n)
 
     if activity_path or activity_text_path:
         activity = materialize(plan.activity(), "activity-points")
@@ -269,22 +281,57 @@ def run_crawl(spark: SparkSession, site_pages: DataFrame, table_path: str,
     if dry_run:
         return CrawlRun(plan.chunk_summary(), counts, [])
 
-    staged = f"{work}/staged"
-    plan.table().write.mode("overwrite").partitionBy("site", "chunk").parquet(staged)
-    staged_rows = spark.read.schema(HOTEL_TABLE_SCHEMA).parquet(staged)
-    done = sorted(r.chunk for r in staged_rows.select("chunk").distinct().collect())
+    done = plan.listed_chunks()
     for chunk in done:
-        # One job and one commit per chunk: a stop keeps every chunk committed so far.
-        write_hotels(staged_rows.filter(F.col("chunk") == chunk).select(HOTEL_TABLE_COLUMNS),
-                     table_path, mode="overwrite")
+        # A chunk is stored before the next one's pages are read: a stop keeps all chunks done so far.
+        write_hotels(plan.only(chunk).table().select(HOTEL_TABLE_COLUMNS), table_path, mode="overwrite")
         log.info("crawl committed chunk %d", chunk)
-    _empty_vanished(spark, table_path, staged_rows, chunks)
+    _empty_vanished(spark, table_path, plan.hotels, chunks)
     hotels = read_hotel_table(spark, table_path)
     if chunks is not None:
         hotels = hotels.filter(F.col("chunk").isin(chunks))
     return CrawlRun(hotels, counts, done)
 
 
+def _last_run(spark: SparkSession, path: str) -> int:
+    return (spark.read.parquet(path).agg(F.max("run")).first()[0] or 0) if path_exists(spark, path) else 0
+
+
+def add_run(spark: SparkSession, pages: DataFrame, hotels_path: str, activity_path: str,
+            profile: SiteProfile = DEFAULT_PROFILE) -> int:
+    """Crawl chosen ``pages`` chunk after chunk, adding to lasting stores; return the run's number.
+
+    Each chunk's hotels are appended before the next chunk's pages are read, then its activity points, so a
+    stopped run keeps what it finished. Nothing stored is changed. Runs are numbered from 1 over both stores.
+    """
+    run = max(_last_run(spark, path) for path in (hotels_path, activity_path)) + 1
+    plan = CrawlPlan(pages, profile)
+    points = materialize(plan.activity(), "activity-points").withColumn("run", F.lit(run))
+    points.filter(F.col("chunk").isNull()).write.mode("append").partitionBy("run").parquet(activity_path)
+    chunks = plan.listed_chunks()
+    for chunk in chunks:
+        hotels = plan.only(chunk).table().select(F.lit(run).alias("run"), *HOTEL_TABLE_COLUMNS)
+        write_hotels(hotels, hotels_path, partition_by=("run", "site", "chunk"))
+        points.filter(F.col("chunk") == chunk).write.mode("append").partitionBy("run").parquet(activity_path)
+        log.info("run %d stored chunk %d", run, chunk)
+    # Chunks whose countries list no hotels have points all the same.
+    points.filter(F.col("chunk").isNotNull() & ~F.col("chunk").isin(chunks)).write.mode("append").partitionBy("run").parquet(activity_path)
+    return run
+
+
+def stored_runs(spark: SparkSession, hotels_path: str, activity_path: str) -> DataFrame:
+    """Per run, site and chunk: stored hotels, those read well, activity points and the last one's time."""
+    hotel_types = T.StructType([T.StructField("run", T.IntegerType()), *HOTEL_TABLE_SCHEMA.fields])
+    hotels = (spark.read.schema(hotel_types).parquet(hotels_path) if path_exists(spark, hotels_path)
+              else spark.createDataFrame([], hotel_types))
+    points = spark.read.parquet(activity_path)
+    rows = hotels.select("run", "site", "chunk", F.lit(1).alias("hotel"), (F.col("status") == "ok").cast("int").alias("well")).unionByName(
+        points.select("run", "site", "chunk", F.lit(1).alias("point"), "ts"), allowMissingColumns=True)
+    return rows.groupBy("run", "site", "chunk").agg(
+        F.count("hotel").alias("hotels"), F.coalesce(F.sum("well"), F.lit(0)).alias("ok"),
+        F.count("point").alias("points"), F.max("ts").alias("last_ts"))
+
+
 def resume_chunks(spark: SparkSession, site_pages: DataFrame, table_path: str,
                   chunks: Iterable[int], profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Recrawl ``chunks`` into an existing table; report (site, chunk, rows, ok) read back."""
@@ -297,4 +344,4 @@ def resume_chunks(spark: SparkSession, site_pages: DataFrame, table_path: str,
 
 
 __all__ = ["CrawlPlan", "CrawlRun", "HOTEL_TABLE_COLUMNS", "HOTEL_TABLE_SCHEMA", "KEY",
-           "activity_rows", "read_hotel_table", "resume_chunks", "run_crawl", "snapshot_pages"]
+           "activity_rows", "add_run", "stored_runs", "read_hotel_table", "resume_chunks", "run_crawl", "snapshot_pages"]

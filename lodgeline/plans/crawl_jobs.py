@@ -23,18 +23,22 @@ from lodgeline.operators.extract import (
     price_fields,
 )
 from lodgeline.operators.records import attach_reviews, hotel_records
+from lodgeline.operators.refetch import conditional_frontier
+from lodgeline.operators.refetch import refetch_savings as savings_of
 from lodgeline.operators.select import html_select
 from lodgeline.plans.crawl import (
     HOTEL_TABLE_COLUMNS,
     CrawlPlan,
     activity_rows,
+    add_run,
     run_crawl,
+    stored_runs,
 )
 from lodgeline.profile import DEFAULT_PROFILE
 from lodgeline.session import derived_path, materialize, new_work_path
-from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages, read_snapshot, write_snapshot
+from lodgeline.sources.snapshot import SNAPSHOT_COLUMNS, chosen_pages, first_pages, read_snapshot, write_snapshot
 from lodgeline.sources.snapshot import page_snapshot as page_snapshot_of
-from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages, table_version
+from lodgeline.sources.tables import GRADE_COLUMNS, read_site_pages, read_table, table_version
 
 log = logging.getLogger(__name__)
 
@@ -213,6 +217,39 @@ def refetch_frontier(spark: SparkSession, data_dir: str, path: str | None = None
     return spark.read.parquet(path)
 
 
+def conditional_refetch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every page a recrawl needs, with the headers that let its site answer that it hasn't changed.
+
+    The list is written to ``path`` (default: a new work folder) as a frontier for
+    :func:`~lodgeline.sources.fetch.fetch_frontier`, and read back.
+    """
+    snapshot = stored_snapshot(spark, data_dir)
+    needed = CrawlPlan(chosen_pages(snapshot), DEFAULT_PROFILE).needed_urls(read_site_pages(spark, data_dir))
+    path = path or new_work_path(spark, "conditional-refetch")
+    conditional_frontier(needed, snapshot, read_table(spark, data_dir, "page_headers")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def refetch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies that conditional requests would have spared, and changes they would have missed."""
+    return savings_of(read_site_pages(spark, data_dir), read_table(spark, data_dir, "page_headers"))
+
+
+def recrawl_into_stores(spark: SparkSession, data_dir: str, hotels_path: str | None = None,
+                        activity_path: str | None = None) -> DataFrame:
+    """Two whole crawls, of each page's first and latest good fetch, added to the same stores.
+
+    ``hotels_path`` and ``activity_path`` name lasting stores that may hold earlier runs
+    (default: new work folders). Returns what each run has stored per site and chunk.
+    """
+    base = new_work_path(spark, "recrawl")
+    hotels_path, activity_path = hotels_path or f"{base}/hotels", activity_path or f"{base}/activity"
+    write_snapshot(first_pages(read_site_pages(spark, data_dir)), f"{base}/first-pages")
+    for snapshot in (read_snapshot(spark, f"{base}/first-pages"), stored_snapshot(spark, data_dir)):
+        add_run(spark, chosen_pages(snapshot), hotels_path, activity_path)
+    return stored_runs(spark, hotels_path, activity_path)
+
+
 def html_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chosen page against the site profile's selectors: one row per match."""
     p = DEFAULT_PROFILE

@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 from lodgeline.operators import activity as ac
 from lodgeline.operators import display
 from lodgeline.operators import documents as dc
+from lodgeline.operators import places
+from lodgeline.operators.index_updates import ChangedIndex
 from lodgeline.plans.crawl import CrawlPlan
 from lodgeline.plans.crawl_jobs import stored_snapshot
 from lodgeline.plans.search_jobs import stored_index
-from lodgeline.session import new_work_path, shared_dir
+from lodgeline.session import materialize, new_work_path, path_exists, shared_dir
 from lodgeline.sources.sinks import write_hotels
 from lodgeline.sources.snapshot import chosen_pages
 from lodgeline.sources.tables import (
@@ -122,19 +124,38 @@ def hotel_docs_export(spark: SparkSession, data_dir: str, folder: str | None = N
     return read_json_docs(spark, folder)
 
 
-def hotel_docs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a crawl of ``site_pages`` into a copy of the stored documents.
+def hotel_docs_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert a crawl of ``site_pages`` into the document store at ``store``, replacing its rows.
 
-    The store is a Parquet folder; the merged rows are written as its next version
-    and read back, so the result does not depend on the input it replaced.
+    A store that doesn't exist yet (default: a new work folder) starts with ``hotel_docs``.
+    The merged rows are complete in a work folder before the store is overwritten with them.
     """
-    base = new_work_path(spark, "merge")
-    stored = read_hotel_docs(spark, data_dir)
-    pages = chosen_pages(stored_snapshot(spark, data_dir))
-    crawl = CrawlPlan(pages).table()
-    merged = dc.merge_hotel_docs(stored, crawl)
-    merged.write.mode("overwrite").parquet(f"{base}/v1")
-    return spark.read.parquet(f"{base}/v1").select("doc_id", *HOTEL_COLUMNS, "source")
+    store = store or new_work_path(spark, "merge") + "/store"
+    stored = spark.read.parquet(store) if path_exists(spark, store) else read_hotel_docs(spark, data_dir)
+    crawl = CrawlPlan(chosen_pages(stored_snapshot(spark, data_dir))).table()
+    merged = materialize(dc.merge_hotel_docs(stored, crawl), "merged-documents")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(store)
+    return spark.read.parquet(store).select("doc_id", *HOTEL_COLUMNS, "source")
+
+
+def search_index_refresh(spark: SparkSession, data_dir: str, changes: str | None = None) -> DataFrame:
+    """Postings of all documents after a crawl of ``site_pages`` was merged in, indexing only its hotels.
+
+    ``changes`` names the lasting folder of the index's changes (default: a new work folder).
+    """
+    index = ChangedIndex(stored_index(spark, data_dir), read_hotel_docs(spark, data_dir), changes or new_work_path(spark, "index-changes"))
+    index.refresh(dc.current_versions(CrawlPlan(chosen_pages(stored_snapshot(spark, data_dir))).table()))
+    return index.read().postings.select(F.col("doc_id").alias("doc"), "field", "term", "tf", "dl")
+
+
+def globe_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hotels per map cell at every zoom level."""
+    return places.globe_layer(read_hotel_docs(spark, data_dir))
+
+
+def nearest_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other hotels of every stored hotel."""
+    return places.nearest_hotels(read_hotel_docs(spark, data_dir))
 
 
 # ------------------------------------------------------------------- activity
@@ -150,6 +171,11 @@ def activity_chunk_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.activity_chunk_progress(read_crawl_activity(spark, data_dir))
 
 
+def activity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl runs in the activity series: their times, what they fetched and their longest pause."""
+    return ac.activity_runs(read_crawl_activity(spark, data_dir))
+
+
 def activity_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the activity into a table, delete every point, return the table read back."""
     path = new_work_path(spark, "activity")

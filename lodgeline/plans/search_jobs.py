@@ -104,6 +104,11 @@ def search_session_final_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.session_final_query(read_search_log(spark, data_dir))
 
 
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most searched continuations of every text typed into the search box."""
+    return sl.suggestions(read_search_log(spark, data_dir))
+
+
 def search_popular_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most common normalised final texts by sessions."""
     return sl.popular_queries(read_search_log(spark, data_dir))

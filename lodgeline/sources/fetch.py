@@ -18,7 +18,7 @@ log from the live site:
 
 A fetcher is any callable ``fetcher(url, row, timeout) -> (status, body)`` that
 raises on a failed request; ``row`` holds the frontier row's other columns, so a
-fetcher can use per-URL hints such as ``if_modified_since``. The default
+fetcher can use per-URL hints such as ``if_none_match`` and ``if_modified_since``. The default
 :class:`HttpFetcher` uses the standard library.
 """
 
@@ -30,6 +30,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from datetime import timezone
 from email.utils import format_datetime
 
 import pandas as pd
@@ -61,18 +62,30 @@ FETCH_LOG_SCHEMA = T.StructType([*SITE_PAGES_SCHEMA.fields,
 
 
 class HttpFetcher:
-    """GET over HTTP(S) with the standard library; no compression, optional
-    conditional request from an ``if_modified_since`` timestamp in the row."""
+    """GET over HTTP(S) with the standard library, without compression.
+
+    A row's ``if_none_match`` and ``if_modified_since`` make the request conditional: text is
+    sent as it is, a time as an HTTP date (without a time zone it is UTC).
+    """
 
     def __init__(self, user_agent: str = "lodgeline-crawler"):
         self.user_agent = user_agent
 
-    def __call__(self, url: str, row: dict, timeout: float) -> tuple[int, str]:
+    def headers(self, row: dict) -> dict[str, str]:
+        """The request headers for a frontier row."""
         headers = {"Accept-Encoding": "identity", "User-Agent": self.user_agent}
-        since = row.get("if_modified_since")
-        if since is not None and not pd.isna(since):
-            headers["If-Modified-Since"] = format_datetime(pd.Timestamp(since).to_pydatetime(), usegmt=True)
-        request = urllib.request.Request(url, headers=headers)
+        for name, column in (("If-None-Match", "if_none_match"), ("If-Modified-Since", "if_modified_since")):
+            value = row.get(column)
+            if isinstance(value, str):
+                headers[name] = value
+            elif value is not None and not pd.isna(value):
+                moment = pd.Timestamp(value)
+                moment = moment.tz_localize("UTC") if moment.tz is None else moment.tz_convert("UTC")
+                headers[name] = format_datetime(moment.to_pydatetime().astimezone(timezone.utc), usegmt=True)
+        return headers
+
+    def __call__(self, url: str, row: dict, timeout: float) -> tuple[int, str]:
+        request = urllib.request.Request(url, headers=self.headers(row))
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
                 return response.status, self._body(response)

@@ -48,6 +48,16 @@ def page_snapshot(site_pages: DataFrame) -> DataFrame:
     )
 
 
+def first_pages(site_pages: DataFrame) -> DataFrame:
+    """A snapshot of each URL's earliest successful fetch (ties to the smaller fetch id), as a first crawl saw it.
+
+    Fetches are chosen by their narrow columns, so only the chosen bodies are moved.
+    """
+    good = site_pages.filter(fetch_succeeded(F.col("status"), F.col("html")))
+    first = good.groupBy("url").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("first")).select("first.fetch_id")
+    return good.join(first, "fetch_id", "left_semi").withColumn("fetched", F.lit(True))
+
+
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write a snapshot as a reusable table, partitioned by page kind.
 

@@ -64,8 +64,15 @@ SEARCH_LOG_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
 ])
 
+PAGE_HEADERS_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("last_modified", T.StringType()),
+    T.StructField("etag", T.StringType()),
+])
+
 SCHEMAS = {
     "site_pages": SITE_PAGES_SCHEMA,
+    "page_headers": PAGE_HEADERS_SCHEMA,
     "hotel_docs": HOTEL_DOCS_SCHEMA,
     "crawl_activity": CRAWL_ACTIVITY_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
