@@ -162,13 +162,11 @@ def revealing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
               .filter(F.col("stretches") >= SUPPORT))
     values = (found.select(F.explode(F.array_distinct("spans.value")).alias("value"))
               .groupBy("value").agg(F.count(F.lit(1)).alias("holders")))
-    # The number of documents is a table of one row.
-    total = found.agg(F.count(F.lit(1)).alias("total"))
     words = word_documents(documents)
-    information = F.log(F.col("total") / F.col("holders"))
+    information = F.log(found.count() / F.col("holders"))
     # Rows that repeat an id count once beside a value, but each among all documents.
     shared = F.log(F.col("both") / F.col("documents")) + information
-    return (beside.join(values, "value").join(words, "word").join(F.broadcast(total), F.lit(True))
+    return (beside.join(values, "value").join(words, "word")
             .select("value", "word", (shared / F.nullif(information, F.lit(0.0))).alias("disclosed"))
             .filter(F.col("disclosed") >= DISCLOSED))
 
