@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -39,6 +40,7 @@ BATCH_CHARACTERS = 1_000_000
 CHUNK_LINKS = 2_000_000
 # Aligned documents taken up at once.
 ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @cache
@@ -229,7 +231,20 @@ def describe(aligned: DataFrame) -> DataFrame:
                                    "count_sum long, groups_sha256 string")
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While this holds, Spark hands tasks so many rows at once: aligned documents are lists of thousands of numbers."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the byte-level and the SentencePiece tokens of every document."""
     documents = read_corpus(spark, data_dir, "documents")
-    return describe(materialize(align(documents, default_tokenizer(), default_model()), "alignment"))
+    with batches_of(spark, ROWS):
+        aligned = materialize(align(documents, default_tokenizer(), default_model()), "alignment")
+        return materialize(describe(aligned), "alignment-report")
