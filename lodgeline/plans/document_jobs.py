@@ -13,6 +13,15 @@ from lodgeline.operators import display
 from lodgeline.operators import documents as dc
 from lodgeline.operators import places
 from lodgeline.operators.index_updates import ChangedIndex
+from lodgeline.operators.search import (
+    SearchIndex,
+    build_postings,
+    field_lengths,
+    search_batch,
+    stats_from_postings,
+    term_stats_from_postings,
+)
+from lodgeline.operators.searchlog import session_final_query
 from lodgeline.plans.crawl import CrawlPlan
 from lodgeline.plans.crawl_jobs import stored_snapshot
 from lodgeline.plans.search_jobs import stored_index
@@ -24,6 +33,7 @@ from lodgeline.sources.tables import (
     HOTEL_DOCS_SCHEMA,
     read_crawl_activity,
     read_hotel_docs,
+    read_search_log,
 )
 
 # ------------------------------------------------------------- display columns
@@ -148,6 +158,28 @@ def search_index_refresh(spark: SparkSession, data_dir: str, changes: str | None
     return index.read().postings.select(F.col("doc_id").alias("doc"), "field", "term", "tf", "dl")
 
 
+def search_crawled(hotels: DataFrame, log: DataFrame) -> DataFrame:
+    """The cards that each session's final search shows when only ``hotels``, a crawl's table, is searched.
+
+    A crawled hotel has no document id yet; its place in the crawl (site, country, city, hotel) is its key,
+    and puts equal scores in order. Blank rows are searched like others and hidden after ranking.
+    """
+    key = ["site", "country_pos", "city_pos", "hotel_pos"]
+    docs = materialize(hotels.select(F.struct(*key).alias("doc_id"), *HOTEL_COLUMNS), "crawled-documents")
+    postings = materialize(build_postings(field_lengths(docs)), "crawled-postings")
+    index = SearchIndex(postings, stats_from_postings(postings), term_stats_from_postings(postings))
+    shown = ["name", "address", "rate", "price", "url", "pictures"]
+    hits = search_batch(index, session_final_query(log), "session_id", "final_query", docs=docs, doc_columns=shown)
+    return hits.filter(F.col("url") != "#").select(
+        "session_id", "rank", "score", *[F.col(f"doc_id.{name}").alias(name) for name in key],
+        "name", "address", "rate", "price", "url", F.get("pictures", F.lit(0)).alias("cover"))
+
+
+def search_fresh_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl ``site_pages``, index the crawled hotels and answer each session's final search."""
+    return search_crawled(CrawlPlan(chosen_pages(stored_snapshot(spark, data_dir))).table(), read_search_log(spark, data_dir))
+
+
 def globe_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hotels per map cell at every zoom level."""
     return places.globe_layer(read_hotel_docs(spark, data_dir))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 from collections import Counter
 
 import pandas as pd
@@ -16,6 +18,7 @@ from lodgeline.operators.documents import current_versions, merge_hotel_docs
 from lodgeline.operators.index_updates import ChangedIndex
 from lodgeline.operators.search import POSTING_COLUMNS, build_index, search_score
 from lodgeline.plans import crawl
+from lodgeline.plans.document_jobs import search_crawled
 from lodgeline.sources.fetch import HttpFetcher
 from lodgeline.sources.snapshot import chosen_pages, first_pages, page_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_COLUMNS, SITE_PAGES_SCHEMA
@@ -140,6 +143,36 @@ def test_a_refreshed_index_equals_a_new_one(spark, site_pages, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/documents").filter("generation = 2").count() == 1
 
 
+def test_searching_a_fresh_crawl_matches_scores_by_hand(spark, site_pages):
+    table = crawl.CrawlPlan(chosen_pages(first_pages(site_pages))).table()
+    queries = {1: "Hotel 3 town", 2: "hotel", 3: None, 4: "?!", 5: "HOTEL", 6: "nowhere"}
+    log = [(i, session, fake.T0, query) for i, (session, query) in enumerate(queries.items())]
+    found: dict = {}
+    for r in search_crawled(table, spark.createDataFrame(log, "query_id long, session_id long, typed_at timestamp, query string")).collect():
+        found.setdefault(r.session_id, []).append((r["rank"], round(r.score, 6), r.country_pos, r.name, r.url, r.cover))
+
+    docs = {r.country_pos: r for r in table.collect()}
+    words = {(i, field): re.findall(r"\w+", (r[field] or "").lower()) for i, r in docs.items() for field in ("city", "country", "name", "description")}
+
+    def score(i: int, query: str) -> float:
+        total = 0.0
+        for term in re.findall(r"\w+", query.lower()):
+            for field in ("city", "country", "name", "description"):
+                lists = [own for (_, f), own in words.items() if f == field and own]
+                own, holding = words[i, field], sum(term in other for other in lists)
+                if term in own:
+                    idf = math.log(1 + (len(lists) - holding + 0.5) / (holding + 0.5))
+                    length = len(own) / (sum(map(len, lists)) / len(lists))
+                    total += idf * own.count(term) * 2.2 / (own.count(term) + 1.2 * (0.25 + 0.75 * length))
+        return round(total, 6)
+
+    for session, query in queries.items():
+        hits = sorted((-s, i) for i in docs if (s := score(i, query or "")) > 0)
+        expected = [(rank, -s, i, docs[i].name, docs[i].url, docs[i].pictures[0]) for rank, (s, i) in enumerate(hits, 1) if docs[i].url != "#"]
+        assert sorted(found.get(session, [])) == expected
+    assert found[2] and sorted(found[2]) == sorted(found[5])
+
+
 def test_activity_is_split_at_long_pauses(spark):
     choice, at, moments = random.Random(6), dt.datetime(2026, 3, 1), []
     for _ in range(400):
