@@ -361,19 +361,17 @@ def close_leaves(met: DataFrame, grouped: DataFrame, sets: DataFrame, min_percen
     """Pairs (``a``, ``b``) of points in different groups that may be alike, found by boxes first."""
     split = materialize(leaves(grouped), "leaves")
     boxes = split.groupBy("leaf").agg(
-        F.min("n").alias("smallest"), F.max("n").alias("largest"),
-        F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
-    places = materialize(met.join(split.select("point", "leaf"), "point").groupBy("shingle", "leaf")
-                         .agg(F.max("early").alias("early")), "places")
-    pairs = (places.join(places.select("shingle", F.col("leaf").alias("other"), F.col("early").alias("early_other")), "shingle")
-             .filter("leaf.component < other.component and (early or early_other)").select("leaf", "other").distinct())
+        F.min("n").alias("smallest"), F.array(*[F.max(F.get("counts", F.lit(i))) for i in range(GROUPS)]).alias("corner"))
+    places = materialize(met.join(split.select("point", "leaf", "n"), "point").groupBy("shingle", "leaf")
+                         .agg(F.max("early").alias("early"), F.min("n").alias("low"), F.max("n").alias("high")), "places")
+    others = places.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("leaf", "early", "low", "high")])
+    # A set is like another only if neither is much smaller, which the members at a shingle tell at once.
+    pairs = (places.join(others, "shingle")
+             .filter("leaf.component < other_leaf.component and (early or other_early)")
+             .filter((F.col("high") * 100 >= F.col("other_low") * min_percent) & (F.col("other_high") * 100 >= F.col("low") * min_percent))
+             .select("leaf", F.col("other_leaf").alias("other")).distinct())
     for side in ("leaf", "other"):
-        pairs = pairs.join(boxes.select(F.col("leaf").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "largest")]), side)
-    # A set is like another only if neither is much smaller; that leaves fewer pairs to compare by corners.
-    pairs = pairs.filter((F.col("largest_leaf") * 100 >= F.col("smallest_other") * min_percent)
-                         & (F.col("largest_other") * 100 >= F.col("smallest_leaf") * min_percent))
-    for side in ("leaf", "other"):
-        pairs = pairs.join(boxes.select(F.col("leaf").alias(side), F.col("corner").alias(f"corner_{side}")), side)
+        pairs = pairs.join(boxes.select(F.col("leaf").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("smallest", "corner")]), side)
     reach = F.aggregate(F.zip_with("corner_leaf", "corner_other", lambda x, y: F.least(x, y)), F.lit(0), lambda total, low: total + low)
     near = materialize(pairs.filter(alike(reach, F.col("smallest_leaf"), F.col("smallest_other"), min_percent))
                        .select("leaf", "other"), "close-leaves")
