@@ -9,9 +9,9 @@ verified on the full sets.
 A tree of boxes over all documents can't be dealt over tasks, so candidates first meet at a
 shared shingle: sets alike enough must share one among the first quarter of their shingles
 in any fixed order. Frequent shingles come last in that order, which keeps common passages
-from bringing everything together. Links are found in two steps. First every set is compared
-with one member of another group at each of its shingles, a few times with other
-members; that joins groups of copies without pairing their members. Then the groups that
+from bringing everything together. Links are found in two steps. First, at each
+shingle, one member of every group is compared with one of the largest group there, a few times
+with other members; that joins groups of copies without pairing their members. Then the groups that
 still meet somewhere are split into small boxes, and only boxes whose bound allows a link are
 opened: their members' counts are compared as arrays, and what is left is verified. No link is lost.
 
@@ -265,7 +265,7 @@ def summed_minima(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: int) -> DataFrame:
-    """Those ``pairs`` of points (``a``, ``b``) that are alike.
+    """Those ``pairs`` of points (``a``, ``b``) that are alike, with the smallest ids of their documents.
 
     Pairs pass the bound of their group counts, then that of finer counts, and are then
     compared on their full sets, so that few sets have to be brought together.
@@ -291,13 +291,13 @@ def verify(pairs: DataFrame, sets: DataFrame, owners: DataFrame, min_percent: in
         pairs = materialize(compared.select(*pairs.columns, shared.alias("shared"))
                             .filter(alike(F.col("shared"), F.col("n_a"), F.col("n_b"), min_percent))
                             .select(*pairs.columns), "links")
-    return pairs.select("a", "b").distinct()
+    return pairs.select("a", "b", "doc_a", "doc_b").distinct()
 
 
-def components(links: DataFrame, complete: bool = True) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """``(point, component)`` for every point of ``links`` (``a``, ``b``): the smallest point it reaches.
 
-    Unless ``complete``, one step is taken, which gives a point that each one reaches. Points take the smallest label around them and then that label's own label, so paths
+    Points take the smallest label around them and then that label's own label, so paths
     shorten by half each time; labels are stored after each step.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "neighbours")
@@ -311,22 +311,22 @@ def components(links: DataFrame, complete: bool = True) -> DataFrame:
         stepped = materialize(lower.join(jump, "low", "left")
                               .select("point", "old", F.least("low", "next").alias("component")), "labels")
         labels = stepped.select("point", "component")
-        if not complete or stepped.filter("old != component").isEmpty():
+        if stepped.filter("old != component").isEmpty():
             return labels
 
 
 def met_representatives(met: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of each point and one of another group at each of its shingles.
+    """Pairs (``a``, ``b``) of one member of each group and one of the largest group, at every shingle.
 
-    ``labels`` holds the group of every point. Which member stands for a group changes with ``turn``.
+    ``labels`` holds the group of every point. Members are drawn anew for each shingle and ``turn``, so a small
+    group gets to know many members of a large one, while the large one isn't paired member by member.
     """
-    placed = met.select("shingle", "point").join(labels, "point")
-    member = F.struct("component", F.xxhash64("point", F.lit(turn)).alias("order"), "point")
-    ends = (placed.groupBy("shingle").agg(F.min(member).alias("low"), F.max(member).alias("high"))
-            .filter("low.component != high.component"))
-    other = F.when(F.col("component") != F.col("low.component"), F.col("low.point")).otherwise(F.col("high.point"))
-    return (placed.join(ends, "shingle").select("point", other.alias("other"))
-            .select(F.least("point", "other").alias("a"), F.greatest("point", "other").alias("b")).distinct())
+    draw = F.xxhash64("point", "shingle", F.lit(turn))
+    groups = (met.select("shingle", "point").join(labels, "point").groupBy("shingle", "component")
+              .agg(F.count(F.lit(1)).alias("members"), F.min_by("point", draw).alias("point")))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("members", "component", "point")).alias("largest"))
+    return (groups.join(largest, "shingle").filter("component != largest.component")
+            .select(F.least("point", "largest.point").alias("a"), F.greatest("point", "largest.point").alias("b")).distinct())
 
 
 def leaves(grouped: DataFrame) -> DataFrame:
@@ -340,14 +340,20 @@ def leaves(grouped: DataFrame) -> DataFrame:
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])))
 def possible_pairs(left: pa.Array, right: pa.Array, min_percent: pa.Array) -> pa.Array:
     """Pairs of members of two leaves whose counts allow them to be alike."""
+    # Large leaves come up again and again; their first point tells which one it is.
+    known: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
     def members(leaf: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = leaf.values
-        counts = np.array([_counts(data.as_py(), LEAF_GROUPS) for data in rows.field("packed")])
-        return rows.field("point").to_numpy(), rows.field("n").to_numpy(), counts
+        points = rows.field("point").to_numpy()
+        if points[0] not in known:
+            counts = np.array([_counts(data.as_py(), LEAF_GROUPS) for data in rows.field("packed")])
+            known[points[0]] = points, rows.field("n").to_numpy(), counts
+        return known[points[0]]
 
     found = []
     for a, b, percent in zip(left, right, min_percent.to_pylist()):
-        (points_a, n_a, counts_a), (points_b, n_b, counts_b) = members(a), members(b)
+        (points_a, n_a, counts_a), (points_b, n_b, counts_b) = sorted((members(a), members(b)), key=lambda leaf: len(leaf[0]))
         pairs = []
         for point, n, counts in zip(points_a.tolist(), n_a, counts_a):
             most = np.minimum(counts, counts_b).sum(axis=1, dtype=np.int64)
@@ -411,16 +417,19 @@ def similar_groups(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Data
         fresh = verify(pairs, sets, owners, min_percent)
         tested = pairs if tested is None else tested.union(pairs)
         links = fresh if links is None else links.union(fresh)
-        labels = materialize(labels.select("point").join(components(links, complete=False), "point", "left")
+        labels = materialize(labels.select("point").join(components(links), "point", "left")
                              .select("point", F.coalesce("component", "point").alias("component")), "labels")
 
     grouped = owners.join(labels, "point").select("point", "component", "n", "counts")
     more = verify(close_leaves(met, grouped, filled, min_percent).join(tested, ["a", "b"], "left_anti"), sets, owners, min_percent)
 
-    joined = members.join(components(links.union(more)), "point", "left").withColumn("group", F.coalesce("component", "point"))
-    smallest = joined.filter("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return joined.join(smallest, "group", "left").select(
-        "doc_id", "point", "n", F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component"))
+    # Labelled by their smallest ids, large groups needn't be brought together to find theirs.
+    linked = links.union(more).select(*[F.struct(F.col(f"doc_{side}").alias("doc_id"), F.col(side).alias("point")).alias(side)
+                                        for side in ("a", "b")])
+    smallest = components(linked).select("point.point", F.col("component.doc_id").alias("component"))
+    found = owners.select("point", "doc_id").join(smallest, "point", "left").select(
+        "point", F.coalesce("component", "doc_id").alias("component"))
+    return members.join(found, "point", "left").select("doc_id", "point", "n", F.coalesce("component", "doc_id").alias("component"))
 
 
 def keep_one(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
