@@ -2,8 +2,10 @@
 
 A notice with a budget of ``k`` edits is cut into ``k + 1`` pieces. However the edits
 fall, one piece stays whole, so exact hits of the pieces (one automaton for all notices)
-locate every place worth a look; bounded-error matching then verifies the place and
-counts its edits.
+locate every place worth a look. The fewest edits with which the notice can end there are
+counted first, and where they are few enough, the regex library's bounded-error matching
+verifies the place and reports its span. Version numbers and the words that tell one licence
+from another allow no edits.
 
 Texts are compared as words: A-Z lower-cased, words being runs of digits, letters and
 non-ASCII characters, joined by single spaces. Null and empty texts have no words and no
@@ -47,6 +49,9 @@ NOTICES = {
 # One edit (a character put in, left out or changed) is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 8
 
+# Words of notices that must stand as they are.
+EXACT_WORDS = ("2 0", "by", "cc0", "mit", "nc", "sa")
+
 # Lower-cases A-Z and turns every ASCII character outside words into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
@@ -102,11 +107,11 @@ def _masks(notice: str) -> dict[str, int]:
     return {c: sum(1 << i for i, other in enumerate(notice) if other == c) for c in set(notice)}
 
 
-def _edits(notice: str, text: str, anchored: bool = False) -> list[int]:
+def _edits(notice: str, text: str) -> list[int]:
     """Fewest edits between ``notice`` and a stretch of ``text``, for every character where it may end.
 
-    ``anchored`` stretches start with the text, others anywhere. A column of the edit table is
-    held as the bits of its rises and falls, so each character takes a few operations.
+    A column of the edit table is held as the bits of its rises and falls, so each character
+    takes a few operations.
     """
     masks, last, full = _masks(notice), 1 << len(notice) - 1, (1 << len(notice)) - 1
     rises, falls, edits, found = full, 0, len(notice), []
@@ -115,12 +120,26 @@ def _edits(notice: str, text: str, anchored: bool = False) -> list[int]:
         across = ((same & rises) + rises ^ rises) | same
         up, down = falls | full & ~(across | rises), rises & across
         edits += bool(up & last) - bool(down & last)
-        up, down, same = up << 1 | anchored, down << 1, same | falls
+        up, down, same = up << 1, down << 1, same | falls
         rises, falls = full & (down | ~(same | up)), full & up & same
         found.append(edits)
     return found
 
 
+@cache
+def _pattern(notice: str, edits: int):
+    """``notice`` with up to ``edits`` edits, at the end of a text."""
+    import regex
+
+    return regex.compile(rf"(?:{notice}){{e<={edits}}}\Z")
+
+
+def _names_licence(notice: str, text: str, begin: int, end: int) -> bool:
+    """Whether the words touched by a match hold those of the notice that allow no edits."""
+    whole = f" {text[text.rfind(' ', 0, begin + 1) + 1:(text + ' ').find(' ', end - 1)]} "
+    return all(f" {word} " in whole for word in EXACT_WORDS if f" {word} " in f" {notice} ")
+
+
 def _matches(notice: str, text: str, start: int, stop: int) -> list[tuple[int, int, int]]:
     """``(begin, end, edits)`` of the matches between ``start`` and ``stop``, closest first; none overlap."""
     text = text[start:stop]
@@ -128,17 +147,15 @@ def _matches(notice: str, text: str, start: int, stop: int) -> list[tuple[int, i
     # Of equally close matches, those of whole words come first.
     ends = sorted((edits, text[end:end + 1] != " ", end)
                   for end, edits in enumerate(_edits(notice, text), 1) if edits <= most)
-    for _, _, end in ends:
+    for edits, _, end in ends:
         if taken[end - 1]:
             continue
         low = max(0, end - len(notice) - most)
         low = max(low, taken.rfind(1, low, end) + 1)
-        back = _edits(notice[::-1], text[low:end][::-1], anchored=True)
-        edits, _, begin = min((edits, text[begin - 1:begin] != " ", begin)
-                              for begin, edits in zip(range(end - 1, low - 1, -1), back))
-        if edits <= most:
-            matches.append((start + begin, start + end, edits))
-            taken[begin:end] = b"\1" * (end - begin)
+        match = _pattern(notice, edits).search(text, low, end)
+        if match:
+            matches.append((start + match.start(), start + end, sum(match.fuzzy_counts)))
+            taken[match.start():end] = b"\1" * (end - match.start())
     return matches
 
 
@@ -171,7 +188,7 @@ def find_notices(text: str | None) -> tuple[int, list[dict]]:
                 match = spaced[begin:end]
                 begin += len(match) - len(match.lstrip())
                 end -= len(match) - len(match.rstrip())
-                if notice not in PHRASES or edits:
+                if (notice not in PHRASES or edits) and _names_licence(notice, spaced, begin, end):
                     hits.append((begin, end, notice, NOTICES[notice], edits))
     places, word, seen = [], 0, 1
     for begin, end, notice, label, edits in sorted(exact + _closest(hits)):
