@@ -53,6 +53,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
 APART = frozenset("aside button dialog fieldset footer form head menu nav noscript select textarea".split())
+# Names that start so (no-sidebar, has-comments) tell what a page has, not what the element is.
+STATES = ("has", "is", "no", "with", "without")
 # Words in a class, id or role that name a region apart from the main text.
 APART_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice popup promo promotion
@@ -62,18 +64,30 @@ MAIN_NAMES = frozenset(("main", "article"))
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*>"
     r"|<(script|style|template|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>", re.DOTALL | re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
-def region_of(tag: str, attributes: str) -> int | None:
-    """Kind of region that an element opens, or None when it opens none."""
+def _names(attributes: str) -> set[str]:
+    """Words in the classes, id and role of an element."""
+    parts = [re.split("[_-]+", name) for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    return {word for part in parts if part[0] not in STATES for word in part}
+
+
+def region_of(tag: str, attributes: str, region: int = 0, around: str = "") -> int | None:
+    """Kind of region that an element opens inside ``region``, or None when it opens none.
+
+    ``around`` is the element that opened ``region``. Nothing set apart holds main text again,
+    unless a form is wrapped around the whole page. A header belongs to the article it stands in.
+    """
+    if region < 0 and around != "form":
+        return None
     if tag in MAIN:
-        return 1
-    if tag in APART:
+        return -1 if _names(attributes) & APART_NAMES else 1
+    if tag in APART or tag == "header" and region < 1:
         return -1
     if "=" in attributes and tag not in ("html", "body"):
-        names = {name for found in NAMES.findall(attributes) for name in re.split(r"[\s_-]+", "".join(found).lower())}
+        names = _names(attributes)
         if names & APART_NAMES:
             return -1
         if names & MAIN_NAMES:
@@ -120,7 +134,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
             continue
         inline, before = tag in INLINE, region
         if not mark[2]:
-            element = [(tag,) if inline else (tag, "#block"), region_of(tag, mark[4])]
+            element = [(tag,) if inline else (tag, "#block"), region_of(tag, mark[4], region, openers[-1][0][0] if openers else "")]
             for name in element[0]:
                 places[name].append(len(open_tags))
             open_tags.append(element)
