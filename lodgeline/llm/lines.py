@@ -90,8 +90,11 @@ def mark_recurring(documents: DataFrame) -> DataFrame:
 
 def remaining(text: Column, dropped: Column) -> Column:
     """``text`` without the lines at the ``dropped`` positions."""
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(dropped, at)), "\n")
-    return F.when(F.size(dropped) == 0, text).otherwise(rest)
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
+    return F.when(F.size(dropped) == 0, text).otherwise(bind(F.split(text, "\n"), rest))
 
 
 def drop_recurring(documents: DataFrame) -> DataFrame:
