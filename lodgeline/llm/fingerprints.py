@@ -23,16 +23,17 @@ from lodgeline.session import materialize
 FRACTION = 1 / 4
 
 
-def sketch(text: Column, fraction: float = FRACTION) -> Column:
-    """Sorted distinct shingle hashes of ``text`` below ``fraction`` of the hash range."""
+def lowest(runs: Column, fraction: float) -> Column:
+    """Sorted distinct hashes of ``runs`` below ``fraction`` of the hash range, or else the smallest one."""
     threshold = F.lit(int(-(2**63) + fraction * 2**64))
+    low = F.filter(runs, lambda run: run < threshold)
+    smallest = F.when(F.size(runs) > 0, F.array(F.array_min(runs))).otherwise(runs)
+    return F.when(F.exists(runs, lambda run: run < threshold), F.sort_array(F.array_distinct(low))).otherwise(smallest)
 
-    def keep(runs: Column) -> Column:
-        low = F.filter(runs, lambda run: run < threshold)
-        smallest = F.when(F.size(runs) > 0, F.array(F.array_min(runs))).otherwise(runs)
-        return F.when(F.exists(runs, lambda run: run < threshold), F.sort_array(F.array_distinct(low))).otherwise(smallest)
 
-    return bind(words(text), lambda tokens: bind(shingle_hashes(tokens), keep))
+def sketch(text: Column, fraction: float = FRACTION) -> Column:
+    """Sketch of the shingles of ``text``."""
+    return bind(words(text), lambda tokens: bind(shingle_hashes(tokens), lambda runs: lowest(runs, fraction)))
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -51,9 +52,9 @@ def containment(part: Column, whole: Column) -> Column:
     return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
-def merge_sketches(left: Column, right: Column) -> Column:
-    """Sketch of two documents taken together."""
-    return F.sort_array(F.array_union(left, right))
+def merge_sketches(left: Column, right: Column, fraction: float = FRACTION) -> Column:
+    """Sketch of two documents taken together, from their sketches of the same ``fraction``."""
+    return bind(F.array_union(left, right), lambda hashes: lowest(hashes, fraction))
 
 
 def next_ids(ids: DataFrame, key: str) -> DataFrame:
