@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeline.llm import fingerprints, html, licenses, lines, near, packing, pieces, quality, sharding, urls
+from lodgeline.llm.text import bind, shingle_hashes, words
 
 random.seed(5)
 VOCABULARY = ["".join(random.choices("abcdefgh", k=5)) for _ in range(400)]
@@ -79,6 +80,28 @@ def test_fingerprints_estimate_the_shared_part(spark, folder):
     assert abs(rows[9].near_edited - 1 / 3) < 0.35 and rows[4].n_chars == 0
 
 
+def test_merged_sketches_equal_those_of_both_texts(spark):
+    rows = [(i, prose(draw), prose(5 + draw)) for i, draw in enumerate([5, 5, 6, 6, 7, 8, 30, 200] * 5)]
+    frame = spark.createDataFrame(rows, "i int, a string, b string")
+
+    def hashes(name):
+        return bind(words(F.col(name)), shingle_hashes)
+
+    found = frame.select(fingerprints.merge_sketches(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("merged"),
+                         F.array_union(hashes("a"), hashes("b")).alias("all")).collect()
+    threshold = -(2**63) + fingerprints.FRACTION * 2**64
+    for row in found:
+        assert row.merged == (sorted(h for h in row.all if h < threshold) or [min(row.all)])
+
+
+def test_containment_of_a_short_text_in_a_long_one(spark):
+    text = prose(6000)
+    frame = spark.createDataFrame([(" ".join(text.split()[:1000]), text)], "part string, whole string")
+    part, whole = fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole"))
+    found = frame.select(fingerprints.containment(part, whole), fingerprints.containment(whole, part)).first()
+    assert found[0] == 1.0 and abs(found[1] - 1 / 6) < 0.05
+
+
 def test_url_rules_and_unwanted_hosts(spark, tmp_path):
     # Addresses made up for the test.
     good = [f"https://www.{w}.example.com/en/{i}" for i, w in enumerate(VOCABULARY[:150])]
@@ -113,6 +136,34 @@ def test_long_notices_allow_edits_by_their_length():
     assert licenses.find_notices("Permission is granted to make a copy")[1] == []
 
 
+@pytest.mark.parametrize("text", [
+    "Apache License, Version 1.1", "Mozilla Public License Version 1.1", "released under the BSD license", "licensed under CC BZ-ND"])
+def test_notices_of_other_licences_are_not_taken(text):
+    # Made up for the test.
+    assert licenses.find_notices(text)[1] == []
+
+
+def test_notices_match_an_edit_table():
+    def fewest(notice: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(notice, 1):
+            last, row = row, [i]
+            for j, d in enumerate(text, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+        return min(row)
+
+    draw = random.Random(11)
+    for notice in ("gnu general public license", "creative commons attribution", "released into the public domain"):
+        for _ in range(40):
+            edited = list(notice)
+            for _ in range(draw.randint(0, 5)):
+                edited[draw.randrange(len(edited))] = draw.choice(["", "q", "zz"])
+            text = f"some words {''.join(edited)} more words"
+            found = [p["edits"] for p in licenses.find_notices(text)[1] if p["notice"] == notice]
+            edits = fewest(notice, f" {text} ")
+            assert found == ([edits] if edits <= len(notice) // licenses.CHARACTERS_PER_EDIT else []), text
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='ad'>Buy this now and save a lot of money.</div><article><h1>A &amp; B</h1><p>First  <b>bold</b>\n text."
@@ -129,6 +180,17 @@ def test_regions_end_after_many_unclosed_elements():
     assert [region for text, region, *_ in blocks if text.startswith("After")] == [0, 0]
 
 
+@pytest.mark.parametrize("page", [
+    "<article>{text}</article><ul><li class='comment'><article class='comment-body'>{other}</article></ul>",
+    "<header>{other}</header><article><header>{text}</header></article>",
+    "<div class='content no-sidebar'>{text}</div><div class='sidebar-left'>{other}</div>",
+    "<div data-x=it's>{text}</div><div class=comments title='a > b'>{other}</div>",
+    "<form id=page><nav>{other}</nav><main>{text}</main></form>"])
+def test_main_text_in_common_markup(spark, page):
+    text, other = "These words belong to the article on this page, all of them.", "Nice one, thanks a lot for sharing all of this here."
+    assert html.main_text(page.format(text=text, other=other), html.train_tree(spark)) == text
+
+
 def test_text_goes_on_after_an_inline_element_set_apart(spark):
     tree = html.train_tree(spark)
     rest = "and the rest of this sentence belongs to the text as well"
@@ -238,6 +300,13 @@ def test_shingles_of_a_very_long_text_are_counted_exactly(spark):
     assert [r.n for r in near.similar_groups(numbers).collect()] == [3_000_000 - 4]
 
 
+def test_many_dropped_lines_of_one_document(spark):
+    row = spark.range(1).select(F.expr("array_join(sequence(0, 79999), '\n')").alias("text"),
+                                F.expr("filter(sequence(0, 79999), i -> i % 1000 != 7)").alias("dropped"))
+    left = row.select(lines.remaining(F.col("text"), F.col("dropped"))).first()[0]
+    assert left == "\n".join(str(i) for i in range(7, 80000, 1000))
+
+
 def test_empty_tables(spark, documents):
     none = documents.filter("false")
     assert quality.keep_good(none).isEmpty() and lines.drop_recurring(none).isEmpty()
