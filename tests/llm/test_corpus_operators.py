@@ -85,7 +85,7 @@ def test_merged_sketches_equal_those_of_both_texts(spark):
     frame = spark.createDataFrame(rows, "i int, a string, b string")
 
     def hashes(name):
-        return bind(words(F.col(name)), shingle_hashes)
+        return bind(words(F.col(name)), lambda tokens: shingle_hashes(tokens))
 
     found = frame.select(fingerprints.merge_sketches(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("merged"),
                          F.array_union(hashes("a"), hashes("b")).alias("all")).collect()
