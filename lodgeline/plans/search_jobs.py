@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
+from lodgeline.operators.corrections import corrections, searched_words
 from lodgeline.session import derived_path, materialize
 from lodgeline.sources.tables import read_hotel_docs, read_search_log, table_version
 
@@ -109,6 +110,12 @@ def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.suggestions(read_search_log(spark, data_dir))
 
 
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely meant indexed word for every searched word that no stored hotel contains."""
+    words = searched_words(sl.session_final_query(read_search_log(spark, data_dir)))
+    return corrections(words, stored_index(spark, data_dir).postings)
+
+
 def search_popular_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most common normalised final texts by sessions."""
     return sl.popular_queries(read_search_log(spark, data_dir))
