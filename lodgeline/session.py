@@ -121,11 +121,28 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system (local, HDFS or object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    """Whether ``path`` exists on its file system."""
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none when it doesn't exist."""
+    hadoop_path, files = _file_system(spark, path)
+    return [child.getPath().getName() for child in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself in this run."""
+    hadoop_path, files = _file_system(spark, path)
+    files.delete(hadoop_path, True)
 
 
 # Applications the package has been shipped to, so it is added once per application.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from lodgeline.sources.tables import (
     read_search_log,
     read_site_pages,
 )
+from lodgeline.streaming import activity as sa
 from lodgeline.streaming import jobs as sj
 
 
@@ -190,14 +192,62 @@ def test_activity_stream_equals_batch_across_restarts(spark, sf001):
     base = new_work_path(spark, "stream-test")
     split_files(spark, activity, f"{base}/in", "received_at", 4)
     stream = sj.file_stream(spark, f"{base}/in", CRAWL_ACTIVITY_SCHEMA, files_per_trigger=1)
-    sj.run_until_caught_up(sj.start_activity_rollup(stream, f"{base}/out", f"{base}/ck"))
+    sj.run_until_caught_up(sa.start_activity_rollup(stream, f"{base}/out", f"{base}/ck"))
     # A restart on the same checkpoint with nothing new changes nothing.
-    sj.run_until_caught_up(sj.start_activity_rollup(stream, f"{base}/out", f"{base}/ck"))
-    got = sorted(map(tuple, spark.read.parquet(f"{base}/out").collect()), key=repr)
+    sj.run_until_caught_up(sa.start_activity_rollup(stream, f"{base}/out", f"{base}/ck"))
+    got = sorted(map(tuple, sa.read_rollup(spark, f"{base}/out").collect()), key=repr)
     want = sorted(map(tuple, ac.activity_rollup(activity).collect()), key=repr)
     assert got == want
 
 
+def point(second, received, field="WORLD", value=1.0):
+    """A made-up activity point; times are seconds since 1970."""
+    return (datetime.fromtimestamp(second, UTC), datetime.fromtimestamp(received, UTC),
+            "roomtrail_crawler_activity", field, value, "h")
+
+
+def test_points_count_however_late_and_repeated(spark):
+    base = new_work_path(spark, "late-points-test")
+    on_time, late = point(10, 20), point(30, 30 + 2 * 3600)
+    arrivals = [[on_time], [point(90_000, 90_001)], [late, on_time], [late]]
+
+    def arrive(batch):
+        spark.createDataFrame(batch, CRAWL_ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = sj.file_stream(spark, f"{base}/in", CRAWL_ACTIVITY_SCHEMA)
+        sj.run_until_caught_up(sa.start_activity_rollup(stream, f"{base}/out", f"{base}/ck"))
+
+    for batch in arrivals:
+        arrive(batch)
+    got = {(r.hour, r.points) for r in sa.read_rollup(spark, f"{base}/out")
+           .select(F.unix_seconds("window_start").alias("hour"), "points").collect()}
+    assert got == {(0, 2), (90_000, 1)}
+
+
+def test_hours_close_once_and_the_stream_goes_on_after_its_end_was_read(spark):
+    base = new_work_path(spark, "closed-hours-test")
+
+    def arrive(*batch):
+        spark.createDataFrame(list(batch), CRAWL_ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = sj.file_stream(spark, f"{base}/in", CRAWL_ACTIVITY_SCHEMA)
+        sj.run_until_caught_up(sa.start_closed_hours(stream, f"{base}/out", f"{base}/ck"))
+
+    def hours(ended):
+        rows = sa.read_closed_hours(spark, f"{base}/out", ended).select(
+            F.unix_seconds("window_start").alias("hour"), "points").collect()
+        return sorted(map(tuple, rows))
+
+    arrive(point(10, 20), point(3000, 3100), point(10, 20))
+    assert hours(False) == [] and hours(True) == [(0, 2)]
+    arrive(point(3590, 7100), point(3700, 7150))
+    assert hours(False) == [] and hours(True) == [(0, 3), (3600, 1)]
+    arrive(point(7200, 7200), point(40, 7200))
+    assert hours(False) == [(0, 3)] and hours(True) == [(0, 3), (3600, 1), (7200, 1)]
+    arrive(point(20_000, 20_000))
+    assert hours(False) == [(0, 3), (3600, 1), (7200, 1)]
+    late = sa.read_late_points(spark, f"{base}/out").select(F.unix_seconds("ts")).collect()
+    assert [r[0] for r in late] == [40]
+
+
 def test_hotel_stream_keeps_latest_fetch_per_url(spark, sf001):
     pages = read_site_pages(spark, sf001)
     base = new_work_path(spark, "hotel-stream-test")
