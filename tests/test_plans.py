@@ -31,11 +31,11 @@ def docs(spark):
 def test_search_has_no_python_and_no_pairing(spark, docs):
     index = se.build_index(docs)
     log = spark.createDataFrame([(1, 1, None, "beach"), (2, 1, None, "inn 2")], SEARCH_LOG_SCHEMA)
-    plans = [physical_plan(se.search_batch(index, log)),
-             physical_plan(se.search_batch(index, log, broadcast_keys=0)),
-             physical_plan(se.search_top_k(index, docs, "beach inn"))]
-    for plan in plans:
-        assert "HashAggregate" in plan
+    keys = se.query_keys(log, "query_id", "query").withColumnRenamed("_rid", "qid")
+    scoring = [physical_plan(se.rank_hits(se.score_keys(index, keys), "qid")),
+               physical_plan(se.search_top_k(index, docs, "beach inn"))]
+    assert all("HashAggregate" in plan for plan in scoring)
+    for plan in [*scoring, physical_plan(se.search_batch(index, log))]:
         assert not any(node in plan for node in PYTHON_NODES + PAIRING_NODES), plan
 
 

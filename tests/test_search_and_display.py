@@ -84,7 +84,7 @@ def test_batch_equals_top_k_for_each_query(spark, docs, index):
     log = spark.createDataFrame(
         [(1, 10, None, "valmora beach"), (2, 10, None, "valmora  BEACH"), (3, 11, None, "dog"),
          (4, 12, None, ""), (5, 12, None, None), (6, 13, None, "...")], SEARCH_LOG_SCHEMA)
-    batch = se.search_batch(index, log, size=2, salt=4).collect()
+    batch = se.search_batch(index, log, size=2).collect()
     by_q = {}
     for r in batch:
         by_q.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.score))
@@ -95,15 +95,20 @@ def test_batch_equals_top_k_for_each_query(spark, docs, index):
         assert sorted(by_q[qid]) == sorted((r.rank, r.doc_id, r.score) for r in top)
 
 
-def test_salted_join_equals_broadcast_join(spark, docs, index):
-    """Past the broadcast limit the batch takes the salted shuffle join; answers are the same."""
+def test_shuffled_batch_equals_broadcast_batch(spark, docs, index):
+    """Whether Spark broadcasts or shuffles the query terms and answers, they are the same."""
     log = spark.createDataFrame(
         [(1, 10, None, "valmora beach"), (2, 10, None, "Beach beach"), (3, 11, None, "dog"),
          (4, 11, None, "isles_of_veth dog"), (5, 12, None, "zzz"), (6, 13, None, None)], SEARCH_LOG_SCHEMA)
     broadcast = se.search_batch(index, log, size=3).collect()
-    salted = se.search_batch(index, log, size=3, salt=3, broadcast_keys=0).collect()
-    assert sorted(map(tuple, salted)) == sorted(map(tuple, broadcast))
-    assert {r.query_id for r in salted} == {1, 2, 3, 4}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = se.search_batch(index, log, size=3).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, shuffled)) == sorted(map(tuple, broadcast))
+    assert {r.query_id for r in shuffled} == {1, 2, 3, 4}
 
 
 def test_top_k_offset(spark, docs, index):
