@@ -9,6 +9,8 @@ the stored table's sentinel values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,12 @@ def price_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     return pages.select("url", _price(F.col("html"), profile).alias("price"))
 
 
-def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """All hotel page fields for each (url, html) row, one output row per input row."""
+def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """All hotel page fields for each (url, html) row, one output row per input row, with the columns to ``keep``."""
     html = F.col("html")
     regex_fields = pages.select(
-        "url", "html",
+        "url", "html", *keep,
         (html == F.lit("")).alias("empty"),
         first_group(html, profile.latitude_pattern).alias("lat_raw"),
         first_group(html, profile.longitude_pattern).alias("lon_raw"),
@@ -78,7 +81,7 @@ def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     reviews_href = F.try_element_at(F.get(F.col("reviews_el"), 0)["attrs"], F.lit("href"))
     description_found = F.size("description_el") > 0
     return selected.select(
-        "url", "empty", "lat_raw", "lon_raw",
+        *keep, "url", "empty", "lat_raw", "lon_raw",
         decimal_to_float(F.col("lat_raw")).alias("latitude"),
         decimal_to_float(F.col("lon_raw")).alias("longitude"),
         F.size(rating).alias("rating_elements"),
@@ -96,7 +99,8 @@ def extract_hotel_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
     )
 
 
-def extract_review_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def extract_review_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Total score, seven grades and a status for each (url, html) review page row.
 
     status is ``empty_page`` for an empty body, ``parse_failed`` without a total
@@ -104,7 +108,7 @@ def extract_review_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
     decimal number is null.
     """
     selected = html_select(
-        pages.select("url", "html", (F.col("html") == F.lit("")).alias("empty")),
+        pages.select("url", "html", *keep, (F.col("html") == F.lit("")).alias("empty")),
         {"total_el": profile.review_total_selector,
          "breakdown_el": profile.review_breakdown_selector},
     )
@@ -118,5 +122,5 @@ def extract_review_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
     status = (F.when(F.col("empty"), F.lit("empty_page"))
               .when(total.isNull() | (F.size("breakdown_el") == 0), F.lit("parse_failed"))
               .otherwise(F.lit("ok")))
-    return selected.select(F.col("url").alias("reviews_url"), status.alias("status"),
+    return selected.select(*keep, F.col("url").alias("reviews_url"), status.alias("status"),
                            total.alias("total"), *grades)

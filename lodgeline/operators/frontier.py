@@ -16,7 +16,7 @@ from lodgeline.operators.select import html_select
 from lodgeline.profile import DEFAULT_PROFILE, SiteProfile
 
 
-def _has_href(anchor: Column) -> Column:
+def has_href(anchor: Column) -> Column:
     return F.try_element_at(anchor["attrs"], F.lit("href")).isNotNull()
 
 
@@ -42,7 +42,7 @@ def listing_anchors(pages: DataFrame, urls: DataFrame, selector: str) -> DataFra
                .filter(F.length("html") > 0)
                .select(F.col("url").alias("page_url"), "html"))
     selected = html_select(listing, {"anchors": selector})
-    kept = F.filter("anchors", _has_href)
+    kept = F.filter("anchors", has_href)
     return (selected
             .select("page_url", F.posexplode(kept).alias("pos", "a"))
             .select("page_url", "pos", F.col("a.text").alias("text"),
@@ -73,7 +73,7 @@ def seed_countries(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
     """
     seeds = seed_pages(pages, profile).select("site", "url", "html")
     selected = html_select(seeds, {"anchors": profile.country_selector})
-    rows = selected.select("site", F.posexplode(F.filter("anchors", _has_href)).alias("pos", "a"))
+    rows = selected.select("site", F.posexplode(F.filter("anchors", has_href)).alias("pos", "a"))
     label = F.col("a.text")
     href = F.col("a.attrs").getItem("href")
     return rows.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.columns import origin, page_kind
 from lodgeline.operators import frontier as fr
+from lodgeline.operators import history
 from lodgeline.operators.extract import (
     coordinate_fields,
     extract_hotel_pages,
@@ -250,6 +251,19 @@ def recrawl_into_stores(spark: SparkSession, data_dir: str, hotels_path: str | N
     return stored_runs(spark, hotels_path, activity_path)
 
 
+def hotel_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of each hotel page's data with the time it held.
+
+    ``store`` names a lasting history to which the fetches are added (default: a new work folder).
+    """
+    return history.add_fetches(read_site_pages(spark, data_dir), store or new_work_path(spark, "hotel-history"))
+
+
+def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each selector and pattern finds something, by day, to notice changed markup."""
+    return history.selector_health(read_site_pages(spark, data_dir))
+
+
 def html_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chosen page against the site profile's selectors: one row per match."""
     p = DEFAULT_PROFILE
