@@ -30,6 +30,7 @@ from lodgeline.sources.tables import (
 )
 from lodgeline.streaming import activity as sa
 from lodgeline.streaming import jobs as sj
+from lodgeline.streaming import runs
 
 
 def test_distinct_hotels_estimate_within_bounds(spark, sf001):
@@ -261,3 +262,16 @@ def test_hotel_stream_keeps_latest_fetch_per_url(spark, sf001):
     assert got.keys() == coords.keys()
     for url, (_, lat, price) in got.items():
         assert (lat, price) == (coords[url], prices[url]) or (lat != lat and coords[url] != coords[url])
+
+
+def in_two_files(frame, name):
+    """A data folder whose table ``name`` is a folder of two Parquet files."""
+    folder = new_work_path(frame.sparkSession, "folder-table-test")
+    frame.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_activity_stream_reads_a_table_of_several_files(spark):
+    points = [point(10, 20), point(30, 40), point(4000, 4001)]
+    folder = in_two_files(spark.createDataFrame(points, CRAWL_ACTIVITY_SCHEMA), "crawl_activity")
+    assert sorted(r.points for r in runs.activity_stream(spark, folder).collect()) == [1, 2]
