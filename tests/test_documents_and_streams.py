@@ -281,3 +281,9 @@ def test_late_activity_stream_reads_a_table_of_several_files(spark):
     points = [point(10, 20), point(30, 40), point(50, 9000), point(4000, 4001)]
     folder = in_two_files(spark.createDataFrame(points, CRAWL_ACTIVITY_SCHEMA), "crawl_activity")
     assert sorted(r.points for r in runs.activity_stream_late(spark, folder).collect()) == [1, 2]
+
+
+def test_hotel_page_stream_reads_a_table_of_several_files(spark, sf001):
+    folder = in_two_files(read_site_pages(spark, sf001), "site_pages")
+    got, want = (sorted(map(repr, runs.hotel_page_stream_extract(spark, d).collect())) for d in (folder, sf001))
+    assert got == want and got
