@@ -16,6 +16,7 @@ from lodgeline.operators import documents as dc
 from lodgeline.operators import searchlog as sl
 from lodgeline.plans import crawl_jobs as cj
 from lodgeline.plans import document_jobs as dj
+from lodgeline.plans import search_jobs
 from lodgeline.plans.crawl import CrawlPlan
 from lodgeline.sources.snapshot import chosen_pages, page_snapshot
 from lodgeline.session import new_work_path, shared_dir
@@ -287,3 +288,11 @@ def test_hotel_page_stream_reads_a_table_of_several_files(spark, sf001):
     folder = in_two_files(read_site_pages(spark, sf001), "site_pages")
     got, want = (sorted(map(repr, runs.hotel_page_stream_extract(spark, d).collect())) for d in (folder, sf001))
     assert got == want and got
+
+
+def test_search_stream_reads_a_table_of_several_files(spark, sf001):
+    folder = in_two_files(read_search_log(spark, sf001).limit(40), "search_log")
+    read_hotel_docs(spark, sf001).limit(100).write.parquet(f"{folder}/hotel_docs.parquet")
+    got, want = ({(r.query_id, r.rank, r.doc_id) for r in job(spark, folder).collect()}
+                 for job in (runs.search_batch_stream, search_jobs.search_batch))
+    assert got == want and got
