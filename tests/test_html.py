@@ -85,3 +85,13 @@ def test_every_anchor_of_messy_pages_is_found(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet").select(
         F.col("page_id").cast("string").alias("url"), "html")
     assert html_select(pages, {"a": "a"}).select(F.sum(F.size("a"))).first()[0] == 1413
+
+
+def test_matches_of_few_pages_are_held_at_once():
+    import pyarrow as pa
+
+    from lodgeline.operators.select import PAGES_AT_ONCE, _select_batches
+    pages = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(1000)], "html": [f"<a>{i}</a>" for i in range(1000)]})
+    found = list(_select_batches(iter([pages]), "html", {"a": "a"}, frozenset(), ["url"]))
+    assert max(batch.num_rows for batch in found) <= PAGES_AT_ONCE
+    assert [(row["url"], row["a"][0]["text"]) for batch in found for row in batch.to_pylist()] == [(str(i),) * 2 for i in range(1000)]
