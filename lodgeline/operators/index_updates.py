@@ -66,9 +66,20 @@ class ChangedIndex:
         stored = self.docs.select(F.col("doc_id").cast("string"), "url", F.lit(None).cast("long").alias("content"), F.lit(0).alias("generation"))
         return self._living(stored.unionByName(self._changes("documents")))
 
+    def _stored_postings(self, documents: DataFrame, how: str) -> DataFrame:
+        """Postings of the base index joined to ``documents`` (doc_id, generation) by ``how``, with text ids.
+
+        Base postings are stored in buckets by their own ids. Joined by these they stay where they
+        are: only the documents' ids are moved, and looked up without sorting the postings.
+        """
+        id_type = self.base.postings.schema["doc_id"].dataType
+        ids = documents.filter("generation = 0").select(F.col("doc_id").try_cast(id_type).alias("doc_id"))
+        return (self.base.postings.join(ids.hint("shuffle_hash"), "doc_id", how)
+                .withColumns({"doc_id": F.col("doc_id").cast("string"), "generation": F.lit(0)}))
+
     def postings(self) -> DataFrame:
-        stored = self.base.postings.withColumns({"doc_id": F.col("doc_id").cast("string"), "generation": F.lit(0)})
-        return self._living(stored.unionByName(self._changes("postings")))
+        removed = self._changes("removed").select("doc_id", F.col("of").alias("generation"))
+        return self._stored_postings(removed, "left_anti").unionByName(self._living(self._changes("postings")))
 
     def refresh(self, hotels: DataFrame) -> bool:
         """Let ``hotels`` (one row per url) replace all indexed documents of their urls; say whether anything changed.
@@ -85,8 +96,10 @@ class ChangedIndex:
             return False
         last = self._last()
         gained = materialize(build_postings(field_lengths(added, "url")), "new-postings")
-        lost = materialize(self.postings().join(removed.select("doc_id", F.col("of").alias("generation")), ["doc_id", "generation"], "left_semi"),
-                           "removed-postings")
+        # Only living documents are replaced, so their postings are living ones too.
+        replaced = removed.select("doc_id", F.col("of").alias("generation"))
+        lost = materialize(self._stored_postings(replaced, "left_semi").unionByName(
+            self._changes("postings").join(replaced, ["doc_id", "generation"], "left_semi")), "removed-postings")
         for table, stats, values in (("term_stats", term_stats_from_postings, ["df"]), ("field_stats", stats_from_postings, ["n", "tokens"])):
             more, less = stats(gained), stats(lost)
             self._add(more.unionByName(less.withColumns({value: -F.col(value) for value in values})), table, last + 1)

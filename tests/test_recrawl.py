@@ -16,9 +16,10 @@ import fake_site as fake
 from lodgeline.operators import activity, refetch, searchlog
 from lodgeline.operators.documents import current_versions, merge_hotel_docs
 from lodgeline.operators.index_updates import ChangedIndex
-from lodgeline.operators.search import POSTING_COLUMNS, build_index, search_score
+from lodgeline.operators.search import POSTING_COLUMNS, build_index, search_score, write_index
 from lodgeline.plans import crawl
 from lodgeline.plans.document_jobs import search_crawled
+from lodgeline.session import new_work_path
 from lodgeline.sources.fetch import HttpFetcher
 from lodgeline.sources.snapshot import chosen_pages, first_pages, page_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_COLUMNS, SITE_PAGES_SCHEMA
@@ -210,3 +211,15 @@ def test_suggestions_continue_what_was_typed(spark):
     frame = spark.createDataFrame(log, "query_id long, session_id long, typed_at timestamp, query string")
     assert sorted(map(tuple, searchlog.suggestions(frame).collect())) == sorted(expected)
     assert searchlog.suggestions(frame.filter("false")).isEmpty()
+
+
+def test_removing_documents_does_not_move_stored_postings(spark, site_pages):
+    table = current_versions(crawl.CrawlPlan(chosen_pages(page_snapshot(site_pages))).table())
+    docs = table.select(F.xxhash64("url").alias("doc_id"), *HOTEL_COLUMNS)
+    changes = new_work_path(spark, "changed-index-test")
+    index = ChangedIndex(write_index(docs, f"{changes}/base"), docs, f"{changes}/changes")
+    assert index.refresh(table.withColumn("description", F.lit("fresh paint")))
+    assert {r.doc_id for r in index.postings().select("doc_id").collect()} == {r.url for r in table.collect()}
+    # Spark reads by bucket only when it need not move the rows again.
+    plan = index.postings()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan, plan
