@@ -161,18 +161,19 @@ def search_index_refresh(spark: SparkSession, data_dir: str, changes: str | None
 def search_crawled(hotels: DataFrame, log: DataFrame) -> DataFrame:
     """The cards that each session's final search shows when only ``hotels``, a crawl's table, is searched.
 
-    A crawled hotel has no document id yet; its place in the crawl (site, country, city, hotel) is its key,
-    and puts equal scores in order. Blank rows are searched like others and hidden after ranking.
+    A crawled hotel has no document id yet; hotels are numbered by their place in the crawl (site, country, city,
+    hotel), which puts equal scores in order. Blank rows are searched like others and hidden after ranking.
     """
     key = ["site", "country_pos", "city_pos", "hotel_pos"]
-    docs = materialize(hotels.select(F.struct(*key).alias("doc_id"), *HOTEL_COLUMNS), "crawled-documents")
+    # Sorting reads its input twice, so the crawl is stored before.
+    crawled = materialize(hotels.select(*key, *HOTEL_COLUMNS), "crawled-hotels")
+    docs = materialize(crawled.orderBy(*key).withColumn("doc_id", F.monotonically_increasing_id()), "crawled-documents")
     postings = materialize(build_postings(field_lengths(docs)), "crawled-postings")
     index = SearchIndex(postings, stats_from_postings(postings), term_stats_from_postings(postings))
     shown = ["name", "address", "rate", "price", "url", "pictures"]
-    hits = search_batch(index, session_final_query(log), "session_id", "final_query", docs=docs, doc_columns=shown)
+    hits = search_batch(index, session_final_query(log), "session_id", "final_query", docs=docs, doc_columns=[*key, *shown])
     return hits.filter(F.col("url") != "#").select(
-        "session_id", "rank", "score", *[F.col(f"doc_id.{name}").alias(name) for name in key],
-        "name", "address", "rate", "price", "url", F.get("pictures", F.lit(0)).alias("cover"))
+        "session_id", "rank", "score", *key, "name", "address", "rate", "price", "url", F.get("pictures", F.lit(0)).alias("cover"))
 
 
 def search_fresh_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
