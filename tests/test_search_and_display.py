@@ -111,6 +111,24 @@ def test_shuffled_batch_equals_broadcast_batch(spark, docs, index):
     assert {r.query_id for r in shuffled} == {1, 2, 3, 4}
 
 
+def test_batch_passes_on_only_the_best_hits_of_each_block(spark, monkeypatch):
+    """A word in every document doesn't make a batch store every document, and blocks don't change the answer."""
+    monkeypatch.setattr(se, "BLOCK_DOCS", 150)
+    monkeypatch.setattr(se, "BLOCK_KEYS", 2)
+    hotels = [(i, None, "Valmora", f"Inn {i % 7}", "beach " * (i % 5 + 1) + "view " * (i % 3)) for i in range(400)]
+    index = se.build_index(spark.createDataFrame(hotels, "doc_id long, city string, country string, name string, description string"))
+    texts = ["valmora", "beach view", "Beach beach inn", "inn 3 valmora", "view zzz", "zzz"]
+    keys = (se.query_keys(spark.createDataFrame(list(enumerate(texts)), "query_id long, query string"), "query_id", "query")
+            .withColumnRenamed("_rid", "qid").localCheckpoint())
+    every = se.score_keys(index, keys)
+    best = se.best_hits(index, keys, 5).localCheckpoint()
+    assert every.count() > 1500 and best.count() <= 5 * 3 * 5
+
+    def ranked(scores):
+        return sorted((r.qid, r["rank"], r.doc_id, round(r.score, 9)) for r in se.rank_hits(scores, "qid", 1, 4).collect())
+    assert ranked(best) == ranked(every) and len(ranked(best)) == 20
+
+
 def test_top_k_offset(spark, docs, index):
     all_hits = [r.doc_id for r in se.search_top_k(index, docs, "valmora beach", size=10).orderBy("rank").collect()]
     page2 = [r.doc_id for r in se.search_top_k(index, docs, "valmora beach", offset=1, size=2).orderBy("rank").collect()]
