@@ -23,7 +23,7 @@ from lodgeline.session import materialize
 DEEPEST = 14
 EARTH_KM = 6371.0
 # Sides of the first cubes, and how much larger the next ones are.
-FIRST_KM, WIDENING = 0.25, 4
+FIRST_KM, WIDENING = 0.5, 4
 # Distances are compared in whole metres; nothing this much beyond a place can tie with it.
 MARGIN_KM = 0.002
 
@@ -72,21 +72,21 @@ def _distance_km(latitude: Column, longitude: Column, other_latitude: Column, ot
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))
 
 
-def _cube(side_km: float) -> list[Column]:
-    """Numbers of the cube of this side that holds a place, along three axes."""
+def _cube(side_km: float, shift: float = 0.0) -> list[Column]:
+    """Numbers of the cube of this side that holds a place, moved by ``shift`` sides, along three axes."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     axes = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
-    return [F.floor(axis * EARTH_KM / side_km) for axis in axes]
+    return [F.floor(axis * EARTH_KM / side_km + shift) for axis in axes]
 
 
 def _search(places: DataFrame, open_places: DataFrame, side_km: float, wanted: int) -> DataFrame:
-    """The ``wanted`` first hotels around each open place, from the 27 cubes around it."""
+    """The ``wanted`` first hotels around each open place, from the 8 cubes that hold all within half a side."""
     names = ["i", "j", "k"]
     held = places.select(*[c.alias(n) for c, n in zip(_cube(side_km), names)],
                          F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"), "urls")
-    around = open_places.select("latitude", "longitude", *[c.alias(n) for c, n in zip(_cube(side_km), names)])
+    around = open_places.select("latitude", "longitude", *[c.alias(n) for c, n in zip(_cube(side_km, -0.5), names)])
     for name in names:
-        around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+        around = around.withColumn(name, F.explode(F.sequence(F.col(name), F.col(name) + 1)))
     distance = _distance_km(*map(F.col, ("latitude", "longitude", "other_latitude", "other_longitude")))
     met = (around.join(held, names).withColumn("distance_km", distance)
            .select("latitude", "longitude", F.round(F.col("distance_km") * 1000).alias("metres"), "distance_km",
@@ -114,7 +114,7 @@ def nearest_hotels(docs: DataFrame, neighbours: int = 10) -> DataFrame:
         whole = side > 2 * EARTH_KM
         searched = materialize(left.select("latitude", "longitude").join(
             _search(places, left, side, wanted), ["latitude", "longitude"], "left"), "neighbours")
-        settled = F.lit(whole) | ((F.size("near") == wanted) & (F.element_at("near", -1)["distance_km"] < side - MARGIN_KM))
+        settled = F.lit(whole) | ((F.size("near") == wanted) & (F.element_at("near", -1)["distance_km"] < side / 2 - MARGIN_KM))
         found.append(searched.filter(settled))
         left = searched.filter(~F.coalesce(settled, F.lit(False)))
         if whole or left.isEmpty():
