@@ -71,9 +71,9 @@ def visible_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map position of each request's first hit, before blank rows are hidden."""
-    return (_batch_with_docs(spark, data_dir, ["latitude", "longitude"])
-            .filter(F.col("rank") == 1)
-            .select("query_id", "doc_id", "latitude", "longitude"))
+    first = se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir), size=1,
+                            docs=read_hotel_docs(spark, data_dir), doc_columns=["latitude", "longitude"])
+    return first.select("query_id", "doc_id", "latitude", "longitude")
 
 
 def search_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
