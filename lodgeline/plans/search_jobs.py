@@ -56,6 +56,11 @@ def search_batch(spark: SparkSession, data_dir: str, size: int = se.DEFAULT_SIZE
     return se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir), size=size)
 
 
+def _visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, visible): whether the result list shows a document, which it doesn't for blank rows."""
+    return read_hotel_docs(spark, data_dir).select("doc_id", (F.col("url") != "#").alias("visible"))
+
+
 def _batch_with_docs(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Every request's top hits with the listed document columns, attached per distinct text."""
     return se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir),
@@ -64,9 +69,9 @@ def _batch_with_docs(spark: SparkSession, data_dir: str, columns: list[str]) ->
 
 def visible_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-50 hits minus blank rows, hidden after the limit (ranks keep their gaps)."""
-    return (_batch_with_docs(spark, data_dir, ["url"])
-            .filter(F.col("url") != "#")
-            .select("query_id", "rank", "doc_id", "score"))
+    return se.search_batch(stored_index(spark, data_dir), read_search_log(spark, data_dir),
+                           docs=_visibility(spark, data_dir).filter("visible"),
+                           doc_columns=["visible"]).drop("visible")
 
 
 def top_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
