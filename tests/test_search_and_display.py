@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import display
 from lodgeline.operators import search as se
 from lodgeline.operators import searchlog as sl
+from lodgeline.plans import search_jobs
 from lodgeline.sources.tables import HOTEL_DOCS_SCHEMA, SEARCH_LOG_SCHEMA
 
 
@@ -175,3 +176,31 @@ def test_query_normalisation_and_popular_texts(spark):
     assert finals == {1: "Valmora  Beach ", 2: "valmora beach", 3: "   ", 4: None}
     popular = [tuple(r) for r in sl.popular_queries(log).collect()]
     assert popular == [(1, "valmora beach", 2)]
+
+
+def test_requests_store_only_what_they_show(spark, docs, tmp_path, monkeypatch):
+    """Answers of many requests hold no lists of pictures, no links and no hits that aren't returned."""
+    docs.write.parquet(f"{tmp_path}/hotel_docs.parquet")
+    log = spark.createDataFrame([(1, 1, None, "inn"), (2, 1, None, "INN"), (3, 1, None, "?")], SEARCH_LOG_SCHEMA)
+    log.write.parquet(f"{tmp_path}/search_log.parquet")
+    stored, write = {}, se.materialize
+
+    def record(frame, name):
+        stored[name] = write(frame, name)
+        return stored[name]
+
+    monkeypatch.setattr(se, "materialize", record)
+    hits = se.search_batch(search_jobs.stored_index(spark, str(tmp_path)), log).collect()
+    shown = {(r.query_id, r.rank, r.doc_id) for r in hits if r.doc_id != 5}
+    assert len(hits) > len(shown) > 2
+
+    cards = search_jobs.search_result_cards(spark, str(tmp_path)).collect()
+    assert {(r.query_id, r.rank, r.doc_id) for r in cards} == shown
+    assert "pictures" not in stored["answers"].columns
+    assert {tuple(r)[:3] for r in search_jobs.visible_hits(spark, str(tmp_path)).collect()} == shown
+    assert "url" not in stored["answers"].columns
+    summary = {r.query_id: (r.hits, r.visible, r.no_results) for r in search_jobs.search_hit_summary(spark, str(tmp_path)).collect()}
+    assert summary == {1: (len(hits) // 2, len(shown) // 2, False), 2: (len(hits) // 2, len(shown) // 2, False), 3: (0, 0, True)}
+    first = {(r.query_id, r.doc_id) for r in search_jobs.top_hit_location(spark, str(tmp_path)).collect()}
+    assert first == {(r.query_id, r.doc_id) for r in hits if r.rank == 1}
+    assert stored["answers"].count() == 1
