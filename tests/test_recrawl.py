@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 import fake_site as fake
 from lodgeline.operators import activity, refetch, searchlog
 from lodgeline.operators.documents import current_versions, merge_hotel_docs
+from lodgeline.operators.frontier import lookup_pages
 from lodgeline.operators.index_updates import ChangedIndex
 from lodgeline.operators.search import POSTING_COLUMNS, build_index, search_score, write_index
 from lodgeline.plans import crawl
 from lodgeline.plans.document_jobs import search_crawled
 from lodgeline.session import new_work_path
 from lodgeline.sources.fetch import HttpFetcher
-from lodgeline.sources.snapshot import chosen_pages, first_pages, page_snapshot
+from lodgeline.sources.snapshot import chosen_pages, first_pages, page_snapshot, read_snapshot, write_snapshot
 from lodgeline.sources.tables import CRAWL_ACTIVITY_SCHEMA, HOTEL_COLUMNS, SITE_PAGES_SCHEMA
 
 
@@ -52,6 +53,28 @@ def test_runs_add_to_the_same_stores(spark, site_pages, tmp_path):
     assert sorted(map(tuple, rates)) == [(1, 8.5), (2, 9.5)]
 
 
+def test_pages_are_looked_up_once_for_all_chunks(spark, site_pages, tmp_path, monkeypatch):
+    write_snapshot(page_snapshot(site_pages), f"{tmp_path}/pages")
+    searched, lookup = [], crawl.lookup_pages
+
+    def record(pages, urls, keep=()):
+        searched.append({r.kind for r in pages.select("kind").distinct().collect()})
+        return lookup(pages, urls, keep)
+
+    monkeypatch.setattr(crawl, "lookup_pages", record)
+    crawl.add_run(spark, chosen_pages(read_snapshot(spark, f"{tmp_path}/pages")), f"{tmp_path}/hotels", f"{tmp_path}/activity")
+    # Hotel pages once, then the review pages of each of the two chunks; never pages of another kind.
+    assert searched == [{"hotel"}, {"reviews"}, {"reviews"}]
+
+
+def test_a_page_listed_in_two_chunks_comes_for_both(spark):
+    pages = spark.createDataFrame([("u1", "a"), ("u2", "b"), ("u3", "c")], "url string, html string")
+    listed = spark.createDataFrame([("u1", 0), ("u1", 0), ("u1", 1), ("u2", 1), ("u4", 1)], "url string, chunk int")
+    rows = lookup_pages(pages, listed, ["chunk"]).select("url", "html", "chunk").collect()
+    assert sorted(map(tuple, rows)) == [("u1", "a", 0), ("u1", "a", 1), ("u2", "b", 1)]
+    assert sorted(r.url for r in lookup_pages(pages, listed).collect()) == ["u1", "u2"]
+
+
 @pytest.mark.parametrize("start", ["add", "replace"])
 def test_a_run_stopped_in_its_second_chunk_keeps_the_first(spark, site_pages, tmp_path, monkeypatch, start):
     read = crawl.CrawlPlan.only
