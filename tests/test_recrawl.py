@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,19 @@ def test_a_page_listed_in_two_chunks_comes_for_both(spark):
     assert sorted(r.url for r in lookup_pages(pages, listed).collect()) == ["u1", "u2"]
 
 
+def test_python_gets_few_pages_at_a_time(spark):
+    """However many pages a task has, its Python worker holds a bounded number of them."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    plan = crawl.CrawlPlan(spark.range(0))
+    counted = plan._keep(spark.range(0, 1000, 1, 1).mapInArrow(sizes, "n long"), "sizes")
+    assert counted.agg(F.sum("n"), F.max("n")).first() == (1000, 128)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 @pytest.mark.parametrize("start", ["add", "replace"])
 def test_a_run_stopped_in_its_second_chunk_keeps_the_first(spark, site_pages, tmp_path, monkeypatch, start):
     read = crawl.CrawlPlan.only
