@@ -4,7 +4,8 @@ The model file is a protobuf; this module reads the few fields it needs and rebu
 same tokenizer: normaliser, the marker for spaces, unigram scores or the merges that a BPE
 model's scores stand for, and byte fallback for characters outside the vocabulary.
 
-Null and empty texts have no ids. Long texts are encoded whole; memory follows the longest text.
+Null and empty texts have no ids. Long texts are encoded whole. Ids leave Python a few texts at a time, so
+memory follows the longest text and not the number of rows that Spark hands over at once.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 
 # Texts handed to the library at once, in characters; it spreads them over its threads.
-BATCH_CHARACTERS = 500_000
+BATCH_CHARACTERS = 100_000
 
 
 def default_model() -> str:
@@ -96,8 +97,9 @@ def load_tokenizer(model_file: str):
         merges = [(-score, -cut, ids[text], text[:cut], text[cut:])
                   for text, score in usable.items() for cut in range(1, len(text))
                   if text[:cut] in usable and text[cut:] in usable]
-        model = models.BPE(ids, [merge[3:] for merge in sorted(merges)], unk_token=pieces[unknown][0],
-                           fuse_unk=True, byte_fallback=fallback)
+        # Texts are merged whole and seldom repeat, so a cache of merged words would only cost time.
+        model = models.BPE(ids, [merge[3:] for merge in sorted(merges)], cache_capacity=0,
+                           unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=fallback)
     tokenizer = Tokenizer(model)
 
     steps = [normalizers.Precompiled(rules[CHARACTER_MAP])] if rules.get(CHARACTER_MAP) else []
@@ -110,9 +112,10 @@ def load_tokenizer(model_file: str):
     return tokenizer
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
+def _batches(columns: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """The texts of all ``columns`` in order, few enough at a time to be encoded together; null is empty."""
     batch, size = [], 0
-    for text in texts:
+    for text in (value.as_py() or "" for column in columns for value in column):
         if batch and size + len(text) > BATCH_CHARACTERS:
             yield batch
             batch, size = [], 0
@@ -125,12 +128,11 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
 def encoder(model_file: str):
     """Column function from a text to its token ids."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(model_file)
-        chunks = [pa.array([found.ids for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False)],
+        for batch in _batches(columns):
+            yield pa.array([found.ids for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False)],
                            pa.list_(pa.int32()))
-                  for batch in _batches([text.as_py() or "" for text in texts])]
-        return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
 
     return encode
 
@@ -179,17 +181,15 @@ def verified_encoder(model_file: str):
     library encodes the text alike. One function does all, so each text is encoded once.
     """
     @F.arrow_udf(VERIFIED)
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer, original = load_tokenizer(model_file), load_original(model_file)
-        ids, round_trip, parity = [], [], []
-        for batch in _batches([text or "" for text in texts.to_pylist()]):
+        for batch in _batches(columns):
             found = [row.ids for row in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            ids.append(pa.array([np.array(row, np.int32) for row in found], pa.list_(pa.int32())))
-            round_trip += [decode_ids(model_file, row) == text for row, text in zip(found, batch)]
-            parity += [original.encode(text) == row for text, row in zip(batch, found)]
-        return pa.StructArray.from_arrays(
-            [pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32())),
-             pa.array(round_trip, pa.bool_()), pa.array(parity, pa.bool_())], names=["ids", "round_trip", "parity"])
+            yield pa.StructArray.from_arrays(
+                [pa.array([np.array(row, np.int32) for row in found], pa.list_(pa.int32())),
+                 pa.array([decode_ids(model_file, row) == text for row, text in zip(found, batch)], pa.bool_()),
+                 pa.array([original.encode(text) == row for text, row in zip(batch, found)], pa.bool_())],
+                names=["ids", "round_trip", "parity"])
 
     return encode
 

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +210,15 @@ def test_pieces_agree_with_the_original_library():
         assert ids == original.encode(text) and tokenizer.decode(ids, skip_special_tokens=False) == text
 
 
+def test_encoded_texts_leave_python_a_few_at_a_time():
+    encode, original = (load(pieces.default_model()) for load in (pieces.verified_encoder, pieces.load_original))
+    texts = [f"many words {i} " * 100 for i in range(300)]
+    found = list(encode.func(iter([pa.array(texts)])))
+    assert max(len(part) for part in found) < 100
+    assert [row for part in found for row in part.to_pylist()] == [
+        {"ids": original.encode(text), "round_trip": True, "parity": True} for text in texts]
+
+
 def test_packing_covers_every_id_once(spark, documents):
     from tokenizers import Tokenizer
 
