@@ -35,7 +35,7 @@ CHARACTER_MAP, ADD_PREFIX, REMOVE_EXTRA = 2, 3, 4
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 
-# Texts handed to the library at once, in characters; it spreads them over its threads.
+# Texts handed to the library at once, in characters.
 BATCH_CHARACTERS = 100_000
 
 
@@ -72,6 +72,8 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 @cache
 def load_tokenizer(model_file: str):
     """Rebuild the tokenizer of a SentencePiece model file."""
+    # Spark keeps every core busy with a task of its own; threads of the library would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
     with open(model_file, "rb") as file:
