@@ -54,6 +54,33 @@ def test_void_elements_take_no_children():
     assert len(select(doc, "div#x img")) == 1
 
 
+def test_plain_tags_are_read_without_the_general_patterns(monkeypatch):
+    from html.parser import HTMLParser
+
+    def unexpected(parser, at):
+        raise AssertionError(parser.rawdata[at:at + 20])
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", unexpected)
+    monkeypatch.setattr(HTMLParser, "parse_endtag", unexpected)
+    (a,) = select('<div class="x"><p>one<br>two</p><a href="/a" data-n="1" href="/b">t</a></div>', "div.x > a")
+    assert a.attrs == {"href": "/a", "data-n": "1"} and a.text == "t" and a.parent.all_text() == "onetwot"
+
+
+def test_plain_and_unusual_tags_give_the_same_tree():
+    plain = '<div class="x"><p id="a">one</p><p>two <b>three</b></p></div>'
+    unusual = "<DIV  class='x' ><P id=a>one</P ><p\n>two <B>three</b ></p></Div>"
+
+    def tree(el):
+        return el.tag, el.attrs, [part if isinstance(part, str) else tree(part) for part in el.parts]
+
+    assert tree(parse_html(plain)) == tree(parse_html(unusual))
+
+
+def test_tags_in_scripts_and_styles_stay_text():
+    doc = '<script>if (a) { s = "<b>x</b>"; }</script><style>/* </p> <i> */</style><b>y</b>'
+    assert [e.text for e in select(doc, "b")] == ["y"] and select(doc, "i") == []
+
+
 def test_script_text_is_not_markup():
     doc = '<script>var s = "</p><a href=x>";</script><a href="/real">Real</a>'
     assert [e.attrs["href"] for e in select(doc, "a")] == ["/real"]
