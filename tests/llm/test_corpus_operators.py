@@ -293,13 +293,13 @@ def test_similar_documents_match_brute_force(spark, shortest):
     rows += [(len(rows) + i, text) for i, text in enumerate(["", None, "A b", "a B"])]
     sets = [{tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4))} if (t := (text or "").lower().split()) else set() for _, text in rows]
     group = list(range(len(rows)))
-    for _ in rows:
+    before = None
+    while group != before:
+        before = list(group)
         for a, left in enumerate(sets):
             for b, right in enumerate(sets):
                 if left and right and 100 * len(left & right) >= 75 * len(left | right):
                     group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[a]] == group[a] for a in group):
-            break
     found = near.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.n, r.component) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
